@@ -119,52 +119,83 @@ def _narrow(df: DataFrame, targets: list[_Target], max_buffer: int, accuracy: in
             margin *= 2.0
 
 
-def exact_quantiles(df: DataFrame, probs: Mapping[str, Sequence[float]],
-                    max_buffer: int = DEFAULT_MAX_BUFFER,
-                    accuracy: int = DEFAULT_ACCURACY) -> dict[str, list[float | None]]:
-    """Exact, linearly interpolated quantiles of non-null column values.
+@dataclass(frozen=True)
+class QuantilePoint:
+    """The two order statistics around a quantile and the interpolation weight."""
+    low: float
+    high: float
+    frac: float
 
-    ``probs`` maps a column name to the probabilities wanted for it.  The
-    result maps each column to its quantiles in the same order; a column
-    without non-null values gives ``None``.  No task or driver buffer ever
-    holds more than ``max_buffer`` values of one column.
+    @property
+    def value(self) -> float:
+        return _interpolate(self.low, self.high, self.frac)
+
+    def shifted(self, offset: float) -> float:
+        """The quantile of ``x - offset``, computed as a column of shifted values would give it."""
+        return _interpolate(self.low - offset, self.high - offset, self.frac)
+
+
+def quantile_points(df: DataFrame, probs: Mapping[str, Sequence[float]],
+                    max_buffer: int = DEFAULT_MAX_BUFFER,
+                    accuracy: int = DEFAULT_ACCURACY,
+                    counts: Mapping[str, int] | None = None) -> dict[str, list[QuantilePoint | None]]:
+    """Order statistics around each requested quantile of non-null column values.
+
+    ``probs`` maps a column name to the probabilities wanted for it; a
+    column without non-null values gives ``None`` entries.  To take a
+    quantile over a subset of rows, pass a column that is null outside it.
+    No task or driver buffer holds more than ``max_buffer`` values of one
+    column.  ``counts`` may give the non-null count of each column when it
+    is already known, which saves a pass.
     """
     columns = list(probs)
     if not columns:
         return {}
-    counts = df.agg(*[F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(columns)]).first()
-    targets: list[tuple[str, float, float, _Target | None]] = []
+    if counts is None:
+        row = df.agg(*[F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(columns)]).first()
+        counts = {c: row[f"n{i}"] for i, c in enumerate(columns)}
+    targets: list[tuple[str, float, _Target | None]] = []
     live: list[_Target] = []
-    for i, c in enumerate(columns):
-        n = counts[f"n{i}"]
+    for c in columns:
+        n = counts[c]
         for p in probs[c]:
             if not 0.0 <= p <= 1.0:
                 raise ValueError(f"quantile probability {p} is outside [0, 1]")
             if n == 0:
-                targets.append((c, p, 0.0, None))
+                targets.append((c, 0.0, None))
                 continue
             h, lo, hi = _positions(n, p)
             t = _Target(c, lo, hi, inside=n)
-            targets.append((c, p, h - lo, t))
+            targets.append((c, h - lo, t))
             live.append(t)
     big = [t for t in live if t.inside > max_buffer]
     if big:
         _narrow(df, big, max_buffer, accuracy)
-    single = [t for t in live if t.lower is not None and t.lower == t.upper]
-    for t in single:
-        t.values = {t.low_rank: t.lower, t.high_rank: t.lower}
+    for t in live:
+        if t.lower is not None and t.lower == t.upper:
+            t.values = {t.low_rank: t.lower, t.high_rank: t.lower}
     rest = [t for t in live if not t.values]
     if rest:
         _collect_brackets(df, rest)
-    out: dict[str, list[float | None]] = {c: [] for c in columns}
-    for c, _p, frac, t in targets:
-        if t is None:
-            out[c].append(None)
-        else:
-            out[c].append(_interpolate(t.values[t.low_rank], t.values[t.high_rank], frac))
+    out: dict[str, list[QuantilePoint | None]] = {c: [] for c in columns}
+    for c, frac, t in targets:
+        out[c].append(None if t is None else QuantilePoint(t.values[t.low_rank], t.values[t.high_rank], frac))
     return out
 
 
+def exact_quantiles(df: DataFrame, probs: Mapping[str, Sequence[float]],
+                    max_buffer: int = DEFAULT_MAX_BUFFER,
+                    accuracy: int = DEFAULT_ACCURACY) -> dict[str, list[float | None]]:
+    """Exact, linearly interpolated quantiles of non-null column values.
+
+    ``probs`` maps a column name to the probabilities wanted for it.  The
+    result maps each column to its quantiles in the same order; a column
+    without non-null values gives ``None``.
+    """
+    points = quantile_points(df, probs, max_buffer, accuracy)
+    return {c: [None if q is None else q.value for q in qs] for c, qs in points.items()}
+
+
 def exact_quantile(df: DataFrame, column: str, p: float, **kwargs) -> float | None:
     """One exact quantile of one column; see :func:`exact_quantiles`."""
     return exact_quantiles(df, {column: [p]}, **kwargs)[column][0]

@@ -27,6 +27,7 @@ different number of partitions gives the same forest.
 from __future__ import annotations
 
 import math
+import sys
 from collections import deque
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -39,6 +40,15 @@ from pyspark.sql import types as T
 
 from vigil.functions.hashing import uniform
 
+try:
+    from pyspark import cloudpickle as _cloudpickle
+
+    # Ship this module's functions by value with each task, so that the
+    # executors need no installed copy of the package to grow or walk trees.
+    _cloudpickle.register_pickle_by_value(sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass
+
 EULER_GAMMA = 0.5772156649
 
 NODE_SCHEMA = T.StructType([
@@ -111,29 +121,36 @@ def grow_tree(tree_id: int, x: np.ndarray, seed: int, max_depth: int) -> list[tu
 
     A node is a leaf at ``max_depth``, with one row, or when its rows are
     identical.  Otherwise it picks a random feature that varies among its
-    rows and a uniform cut between that feature's min and max; rows with
-    value <= cut go left.  Children of node ``i`` are ``2i`` and ``2i + 1``.
+    rows (the first varying one in a random permutation, which is uniform
+    over the varying features) and a uniform cut between that feature's
+    min and max; rows with value <= cut go left.  Children of node ``i`` are
+    ``2i`` and ``2i + 1``.
     """
     rng = np.random.default_rng([seed, int(tree_id)])
     out = []
     queue = deque([(1, 0, np.arange(x.shape[0]))])
+    width = x.shape[1]
     while queue:
         node_id, depth, idx = queue.popleft()
         size = int(idx.size)
         if depth >= max_depth or size <= 1:
             out.append((int(tree_id), node_id, depth, size, True, None, None))
             continue
-        sub = x[idx]
-        lo, hi = sub.min(axis=0), sub.max(axis=0)
-        varying = np.flatnonzero(hi > lo)
-        if varying.size == 0:
+        chosen = None
+        for f in rng.permutation(width):
+            column = x[idx, f]
+            lo, hi = column.min(), column.max()
+            if hi > lo:
+                chosen = (int(f), float(lo), float(hi), column)
+                break
+        if chosen is None:
             out.append((int(tree_id), node_id, depth, size, True, None, None))
             continue
-        f = int(varying[rng.integers(varying.size)])
-        cut = float(rng.uniform(lo[f], hi[f]))
-        if not (lo[f] <= cut < hi[f]):
-            cut = float(lo[f])
-        go_left = sub[:, f] <= cut
+        f, lo, hi, column = chosen
+        cut = float(rng.uniform(lo, hi))
+        if not (lo <= cut < hi):
+            cut = lo
+        go_left = column <= cut
         out.append((int(tree_id), node_id, depth, size, False, f, cut))
         queue.append((2 * node_id, depth + 1, idx[go_left]))
         queue.append((2 * node_id + 1, depth + 1, idx[~go_left]))
@@ -164,7 +181,7 @@ def fit_isolation_forest(train_vectors: DataFrame, settings: ForestSettings = Fo
                                               F.lit(m))))
     seed = settings.seed
 
-    def fit_group(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def fit_group(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("local", kind="stable")
         x = np.vstack(pdf["features"].to_numpy()).astype(float)
         rows = grow_tree(int(key[0]), x, seed, depth)
@@ -207,38 +224,45 @@ def collect_forest(nodes: DataFrame, psi: int) -> FittedForest:
     return FittedForest(feature, cut, leaf_value, depth, psi)
 
 
-def path_scores(forest: FittedForest, x: np.ndarray) -> np.ndarray:
-    """s(x) = 2 ** (-mean path length / apl(psi)) for each row of ``x``."""
+def walk_trees(feature: np.ndarray, cut: np.ndarray, leaf_value: np.ndarray, depth: int,
+               psi: int, x: np.ndarray) -> np.ndarray:
+    """s(x) = 2 ** (-mean path length / apl(psi)) for each row of ``x``, all trees at once."""
     n = x.shape[0]
     if n == 0:
         return np.zeros(0)
-    trees = np.arange(forest.n_trees)[None, :]
+    n_trees = feature.shape[0]
+    trees = np.arange(n_trees)[None, :]
     rows = np.arange(n)[:, None]
-    node = np.ones((n, forest.n_trees), dtype=np.int64)
-    for _ in range(forest.depth):
-        f = forest.feature[trees, node]
+    node = np.ones((n, n_trees), dtype=np.int64)
+    for _ in range(depth):
+        f = feature[trees, node]
         inner = f >= 0
         value = x[rows, np.where(inner, f, 0)]
-        right = value > forest.cut[trees, node]
+        right = value > cut[trees, node]
         node = np.where(inner, 2 * node + right, node)
-    mean_h = forest.leaf_value[trees, node].mean(axis=1)
-    c = float(average_path_length([forest.psi])[0])
+    mean_h = leaf_value[trees, node].mean(axis=1)
+    c = float(average_path_length([psi])[0])
     if c == 0.0:
         return np.full(n, 0.5)
     return np.power(2.0, -mean_h / c)
 
 
+def path_scores(forest: FittedForest, x: np.ndarray) -> np.ndarray:
+    """s(x) for each row of ``x`` under a fitted forest."""
+    return walk_trees(forest.feature, forest.cut, forest.leaf_value, forest.depth, forest.psi, x)
+
+
 def forest_scorer(spark, forest: FittedForest):
     """A scalar pandas UDF mapping a ``features`` array column to s(x), with the forest broadcast."""
-    shared = spark.sparkContext.broadcast(forest)
+    shared = spark.sparkContext.broadcast(
+        (forest.feature, forest.cut, forest.leaf_value, forest.depth, forest.psi))
 
     @F.pandas_udf(T.DoubleType())
     def score(vectors: pd.Series) -> pd.Series:
-        f = shared.value
         if len(vectors) == 0:
             return pd.Series([], dtype=float)
         x = np.vstack(vectors.to_numpy()).astype(float)
-        return pd.Series(path_scores(f, x))
+        return pd.Series(walk_trees(*shared.value, x))
 
     return score
 

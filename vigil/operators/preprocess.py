@@ -13,15 +13,15 @@ inputs are then identical however the job is split.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from decimal import Decimal, localcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions.columns import NUMERIC_FEATURES
-from vigil.functions.quantiles import approx_quantiles, exact_quantiles
+from vigil.functions.quantiles import approx_quantiles, exact_quantiles, quantile_points
 
 _EXACT = "decimal(38,12)"
 
@@ -66,25 +66,75 @@ def impute_medians(df: DataFrame, medians: dict[str, float], keep: Sequence[str]
 
 
 def fit_standardizer(train_imputed: DataFrame, columns: Sequence[str]) -> tuple[dict, dict]:
-    """Training mean and population deviation per column (a deviation of 0 becomes 1)."""
+    """Training mean and population deviation per column (a deviation of 0 becomes 1).
+
+    Expects columns without nulls (imputed).  See :func:`fit_numeric` for the
+    one-pass fit used by the pipeline.
+    """
     cols = list(columns)
-    if not cols:
-        return {}, {}
-    first = train_imputed.agg(F.count(F.lit(1)).alias("__n"),
-                              *[F.sum(F.col(c).cast(_EXACT)).alias(c) for c in cols]).first()
-    n = first["__n"]
-    if n == 0:
-        return {c: 0.0 for c in cols}, {c: 1.0 for c in cols}
-    means = {c: float(first[c]) / n for c in cols}
-    second = train_imputed.agg(*[F.sum(F.pow(F.col(c) - F.lit(means[c]), 2).cast(_EXACT)).alias(c)
-                                 for c in cols]).first()
-    scales = {}
-    for c in cols:
-        sd = math.sqrt(float(second[c]) / n)
-        scales[c] = sd if sd > 0 else 1.0
+    stats = _moment_sums(train_imputed, cols)
+    return _moments(stats, cols, {c: 0.0 for c in cols})
+
+
+def _moment_sums(df: DataFrame, cols: Sequence[str]) -> dict:
+    exprs = [F.count(F.lit(1)).alias("__rows")]
+    for i, c in enumerate(cols):
+        x = F.col(c).cast("double")
+        exprs += [F.count(x).alias(f"k{i}"), F.sum(x.cast(_EXACT)).alias(f"s{i}"),
+                  F.sum((x * x).cast(_EXACT)).alias(f"q{i}")]
+    row = df.agg(*exprs).first()
+    out = {"__rows": row["__rows"]}
+    for i, c in enumerate(cols):
+        out[c] = (row[f"k{i}"], row[f"s{i}"] or Decimal(0), row[f"q{i}"] or Decimal(0))
+    return out
+
+
+def _moments(stats: dict, cols: Sequence[str], fills: dict) -> tuple[dict, dict]:
+    """Mean and population deviation of values with nulls replaced by ``fills``, exactly summed."""
+    n = stats["__rows"]
+    means, scales = {}, {}
+    with localcontext() as ctx:
+        ctx.prec = 60
+        for c in cols:
+            k, sx, sq = stats[c]
+            fill = Decimal(repr(float(fills[c])))
+            missing = n - k
+            total = Decimal(sx) + missing * fill
+            total_sq = Decimal(sq) + missing * fill * fill
+            if n == 0:
+                means[c], scales[c] = 0.0, 1.0
+                continue
+            mean = total / n
+            var = max(total_sq / n - mean * mean, Decimal(0))
+            sd = float(var.sqrt())
+            means[c] = float(mean)
+            scales[c] = sd if sd > 0 else 1.0
     return means, scales
 
 
+def fit_numeric(train: DataFrame, columns: Sequence[str] = NUMERIC_FEATURES,
+                approximate: bool = False, **kwargs) -> tuple[dict, dict, dict]:
+    """Medians, means and deviations of the imputed numeric features in two passes.
+
+    The first pass counts and sums each column exactly (decimal sums of x
+    and x squared); the second finds the medians.  Means and deviations of
+    the imputed values follow from the sums, since every filled value equals
+    the median.
+    """
+    cols = [c for c in columns if c in train.columns]
+    src = train.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    stats = _moment_sums(src, cols)
+    if approximate:
+        medians = fit_medians(src, cols, True, **kwargs)
+    else:
+        points = quantile_points(src, {c: [0.5] for c in cols}, counts={c: stats[c][0] for c in cols},
+                                 **kwargs)
+        medians = {c: points[c][0].value for c in cols if points[c][0] is not None}
+    kept = [c for c in cols if c in medians]
+    means, scales = _moments(stats, kept, medians)
+    return medians, means, scales
+
+
 def standardize(df: DataFrame, means: dict, scales: dict, keep: Sequence[str] = ()) -> DataFrame:
     """``keep`` columns, then each column as ``(x - mean) / deviation``."""
     return df.select(*keep, *[((F.col(c) - F.lit(means[c])) / F.lit(scales[c])).alias(c) for c in means])
@@ -193,14 +243,37 @@ class Preprocessor:
         return F.concat(head, ind)
 
 
+def device_counts(train: DataFrame, column: str = "device_used") -> list[tuple[str | None, int]]:
+    """Training records per device value, nulls included, most frequent first (ties to smaller).
+
+    Bounded by the number of distinct devices, which the device cap keeps
+    at 26 in the pipeline.
+    """
+    rows = train.groupBy(column).agg(F.count(F.lit(1)).alias("n")).collect()
+    return sorted(((r[column], r["n"]) for r in rows),
+                  key=lambda t: (-t[1], t[0] is None, (t[0] or "").encode("utf-8")))
+
+
+def vocabulary_from_counts(counts: list[tuple[str | None, int]], max_categories: int = 25
+                           ) -> tuple[str | None, Vocabulary]:
+    """The mode fill value and the vocabulary of the mode-filled values, from device counts."""
+    valued = [(v, n) for v, n in counts if v is not None]
+    nulls = sum(n for v, n in counts if v is None)
+    fill = valued[0][0] if valued else None
+    merged = [(v, n + (nulls if v == fill else 0)) for v, n in valued]
+    merged.sort(key=lambda t: (-t[1], t[0].encode("utf-8")))
+    if len(merged) <= max_categories:
+        chosen = sorted(merged, key=lambda t: t[0].encode("utf-8"))
+        return fill, Vocabulary(tuple(v for v, _ in chosen), False, tuple(n for _, n in chosen))
+    keep = sorted(merged[:max_categories - 1], key=lambda t: t[0].encode("utf-8"))
+    rest = sum(n for _, n in merged[max_categories - 1:])
+    return fill, Vocabulary(tuple(v for v, _ in keep), True, tuple(n for _, n in keep) + (rest,))
+
+
 def fit_preprocessor(train_features: DataFrame, columns: Sequence[str] = NUMERIC_FEATURES,
                      device_column: str = "device_used", max_categories: int = 25,
                      **quantile_kwargs) -> Preprocessor:
     """Fit medians, scaling, the device fill value and the vocabulary on training rows."""
-    medians = fit_medians(train_features, columns, **quantile_kwargs)
-    imputed = impute_medians(train_features, medians)
-    means, scales = fit_standardizer(imputed, list(medians))
-    fill = fit_mode(train_features, device_column)
-    filled = impute_mode(train_features.select(device_column), device_column, fill)
-    vocab = fit_vocabulary(filled, device_column, max_categories)
+    medians, means, scales = fit_numeric(train_features, columns, **quantile_kwargs)
+    fill, vocab = vocabulary_from_counts(device_counts(train_features, device_column), max_categories)
     return Preprocessor(medians, means, scales, fill, vocab, device_column)

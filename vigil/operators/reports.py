@@ -179,3 +179,14 @@ def approx_risk_thresholds(scored: DataFrame, levels: Sequence[float] = (0.75, 0
     flagged = scored.where(F.col(score) > F.lit(flag_at)).count() if flag_at is not None else 0
     rows = [(float(p), v, int(flagged)) for p, v in zip(levels, vals)]
     return scored.sparkSession.createDataFrame(rows, "quantile_level double, value double, flagged bigint")
+
+
+def late_arrivals(parsed_logon: DataFrame) -> DataFrame:
+    """Per source file: rows, unparsed rows, rows arriving over 24 hours late, worst delay in hours."""
+    delay = F.timestamp_diff("MICROSECOND", F.col("event_ts"), F.col("ingest_ts")) / F.lit(3_600_000_000.0)
+    return parsed_logon.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        F.count_if(F.col("event_ts").isNull()).alias("unparsed_rows"),
+        F.count_if(delay > 24.0).alias("late_rows"),
+        F.max(delay).alias("max_delay_hours"),
+    )

@@ -16,14 +16,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.functions.quantiles import exact_quantile
+from vigil.functions.quantiles import quantile_points
 from vigil.operators.evaluate import binary_metrics, score_summary
 from vigil.operators.features import activity_features
 from vigil.operators.forest import (
     FittedForest, ForestSettings, collect_forest, fit_isolation_forest, score_vectors,
 )
-from vigil.operators.preprocess import Preprocessor, fit_preprocessor, training_flag
-from vigil.operators.risk import Cutoffs, assign_risk_tiers, check_contamination, score_cutoffs, top_users
+from vigil.operators.preprocess import Preprocessor, fit_preprocessor
+from vigil.operators.risk import Cutoffs, assign_risk_tiers, check_contamination, top_users
 from vigil.sources.csv import write_csv, write_scored, write_top_users
 
 
@@ -79,6 +79,27 @@ class DetectionResult:
         self._persisted.clear()
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table held in fewer partitions than the cluster has cores.
+
+    Tiny inputs (one file) otherwise keep every later per-row step, the
+    forest scoring included, in a single task.  Large inputs are untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def training_split(feats: DataFrame, label: str = "anomaly_label") -> tuple[F.Column, bool]:
+    """The training-row condition and whether labels chose it, from one small aggregate."""
+    if label not in feats.columns:
+        return F.lit(True), False
+    row = feats.agg(F.count_if(F.col(label) == 0).alias("normal"),
+                    F.count(F.lit(1)).alias("rows")).first()
+    if row["normal"] == 0:
+        return F.lit(True), False
+    return F.coalesce(F.col(label) == 0, F.lit(False)), row["normal"] < row["rows"]
+
+
 def detect(activity: DataFrame, settings: DetectionSettings = DetectionSettings(),
            keys: Sequence[str] = ("record_id",), features_ready: bool = False) -> DetectionResult:
     """Score every activity record for insider risk.
@@ -91,10 +112,10 @@ def detect(activity: DataFrame, settings: DetectionSettings = DetectionSettings(
     """
     c = check_contamination(settings.contamination)
     feats = activity if features_ready else activity_features(activity, settings.device_cap)
-    feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
+    feats = spread(feats).persist(StorageLevel.MEMORY_AND_DISK)
     persisted = [feats]
-    flagged = feats.withColumn("__train", training_flag(feats))
-    labelled = "anomaly_label" in feats.columns and flagged.where(~F.col("__train")).limit(1).count() > 0
+    is_train, labelled = training_split(feats)
+    flagged = feats.withColumn("__train", is_train)
     train = flagged.where(F.col("__train"))
     prep = fit_preprocessor(train, max_categories=settings.max_categories)
     vectors = flagged.withColumn("features", prep.vector())
@@ -105,11 +126,14 @@ def detect(activity: DataFrame, settings: DetectionSettings = DetectionSettings(
     persisted.append(nodes)
     forest = collect_forest(nodes, psi)
     raw = score_vectors(vectors, forest, out="__s").drop("features")
+    raw = raw.withColumn("__s_train", F.when(F.col("__train"), F.col("__s")))
     raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
     persisted.append(raw)
-    offset = exact_quantile(raw.where(F.col("__train")), "__s", 1.0 - c)
-    shifted = raw.withColumn("anomaly_score", F.col("__s") - F.lit(offset)).drop("__s", "__train")
-    cutoffs = score_cutoffs(shifted, c)
+    points = quantile_points(raw, {"__s_train": [1.0 - c], "__s": [1.0 - c, 0.75]})
+    offset = points["__s_train"][0].value
+    flag_point, quartile_point = points["__s"]
+    cutoffs = Cutoffs(c, flag_point.shifted(offset), quartile_point.shifted(offset))
+    shifted = raw.withColumn("anomaly_score", F.col("__s") - F.lit(offset)).drop("__s", "__s_train", "__train")
     scored = assign_risk_tiers(shifted, cutoffs)
     return DetectionResult(feats, scored, cutoffs, offset, prep, nodes, forest, labelled,
                            settings, tuple(keys), persisted)
