@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from vigil.functions.columns import NUMERIC_FEATURES
 from vigil.functions.quantiles import approx_quantiles, exact_quantiles, quantile_points
 
-_EXACT = "decimal(38,12)"
+_EXACT = "decimal(38,14)"
 
 
 def has_normal_label(df: DataFrame, label: str = "anomaly_label") -> bool:
