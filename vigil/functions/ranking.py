@@ -4,6 +4,12 @@ A window with ``orderBy`` but no ``partitionBy`` moves the whole table into
 one task.  Here the table is range-partitioned on the ordering instead; a
 running sum is taken inside each range, and the per-range totals (one row
 per partition, so always small) are turned into offsets and broadcast.
+
+Range bounds come from sampling, and a sample depends on the order in
+which shuffle blocks arrive, so two evaluations of the same range
+repartition may split rows differently.  The partitioned table is
+therefore checkpointed once (to the shared checkpoint folder) and both the
+running sums and the totals read that one copy.
 """
 
 from __future__ import annotations
@@ -13,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigil.session import shared_root
+
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
@@ -28,9 +36,11 @@ def prefix_sums(df: DataFrame, order: Sequence[Column], weight: Column, out: str
     result does not depend on how rows are split.
     """
     n = _partitions(df, partitions)
+    shared_root(df.sparkSession)
     ranged = (df.withColumn("__w", weight.cast("long"))
                 .repartitionByRange(n, *order)
-                .withColumn("__pid", F.spark_partition_id()))
+                .withColumn("__pid", F.spark_partition_id())
+                .checkpoint(eager=True))
     local = ranged.withColumn(
         "__run", F.sum("__w").over(Window.partitionBy("__pid").orderBy(*order)
                                    .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
