@@ -17,30 +17,29 @@ ISO_DATE_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T](\d{1,2}):(\d{2}):(\d{2}
 DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 
 
-def _group(text: Column, pattern: str, idx: int) -> Column:
-    part = F.regexp_extract(text, pattern, idx)
-    return F.when(part != "", part.cast("int"))
+# Text layouts tried for each accepted shape, most specific first.
+US_DATE_FORMATS = ["M/d/yyyy H:mm:ss", "M/d/yyyy H:mm", "M/d/yyyy"]
+ISO_DATE_FORMATS = ["yyyy-M-d H:mm:ss", "yyyy-M-d'T'H:mm:ss", "yyyy-M-d"]
 
 
-def _make_ts(text: Column, pattern: str, year: int, month: int, day: int) -> Column:
-    hour = F.coalesce(_group(text, pattern, 4), F.lit(0))
-    minute = F.coalesce(_group(text, pattern, 5), F.lit(0))
-    second = F.coalesce(_group(text, pattern, 6), F.lit(0))
-    return F.try_make_timestamp_ntz(
-        _group(text, pattern, year), _group(text, pattern, month), _group(text, pattern, day),
-        hour, minute, second)
+def _first_parse(text: Column, formats: list[str]) -> Column:
+    return F.coalesce(*[F.try_to_timestamp(text, F.lit(f)) for f in formats])
 
 
 def parse_event_time(text: Column) -> Column:
     """Parse an event time written as M/d/yyyy[ H:mm[:ss]] or yyyy-M-d[( |T)H:mm:ss].
 
     Month, day and hour may have one or two digits.  Impossible dates, other
-    shapes, empty text and null give null.  The result is a zone-free
-    timestamp, so no session time zone can shift it.
+    shapes, empty text and null give null.  A strict shape check comes
+    first, then the built-in parser; the result is a zone-free timestamp
+    holding the written wall-clock time.  The conversion goes through the
+    session time zone, which the jobs pin to UTC (see ``vigil.session``),
+    where every wall-clock time exists.
     """
     s = F.trim(text)
-    return (F.when(s.rlike(US_DATE_PATTERN), _make_ts(s, US_DATE_PATTERN, 3, 1, 2))
-             .when(s.rlike(ISO_DATE_PATTERN), _make_ts(s, ISO_DATE_PATTERN, 1, 2, 3)))
+    parsed = (F.when(s.rlike(US_DATE_PATTERN), _first_parse(s, US_DATE_FORMATS))
+               .when(s.rlike(ISO_DATE_PATTERN), _first_parse(s, ISO_DATE_FORMATS)))
+    return parsed.cast("timestamp_ntz")
 
 
 def strip_space(text: Column) -> Column:

@@ -1,0 +1,17 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table held in fewer partitions than the cluster has cores.
+
+    A small input stored as one file (or one Parquet row group) is read by
+    a single task, and so is every narrow step after it: date parsing, the
+    forest scoring.  Large inputs already have many splits and pass
+    through untouched, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -16,6 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigil.functions.partitioning import spread
 from vigil.functions.quantiles import quantile_points
 from vigil.operators.evaluate import binary_metrics, score_summary
 from vigil.operators.features import activity_features
@@ -79,16 +80,6 @@ class DetectionResult:
         self._persisted.clear()
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table held in fewer partitions than the cluster has cores.
-
-    Tiny inputs (one file) otherwise keep every later per-row step, the
-    forest scoring included, in a single task.  Large inputs are untouched.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def training_split(feats: DataFrame, label: str = "anomaly_label") -> tuple[F.Column, bool]:
     """The training-row condition and whether labels chose it, from one small aggregate."""
     if label not in feats.columns:

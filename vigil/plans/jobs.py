@@ -23,7 +23,8 @@ from vigil.operators.rollup import (
     batch_partials, email_events, logon_events, merge_partials, rollup_user_day,
 )
 from vigil.operators.schema import resolve_aliases
-from vigil.plans.detect import DetectionSettings, detect, spread, training_split, write_detection
+from vigil.functions.partitioning import spread
+from vigil.plans.detect import DetectionSettings, detect, training_split, write_detection
 from vigil.plans.tables import read_table
 from vigil.session import run_folder
 from vigil.sources import raw_logs
@@ -234,19 +235,25 @@ LOGON_ROLLUP_READ = ["date", "user", "pc", "activity", "malicious", "source_file
 EMAIL_ROLLUP_READ = ["date", "user", "pc", "attachments", "source_file"]
 
 
+def _raw_logon(spark: SparkSession, folder: str, columns=None) -> DataFrame:
+    return spread(raw_logs.read_logon_log(spark, f"{folder.rstrip('/')}/logon_log.parquet", columns=columns))
+
+
+def _raw_email(spark: SparkSession, folder: str, columns=None) -> DataFrame:
+    return spread(raw_logs.read_email_log(spark, f"{folder.rstrip('/')}/email_log.parquet", columns=columns))
+
+
 def _kept_logon(spark: SparkSession, folder: str, columns=None) -> DataFrame:
-    raw = raw_logs.read_logon_log(spark, f"{folder.rstrip('/')}/logon_log.parquet", columns=columns)
-    return raw_logs.kept_rows(raw_logs.parse_logon(raw), raw_logs.LOGON_COLUMNS)
+    return raw_logs.kept_rows(raw_logs.parse_logon(_raw_logon(spark, folder, columns)), raw_logs.LOGON_COLUMNS)
 
 
 def _kept_email(spark: SparkSession, folder: str, columns=None) -> DataFrame:
-    raw = raw_logs.read_email_log(spark, f"{folder.rstrip('/')}/email_log.parquet", columns=columns)
-    return raw_logs.kept_rows(raw_logs.parse_email(raw), raw_logs.EMAIL_COLUMNS)
+    return raw_logs.kept_rows(raw_logs.parse_email(_raw_email(spark, folder, columns)), raw_logs.EMAIL_COLUMNS)
 
 
 def ingest_logon_log_job(spark: SparkSession, folder: str) -> DataFrame:
     """Clean logon events (one pass writes clean rows and the quarantine); returns the clean rows."""
-    raw = raw_logs.read_logon_log(spark, f"{folder.rstrip('/')}/logon_log.parquet")
+    raw = _raw_logon(spark, folder)
     paths = raw_logs.write_ingested(raw_logs.parse_logon(raw), raw_logs.LOGON_COLUMNS,
                                     run_folder(spark, "logon_events"))
     kept, _ = raw_logs.read_ingested(spark, paths, raw_logs.LOGON_COLUMNS)
@@ -255,7 +262,7 @@ def ingest_logon_log_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_email_log_job(spark: SparkSession, folder: str) -> DataFrame:
     """Clean email events (one pass writes clean rows and the quarantine); returns the clean rows."""
-    raw = raw_logs.read_email_log(spark, f"{folder.rstrip('/')}/email_log.parquet")
+    raw = _raw_email(spark, folder)
     paths = raw_logs.write_ingested(raw_logs.parse_email(raw), raw_logs.EMAIL_COLUMNS,
                                     run_folder(spark, "email_events"))
     kept, _ = raw_logs.read_ingested(spark, paths, raw_logs.EMAIL_COLUMNS)
@@ -326,8 +333,7 @@ def _write_rollup(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 def late_arrival_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivered logon batch: rows, unparsed rows, rows over a day late, worst delay."""
-    raw = raw_logs.read_logon_log(spark, f"{folder.rstrip('/')}/logon_log.parquet",
-                                  columns=["date", "ingest_ts", "source_file"])
+    raw = _raw_logon(spark, folder, ["date", "ingest_ts", "source_file"])
     from vigil.operators.reports import late_arrivals
     return late_arrivals(raw_logs.parse_logon(raw))
 
@@ -345,8 +351,7 @@ def detect_logon_upload_job(spark: SparkSession, folder: str,
     quarantined; the rollup, the scored user-days and the top users are written.
     """
     base = run_folder(spark, "logon_upload")
-    raw = raw_logs.read_logon_log(spark, f"{folder.rstrip('/')}/logon_log.parquet", columns=LOGON_ROLLUP_READ)
-    parsed = raw_logs.parse_logon(raw)
+    parsed = raw_logs.parse_logon(_raw_logon(spark, folder, LOGON_ROLLUP_READ))
     raw_logs.quarantined_rows(parsed).write.mode("overwrite").parquet(f"{base}/quarantine")
     rollup = rollup_user_day(logon_events(raw_logs.kept_rows(parsed, raw_logs.LOGON_COLUMNS)))
     rollup.write.mode("overwrite").parquet(f"{base}/user_day")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vigil.functions.partitioning import spread
 from vigil.session import prepare
 
 
@@ -13,6 +14,6 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``folder``."""
+    """Read table ``name`` from ``folder``, spread over the cores if it is stored in too few splits."""
     prepare(spark)
-    return spark.read.parquet(table_path(folder, name))
+    return spread(spark.read.parquet(table_path(folder, name)))

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vigil.functions.columns import CANONICAL_COLUMNS
 from vigil.operators.rollup import logon_events, rollup_user_day
+from vigil.session import prepare
 from vigil.sources import raw_logs
 from vigil.streaming.changelog import ChangeLogWriter, latest_rows
 
@@ -73,6 +74,7 @@ def start_logon_rollup(raw_stream: DataFrame, root: str, trigger: dict | None =
     records under the micro-batch's epoch.  ``transform`` may turn those
     rows into something else first (for example scores).
     """
+    prepare(raw_stream.sparkSession)
     layout = StreamLayout(root.rstrip("/"))
     parsed = raw_logs.parse_logon(raw_stream)
     quarantine = start_quarantine(parsed, layout, trigger)
