@@ -8,9 +8,10 @@ Fitting
     size and never larger than ``n_trees * psi`` rows.  Pool rows are
     numbered in hash order, and tree ``t`` takes the ``psi`` consecutive
     positions (modulo ``m``) that start at a seeded offset: a uniform
-    ``psi``-subset for every tree.  Rows are routed to their trees with a
-    bounded explode, and ``groupBy("tree_id").applyInPandas`` grows one tree
-    per group with NumPy.  The result is a node table of at most
+    ``psi``-subset for every tree.  Rows reach their trees through a join
+    with the (tree, position) table of at most ``n_trees * psi`` rows, and
+    ``groupBy("tree_id").applyInPandas`` grows one tree per group with
+    NumPy.  The result is a node table of at most
     ``n_trees * (2 ** (depth + 1) - 1)`` rows.
 
 Scoring
@@ -158,27 +159,32 @@ def grow_tree(tree_id: int, x: np.ndarray, seed: int, max_depth: int) -> list[tu
 
 
 def fit_isolation_forest(train_vectors: DataFrame, settings: ForestSettings = ForestSettings(),
-                         keys: Sequence[str] = ()) -> tuple[DataFrame, int]:
+                         keys: Sequence[str] = (), n_train: int | None = None) -> tuple[DataFrame, int]:
     """Fit the forest on training vectors (a ``features`` array column plus ``keys``).
 
     Returns the node table (see ``NODE_SCHEMA``) and ``psi``.  ``keys``
     identify rows for sampling; without keys, the vector itself is hashed,
-    so identical rows are interchangeable.
+    so identical rows are interchangeable.  ``n_train``, the number of
+    training rows, saves a counting pass when the caller knows it.
     """
-    spark = train_vectors.sparkSession
-    n_train = train_vectors.count()
+    if n_train is None:
+        n_train = train_vectors.count()
     if n_train == 0:
         raise ValueError("cannot fit an isolation forest without training rows")
     psi = sample_size(n_train, settings)
     m = min(n_train, settings.n_trees * psi)
     depth = max_depth_for(psi)
     pool = _pool(train_vectors, keys, n_train, m, settings.seed)
-    offsets = F.array(*[F.lit(o) for o in _tree_offsets(settings.n_trees, m, settings.seed)])
-    member = F.filter(F.sequence(F.lit(0), F.lit(settings.n_trees - 1)),
-                      lambda t: F.pmod(F.col("position") - F.element_at(offsets, t + 1), F.lit(m)) < F.lit(psi))
-    routed = (pool.select("position", "features", F.explode(member).alias("tree_id"))
-                  .withColumn("local", F.pmod(F.col("position") - F.element_at(offsets, F.col("tree_id") + 1),
-                                              F.lit(m))))
+    # One row per (tree, sample slot): tree t samples the psi pool positions
+    # that follow its seeded offset.  At most n_trees * psi rows, so the
+    # table is broadcast to the join with the pool.
+    offsets = F.lit(_tree_offsets(settings.n_trees, m, settings.seed))
+    slots = train_vectors.sparkSession.range(settings.n_trees * psi).select(
+        (F.col("id") / psi).cast("int").alias("tree_id"),
+        F.pmod(F.col("id"), F.lit(psi)).cast("int").alias("local"))
+    slots = slots.withColumn(
+        "position", F.pmod(F.element_at(offsets, F.col("tree_id") + 1) + F.col("local"), F.lit(m)).cast("int"))
+    routed = pool.select("position", "features").join(F.broadcast(slots), "position")
     seed = settings.seed
 
     def fit_group(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:

@@ -82,13 +82,19 @@ class DetectionResult:
 
 def training_split(feats: DataFrame, label: str = "anomaly_label") -> tuple[F.Column, bool]:
     """The training-row condition and whether labels chose it, from one small aggregate."""
+    condition, labelled, _ = training_split_counts(feats, label)
+    return condition, labelled
+
+
+def training_split_counts(feats: DataFrame, label: str = "anomaly_label") -> tuple[F.Column, bool, int]:
+    """The training-row condition, whether labels chose it, and the number of training rows."""
     if label not in feats.columns:
-        return F.lit(True), False
+        return F.lit(True), False, feats.count()
     row = feats.agg(F.count_if(F.col(label) == 0).alias("normal"),
                     F.count(F.lit(1)).alias("rows")).first()
     if row["normal"] == 0:
-        return F.lit(True), False
-    return F.coalesce(F.col(label) == 0, F.lit(False)), row["normal"] < row["rows"]
+        return F.lit(True), False, row["rows"]
+    return F.coalesce(F.col(label) == 0, F.lit(False)), row["normal"] < row["rows"], row["normal"]
 
 
 def detect(activity: DataFrame, settings: DetectionSettings = DetectionSettings(),
@@ -105,14 +111,14 @@ def detect(activity: DataFrame, settings: DetectionSettings = DetectionSettings(
     feats = activity if features_ready else activity_features(activity, settings.device_cap)
     feats = spread(feats).persist(StorageLevel.MEMORY_AND_DISK)
     persisted = [feats]
-    is_train, labelled = training_split(feats)
+    is_train, labelled, n_train = training_split_counts(feats)
     flagged = feats.withColumn("__train", is_train)
     train = flagged.where(F.col("__train"))
     prep = fit_preprocessor(train, max_categories=settings.max_categories)
     vectors = flagged.withColumn("features", prep.vector())
     forest_settings = ForestSettings(settings.n_trees, settings.max_samples, settings.seed)
     nodes, psi = fit_isolation_forest(vectors.where(F.col("__train")).select(*keys, "features"),
-                                      forest_settings, keys)
+                                      forest_settings, keys, n_train)
     nodes = nodes.persist(StorageLevel.MEMORY_AND_DISK)
     persisted.append(nodes)
     forest = collect_forest(nodes, psi)

@@ -319,7 +319,7 @@ def merge_batch_rollups_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per-batch logon rollups merged per user-day, as a chunked upload does; both written."""
     events = logon_events(_kept_logon(spark, folder, LOGON_ROLLUP_READ))
     base = run_folder(spark, "batch_rollups")
-    batch_partials(events).write.mode("overwrite").partitionBy("source_file").parquet(f"{base}/partials")
+    batch_partials(events).write.mode("overwrite").parquet(f"{base}/partials")
     merged = merge_partials(spark.read.parquet(f"{base}/partials"))
     merged.write.mode("overwrite").parquet(f"{base}/user_day")
     return spark.read.parquet(f"{base}/user_day").select(*ROLLUP_COLUMNS)
@@ -347,14 +347,16 @@ def detect_logon_upload_job(spark: SparkSession, folder: str,
                             settings: DetectionSettings = DetectionSettings()) -> DataFrame:
     """Roll the raw logon log up to user-days and score each, as the bulk log upload does.
 
-    Only the columns the rollup needs are scanned; unusable rows are
-    quarantined; the rollup, the scored user-days and the top users are written.
+    Only the columns the rollup needs are scanned and parsed, once: clean
+    rows and the quarantine are written in one pass, the rollup reads the
+    clean rows, and the rollup, the scored user-days and the top users are
+    written.
     """
     base = run_folder(spark, "logon_upload")
     parsed = raw_logs.parse_logon(_raw_logon(spark, folder, LOGON_ROLLUP_READ))
-    raw_logs.quarantined_rows(parsed).write.mode("overwrite").parquet(f"{base}/quarantine")
-    rollup = rollup_user_day(logon_events(raw_logs.kept_rows(parsed, raw_logs.LOGON_COLUMNS)))
-    rollup.write.mode("overwrite").parquet(f"{base}/user_day")
+    paths = raw_logs.write_ingested(parsed, raw_logs.LOGON_COLUMNS, f"{base}/events")
+    kept = spark.read.parquet(paths[raw_logs.KEPT])
+    rollup_user_day(logon_events(kept)).write.mode("overwrite").parquet(f"{base}/user_day")
     result = detect(spark.read.parquet(f"{base}/user_day"), settings, keys=("user_id", "activity_date"))
     write_detection(result, f"{base}/detection")
     return result.scored.select(*ROLLUP_COLUMNS, "anomaly_score", "predicted_anomaly", "risk_level")
