@@ -243,30 +243,37 @@ class Preprocessor:
         return F.concat(head, ind)
 
 
-def device_counts(train: DataFrame, column: str = "device_used") -> list[tuple[str | None, int]]:
-    """Training records per device value, nulls included, most frequent first (ties to smaller).
-
-    Bounded by the number of distinct devices, which the device cap keeps
-    at 26 in the pipeline.
-    """
-    rows = train.groupBy(column).agg(F.count(F.lit(1)).alias("n")).collect()
-    return sorted(((r[column], r["n"]) for r in rows),
-                  key=lambda t: (-t[1], t[0] is None, (t[0] or "").encode("utf-8")))
-
-
-def vocabulary_from_counts(counts: list[tuple[str | None, int]], max_categories: int = 25
-                           ) -> tuple[str | None, Vocabulary]:
+@dataclass(frozen=True)
+class DeviceCounts:
+    """The most frequent device values of training rows and totals for the rest."""
+    top: list            # (value, records), most frequent first, ties to the smaller value
+    nulls: int           # training records without a device
+    distinct: int        # distinct non-null values
+    total: int           # training records with a device
+
+
+def device_counts(train: DataFrame, column: str = "device_used", keep: int = 26) -> DeviceCounts:
+    """Counts behind the device fill value and vocabulary, with at most ``keep`` values collected."""
+    counts = train.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    valued = counts.where(F.col(column).isNotNull())
+    top = valued.orderBy(F.desc("n"), F.asc(column)).limit(keep).collect()
+    totals = counts.agg(F.sum(F.when(F.col(column).isNull(), F.col("n"))).alias("nulls"),
+                        F.count(F.col(column)).alias("distinct"),
+                        F.sum(F.when(F.col(column).isNotNull(), F.col("n"))).alias("total")).first()
+    return DeviceCounts([(r[column], r["n"]) for r in top], int(totals["nulls"] or 0),
+                        int(totals["distinct"] or 0), int(totals["total"] or 0))
+
+
+def vocabulary_from_counts(counts: DeviceCounts, max_categories: int = 25) -> tuple[str | None, Vocabulary]:
     """The mode fill value and the vocabulary of the mode-filled values, from device counts."""
-    valued = [(v, n) for v, n in counts if v is not None]
-    nulls = sum(n for v, n in counts if v is None)
-    fill = valued[0][0] if valued else None
-    merged = [(v, n + (nulls if v == fill else 0)) for v, n in valued]
+    fill = counts.top[0][0] if counts.top else None
+    merged = [(v, n + (counts.nulls if v == fill else 0)) for v, n in counts.top]
     merged.sort(key=lambda t: (-t[1], t[0].encode("utf-8")))
-    if len(merged) <= max_categories:
+    if counts.distinct <= max_categories:
         chosen = sorted(merged, key=lambda t: t[0].encode("utf-8"))
         return fill, Vocabulary(tuple(v for v, _ in chosen), False, tuple(n for _, n in chosen))
     keep = sorted(merged[:max_categories - 1], key=lambda t: t[0].encode("utf-8"))
-    rest = sum(n for _, n in merged[max_categories - 1:])
+    rest = counts.total + counts.nulls - sum(n for _, n in keep)
     return fill, Vocabulary(tuple(v for v, _ in keep), True, tuple(n for _, n in keep) + (rest,))
 
 
@@ -275,5 +282,6 @@ def fit_preprocessor(train_features: DataFrame, columns: Sequence[str] = NUMERIC
                      **quantile_kwargs) -> Preprocessor:
     """Fit medians, scaling, the device fill value and the vocabulary on training rows."""
     medians, means, scales = fit_numeric(train_features, columns, **quantile_kwargs)
-    fill, vocab = vocabulary_from_counts(device_counts(train_features, device_column), max_categories)
+    fill, vocab = vocabulary_from_counts(device_counts(train_features, device_column, max_categories + 1),
+                                         max_categories)
     return Preprocessor(medians, means, scales, fill, vocab, device_column)

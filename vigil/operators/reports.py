@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.functions.hashing import seeded_hash
+from vigil.functions.hashing import seeded_hash, uniform
 from vigil.functions.quantiles import approx_quantiles, exact_quantile, exact_quantiles
 from vigil.operators.risk import check_contamination
 
@@ -56,11 +56,21 @@ def scatter_sample(scored: DataFrame, n: int = 15000, seed: int = 42, key: str =
     """Exactly ``min(rows, n)`` distinct records, uniformly at random without replacement.
 
     Records are ordered by a seeded hash of their key and the first ``n``
-    kept, a distributed top-k; the sample depends only on the seed and keys.
+    kept, so the sample depends only on the seed and the keys.  A filter on
+    the hash first keeps a small superset of about ``n`` rows, so the final
+    top-k merges little more than ``n`` rows however large the table is;
+    if the filter ever keeps too few, the full top-k runs instead.
     """
     h = seeded_hash(seed, "scatter", F.col(key))
-    return (scored.select(key, *columns).withColumn("__h", h)
-                  .orderBy(F.col("__h"), F.col(key)).limit(n).drop("__h"))
+    u = uniform(seed, "scatter", F.col(key))
+    rows = scored.select(key, *columns).withColumn("__h", h).withColumn("__u", u)
+    total = scored.count()
+    if total > n:
+        frac = min(1.0, (n + 8.0 * (n ** 0.5) + 64.0) / total)
+        candidate = rows.where(F.col("__u") < F.lit(frac))
+        if candidate.count() >= n:
+            rows = candidate
+    return rows.orderBy(F.col("__u"), F.col("__h"), F.col(key)).limit(n).drop("__h", "__u")
 
 
 def daily_anomaly_trend(scored: DataFrame) -> DataFrame:

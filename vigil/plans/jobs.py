@@ -145,14 +145,14 @@ def impute_device_mode_job(spark: SparkSession, folder: str) -> DataFrame:
 def device_vocabulary_job(spark: SparkSession, folder: str) -> DataFrame:
     """The device slots the model encodes, rare devices sharing one slot past the cap."""
     _, train = _features_and_train(spark, folder)
-    _, vocab = prep.vocabulary_from_counts(prep.device_counts(train))
+    _, vocab = prep.vocabulary_from_counts(prep.device_counts(train, keep=26))
     return prep.vocabulary_table(spark, vocab)
 
 
 def one_hot_devices_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each record's device slot in the learned vocabulary (null: all indicators zero)."""
     feats, train = _features_and_train(spark, folder)
-    fill, vocab = prep.vocabulary_from_counts(prep.device_counts(train))
+    fill, vocab = prep.vocabulary_from_counts(prep.device_counts(train, keep=26))
     dev = F.coalesce(F.col("device_used"), F.lit(fill)) if fill is not None else F.col("device_used")
     return feats.select("record_id", "device_used", vocab.slot_column(dev).alias("device_slot"))
 
