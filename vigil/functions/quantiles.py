@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_MAX_BUFFER = 250_000
 DEFAULT_ACCURACY = 10_000
-_MAX_ROUNDS = 8
+_MAX_PASSES = 8
 
 
 @dataclass
@@ -88,7 +88,7 @@ def _narrow(df: DataFrame, targets: list[_Target], max_buffer: int, accuracy: in
     result; it only limits how many values the final pass must sort.
     """
     margin = 2.0 / accuracy
-    for _ in range(_MAX_ROUNDS):
+    for _ in range(_MAX_PASSES):
         pending = [t for t in targets
                    if t.inside > max_buffer and not (t.lower is not None and t.lower == t.upper)]
         if not pending:

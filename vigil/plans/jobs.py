@@ -374,21 +374,38 @@ def detect_activity_export_job(spark: SparkSession, folder: str,
 
 
 def dashboard_triage_job(spark: SparkSession, folder: str, contamination: float = 0.08,
-                         levels=("High", "Medium", "Low"), anomaly_only: bool = True) -> DataFrame:
+                         levels=("High", "Medium", "Low"), anomaly_only: bool = True,
+                         sources=("activity", "logon_upload")) -> DataFrame:
     """An analyst session: detect, filter by tier and flag, then the watchlist with headline figures.
 
-    Returns the watchlist of the filtered records (top twenty users) with
-    the unfiltered totals repeated on every row.
+    For each chosen data source (the typed activity table, or user-days
+    rolled up from the raw logon log as an upload would be), detection runs
+    with the chosen contamination; the records are filtered by tier and
+    flag; the watchlist is the top twenty users of the filtered records.
+    Unfiltered headline figures and the threshold repeat on every row.
     """
     from vigil.operators.reports import overview_kpis
-    result = detect(read_table(spark, folder, "activity_daily"), DetectionSettings(contamination=contamination))
-    filtered = filter_scored(result.scored, levels, anomaly_only)
-    watch = user_risk_table(filtered, top_n=20)
-    kpi = overview_kpis(result.scored).first()
-    return watch.select("*", F.lit(kpi["total_records"]).alias("total_records"),
-                        F.lit(kpi["total_anomalies"]).alias("total_anomalies"),
-                        F.lit(kpi["anomaly_pct"]).alias("anomaly_pct"),
-                        F.lit(result.threshold).alias("threshold"))
+    settings = DetectionSettings(contamination=contamination)
+    out = None
+    for source in sources:
+        if source == "activity":
+            result = detect(read_table(spark, folder, "activity_daily"), settings)
+        elif source == "logon_upload":
+            user_days = rollup_user_day(logon_events(_kept_logon(spark, folder, LOGON_ROLLUP_READ)))
+            path = f"{run_folder(spark, 'dashboard_upload')}/user_day"
+            user_days.write.mode("overwrite").parquet(path)
+            result = detect(spark.read.parquet(path), settings, keys=("user_id", "activity_date"))
+        else:
+            raise ValueError(f"unknown source {source!r}")
+        watch = user_risk_table(filter_scored(result.scored, levels, anomaly_only), top_n=20)
+        kpi = overview_kpis(result.scored).first()
+        rows = watch.select(F.lit(source).alias("source"), "*",
+                            F.lit(kpi["total_records"]).alias("total_records"),
+                            F.lit(kpi["total_anomalies"]).alias("total_anomalies"),
+                            F.lit(kpi["anomaly_pct"]).alias("anomaly_pct"),
+                            F.lit(result.threshold).alias("threshold"))
+        out = rows if out is None else out.unionByName(rows)
+    return out
 
 
 def top_users_of_detection(spark: SparkSession, folder: str) -> DataFrame:
