@@ -68,3 +68,12 @@ def test_logon_upload_detection(spark, small_folder):
     n = out.count()
     assert out.select("user_id", "activity_date").distinct().count() == n
     assert out.where("predicted_anomaly = 1").count() <= math.ceil(0.08 * (n - 1))
+
+
+def test_approximate_quantiles_agree_closely(spark, small_folder, run):
+    approx = detect(read_table(spark, small_folder, "activity_daily"),
+                    DetectionSettings(n_trees=60, approximate_quantiles=True))
+    exact_flags = {r["record_id"] for r in run.scored.where("predicted_anomaly = 1").collect()}
+    approx_flags = {r["record_id"] for r in approx.scored.where("predicted_anomaly = 1").collect()}
+    assert len(exact_flags ^ approx_flags) <= 4
+    approx.unpersist()

@@ -279,9 +279,9 @@ def vocabulary_from_counts(counts: DeviceCounts, max_categories: int = 25) -> tu
 
 def fit_preprocessor(train_features: DataFrame, columns: Sequence[str] = NUMERIC_FEATURES,
                      device_column: str = "device_used", max_categories: int = 25,
-                     **quantile_kwargs) -> Preprocessor:
+                     approximate: bool = False, **quantile_kwargs) -> Preprocessor:
     """Fit medians, scaling, the device fill value and the vocabulary on training rows."""
-    medians, means, scales = fit_numeric(train_features, columns, **quantile_kwargs)
+    medians, means, scales = fit_numeric(train_features, columns, approximate, **quantile_kwargs)
     fill, vocab = vocabulary_from_counts(device_counts(train_features, device_column, max_categories + 1),
                                          max_categories)
     return Preprocessor(medians, means, scales, fill, vocab, device_column)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions.partitioning import spread
-from vigil.functions.quantiles import quantile_points
+from vigil.functions.quantiles import approx_quantiles, quantile_points
 from vigil.operators.evaluate import binary_metrics, score_summary
 from vigil.operators.features import activity_features
 from vigil.operators.forest import (
@@ -38,6 +38,8 @@ class DetectionSettings:
     top_n: int = 10
     max_categories: int = 25
     device_cap: int = 25
+    approximate_quantiles: bool = False
+    quantile_accuracy: int = 10_000
 
 
 @dataclass
@@ -106,6 +108,11 @@ def detect(activity: DataFrame, settings: DetectionSettings = DetectionSettings(
     records above the 1 - c quantile of all shifted scores are flagged, and
     tiers use that threshold and the upper quartile.  ``keys`` name columns
     that identify a row (used for sampling); they may be empty.
+
+    Quantiles are exact by default.  ``approximate_quantiles`` replaces
+    every quantile (medians, offset, threshold, quartile) by a one-pass
+    estimate with rank error about ``1 / quantile_accuracy``, for inputs
+    where even the bracketed exact computation costs too much.
     """
     c = check_contamination(settings.contamination)
     feats = activity if features_ready else activity_features(activity, settings.device_cap)
@@ -114,7 +121,9 @@ def detect(activity: DataFrame, settings: DetectionSettings = DetectionSettings(
     is_train, labelled, n_train = training_split_counts(feats)
     flagged = feats.withColumn("__train", is_train)
     train = flagged.where(F.col("__train"))
-    prep = fit_preprocessor(train, max_categories=settings.max_categories)
+    prep = fit_preprocessor(train, max_categories=settings.max_categories,
+                            approximate=settings.approximate_quantiles,
+                            **({"accuracy": settings.quantile_accuracy} if settings.approximate_quantiles else {}))
     vectors = flagged.withColumn("features", prep.vector())
     forest_settings = ForestSettings(settings.n_trees, settings.max_samples, settings.seed)
     nodes, psi = fit_isolation_forest(vectors.where(F.col("__train")).select(*keys, "features"),
@@ -126,10 +135,16 @@ def detect(activity: DataFrame, settings: DetectionSettings = DetectionSettings(
     raw = raw.withColumn("__s_train", F.when(F.col("__train"), F.col("__s")))
     raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
     persisted.append(raw)
-    points = quantile_points(raw, {"__s_train": [1.0 - c], "__s": [1.0 - c, 0.75]})
-    offset = points["__s_train"][0].value
-    flag_point, quartile_point = points["__s"]
-    cutoffs = Cutoffs(c, flag_point.shifted(offset), quartile_point.shifted(offset))
+    if settings.approximate_quantiles:
+        approx = approx_quantiles(raw, {"__s_train": [1.0 - c], "__s": [1.0 - c, 0.75]},
+                                  settings.quantile_accuracy)
+        offset = approx["__s_train"][0]
+        cutoffs = Cutoffs(c, approx["__s"][0] - offset, approx["__s"][1] - offset)
+    else:
+        points = quantile_points(raw, {"__s_train": [1.0 - c], "__s": [1.0 - c, 0.75]})
+        offset = points["__s_train"][0].value
+        flag_point, quartile_point = points["__s"]
+        cutoffs = Cutoffs(c, flag_point.shifted(offset), quartile_point.shifted(offset))
     shifted = raw.withColumn("anomaly_score", F.col("__s") - F.lit(offset)).drop("__s", "__s_train", "__train")
     scored = assign_risk_tiers(shifted, cutoffs)
     return DetectionResult(feats, scored, cutoffs, offset, prep, nodes, forest, labelled,
