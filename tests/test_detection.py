@@ -77,3 +77,11 @@ def test_approximate_quantiles_agree_closely(spark, small_folder, run):
     approx_flags = {r["record_id"] for r in approx.scored.where("predicted_anomaly = 1").collect()}
     assert len(exact_flags ^ approx_flags) <= 4
     approx.unpersist()
+
+
+def test_combined_upload_detection(spark, small_folder):
+    out = jobs.detect_combined_upload_job(spark, small_folder, FAST)
+    n = out.count()
+    assert out.select("user_id", "activity_date").distinct().count() == n
+    assert out.where("predicted_anomaly = 1 AND risk_level <> 'High'").count() == 0
+    assert out.where("predicted_anomaly = 1").count() <= math.ceil(0.08 * (n - 1))

@@ -362,6 +362,22 @@ def detect_logon_upload_job(spark: SparkSession, folder: str,
     return result.scored.select(*ROLLUP_COLUMNS, "anomaly_score", "predicted_anomaly", "risk_level")
 
 
+def detect_combined_upload_job(spark: SparkSession, folder: str,
+                               settings: DetectionSettings = DetectionSettings()) -> DataFrame:
+    """Score the user-days rolled up from logon and email logs together.
+
+    Logon rows bring hours, machines, failed logons and labels; email rows
+    bring sent mail and attached files, so the forest sees both behaviours
+    of a user-day at once.  The rollup, the scored user-days and the top
+    users are written.
+    """
+    base = run_folder(spark, "combined_upload")
+    combined_rollup(spark, folder).write.mode("overwrite").parquet(f"{base}/user_day")
+    result = detect(spark.read.parquet(f"{base}/user_day"), settings, keys=("user_id", "activity_date"))
+    write_detection(result, f"{base}/detection")
+    return result.scored.select(*ROLLUP_COLUMNS, "anomaly_score", "predicted_anomaly", "risk_level")
+
+
 def detect_activity_export_job(spark: SparkSession, folder: str,
                                settings: DetectionSettings = DetectionSettings()) -> DataFrame:
     """Standardize the activity export and score each of its records."""
