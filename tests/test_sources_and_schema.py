@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from vigil.functions.ranking import asc
 from vigil.operators.schema import alias_plan, assign_surrogate_keys, fill_missing_columns, resolve_aliases
 from vigil.sources.columns import useful_columns
 from vigil.sources.csv import read_csv, scan_csv, write_csv, write_scored, write_top_users
@@ -48,7 +49,7 @@ def test_export_ingest_keeps_rows_and_parses(spark):
 
 def test_surrogate_keys(spark):
     df = spark.createDataFrame([(i * 3, None) for i in range(12000, 0, -1)], "record_id long, login_hour int")
-    out = assign_surrogate_keys(df, [F.col("record_id").asc()]).orderBy("record_id").collect()
+    out = assign_surrogate_keys(df, [asc("record_id")]).orderBy("record_id").collect()
     assert out[0]["user_id"] == "U0000" and out[0]["activity_date"] == dt.datetime(2025, 1, 1)
     assert out[11999]["user_id"] == "U11999"
     assert out[11999]["activity_date"] == dt.datetime(2025, 1, 1) + dt.timedelta(hours=11999)

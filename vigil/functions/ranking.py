@@ -1,62 +1,114 @@
 """Global positions and running sums without a single-partition window.
 
 A window with ``orderBy`` but no ``partitionBy`` moves the whole table into
-one task.  Here the table is range-partitioned on the ordering instead; a
-running sum is taken inside each range, and the per-range totals (one row
-per partition, so always small) are turned into offsets and broadcast.
-
-Range bounds come from sampling, and a sample depends on the order in
-which shuffle blocks arrive, so two evaluations of the same range
-repartition may split rows differently.  The partitioned table is
-therefore checkpointed once (to the shared checkpoint folder) and both the
-running sums and the totals read that one copy.
+one task.  Here rows are put into buckets by their first ordering key,
+using bounds from ``percentile_approx`` that are collected once (at most
+``buckets`` values) and applied as a literal, so a row's bucket is a fixed
+function of the row: every pass over the data sees the same split, and
+nothing has to be written out to pin it.  A running sum is taken inside
+each bucket by a partitioned window, and the per-bucket totals (a row per
+bucket) become offsets that are broadcast back.
+
+Rows sharing a first-key value always share a bucket, so a value held by a
+large share of rows makes one large bucket; inputs are therefore counted
+per distinct value first where ties are common (see :func:`average_ranks`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigil.session import shared_root
 
+@dataclass(frozen=True)
+class Key:
+    """One ordering key: a column name, its direction and where nulls go."""
+    name: str
+    ascending: bool = True
+    nulls_first: bool | None = None
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
+    @property
+    def nulls_go_first(self) -> bool:
+        return self.ascending if self.nulls_first is None else self.nulls_first
+
+    def sort(self) -> Column:
+        c = F.col(self.name)
+        if self.ascending:
+            return c.asc_nulls_first() if self.nulls_go_first else c.asc_nulls_last()
+        return c.desc_nulls_first() if self.nulls_go_first else c.desc_nulls_last()
+
+
+def asc(name: str, nulls_first: bool | None = None) -> Key:
+    return Key(name, True, nulls_first)
+
+
+def desc(name: str, nulls_first: bool | None = None) -> Key:
+    return Key(name, False, nulls_first)
+
+
+def _buckets(df: DataFrame, buckets: int | None) -> int:
+    if buckets:
+        return buckets
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
-def prefix_sums(df: DataFrame, order: Sequence[Column], weight: Column, out: str,
-                partitions: int | None = None) -> DataFrame:
-    """Add ``out``: the running sum of ``weight`` over all rows in ``order``, current row included.
+def _bucket_of(value: Column, bounds: Column, key: Key) -> Column:
+    """Bucket index in sort order: nulls at their end, then values by the bounds."""
+    count = F.size(bounds)
+    below = F.size(F.filter(bounds, lambda b: b <= value))
+    idx = below if key.ascending else count - below
+    null_slot = F.lit(-1) if key.nulls_go_first else count + 1
+    return F.when(value.isNull(), null_slot).otherwise(idx)
+
+
+def _literal_array(values: list, element_type: str) -> Column:
+    return F.lit(values) if values else F.array().cast(f"array<{element_type}>")
+
+
+def prefix_sums(df: DataFrame, order: Sequence[Key], weight: Column, out: str,
+                group: str | None = None, buckets: int | None = None, accuracy: int = 1_000) -> DataFrame:
+    """Add ``out``: the running sum of ``weight`` in ``order``, current row included.
 
-    ``order`` should be a total order (end it with a unique key) so that the
-    result does not depend on how rows are split.
+    With ``group`` the sum restarts in each group (the number of groups must
+    be small, as one bound list per group is collected).  ``order`` should
+    be a total order (end it with a unique key) so that the result does not
+    depend on how rows are split.
     """
-    n = _partitions(df, partitions)
-    shared_root(df.sparkSession)
-    ranged = (df.withColumn("__w", weight.cast("long"))
-                .repartitionByRange(n, *order)
-                .withColumn("__pid", F.spark_partition_id())
-                .checkpoint(eager=True))
-    local = ranged.withColumn(
-        "__run", F.sum("__w").over(Window.partitionBy("__pid").orderBy(*order)
-                                   .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    totals = ranged.groupBy("__pid").agg(F.sum("__w").alias("__total"))
-    offsets = totals.withColumn(
-        "__offset", F.coalesce(F.sum("__total").over(
-            Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return (local.join(F.broadcast(offsets.select("__pid", "__offset")), "__pid")
+    n = _buckets(df, buckets)
+    first = order[0]
+    element_type = df.schema[first.name].dataType.simpleString()
+    probs = [i / n for i in range(1, n)]
+    w = df.withColumn("__w", weight.cast("long"))
+    quantile = F.percentile_approx(F.col(first.name), probs or [0.5], accuracy)
+    if group is None:
+        found = (w.agg(quantile.alias("__b")).first()["__b"] or []) if probs else []
+        bounds = _literal_array(sorted(set(found)), element_type)
+    else:
+        rows = w.groupBy(group).agg(quantile.alias("__b")).collect() if probs else []
+        pairs = [x for r in rows if r[group] is not None
+                 for x in (F.lit(r[group]), _literal_array(sorted(set(r["__b"] or [])), element_type))]
+        empty = _literal_array([], element_type)
+        bounds = F.coalesce(F.try_element_at(F.create_map(*pairs), F.col(group)), empty) if pairs else empty
+    parts = [group, "__bucket"] if group else ["__bucket"]
+    sorts = [k.sort() for k in order]
+    bucketed = w.withColumn("__bucket", _bucket_of(F.col(first.name), bounds, first))
+    local = bucketed.withColumn("__run", F.sum("__w").over(
+        Window.partitionBy(*parts).orderBy(*sorts).rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    totals = bucketed.groupBy(*parts).agg(F.sum("__w").alias("__total"))
+    spec = Window.partitionBy(group) if group else Window
+    before = spec.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("__offset", F.coalesce(F.sum("__total").over(before), F.lit(0)))
+    return (local.join(F.broadcast(offsets.select(*parts, "__offset")), parts)
                  .withColumn(out, F.col("__offset") + F.col("__run"))
-                 .drop("__w", "__pid", "__run", "__offset"))
+                 .drop("__w", "__bucket", "__run", "__offset"))
 
 
-def global_row_number(df: DataFrame, order: Sequence[Column], out: str,
-                      partitions: int | None = None) -> DataFrame:
+def global_row_number(df: DataFrame, order: Sequence[Key], out: str, buckets: int | None = None) -> DataFrame:
     """Add ``out`` = 1, 2, ... in ``order`` over the whole table (a total order is required)."""
-    return prefix_sums(df, order, F.lit(1), out, partitions)
+    return prefix_sums(df, order, F.lit(1), out, buckets=buckets)
 
 
 def top_n_ranked(df: DataFrame, order: Sequence[Column], n: int, out: str = "rank") -> DataFrame:
@@ -69,19 +121,15 @@ def top_n_ranked(df: DataFrame, order: Sequence[Column], n: int, out: str = "ran
     return top.withColumn(out, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def average_ranks(df: DataFrame, group: str, value: str, out: str,
-                  partitions: int | None = None) -> DataFrame:
+def average_ranks(df: DataFrame, group: str, value: str, out: str, buckets: int | None = None) -> DataFrame:
     """Average ranks (ties share the mean position) of ``value`` within each ``group``.
 
     Returns one row per distinct ``(group, value)`` with ``out``.  Rows are
-    first counted per distinct value, so heavy ties cost nothing; the
-    running counts are then taken in range partitions over (group, value).
+    first counted per distinct value, so heavy ties cost nothing; running
+    counts are then taken per group in value buckets.  The number of groups
+    must be small.
     """
     counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("__cnt"))
-    running = prefix_sums(counts, [F.col(group), F.col(value)], F.col("__cnt"), "__cum", partitions)
-    starts = counts.groupBy(group).agg(F.sum("__cnt").alias("__gt"))
-    starts = starts.withColumn("__start", F.coalesce(F.sum("__gt").over(
-        Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    ranked = running.join(F.broadcast(starts.select(group, "__start")), group)
-    before = F.col("__cum") - F.col("__cnt") - F.col("__start")
-    return ranked.select(group, value, (before + (F.col("__cnt") + 1) / 2.0).alias(out))
+    running = prefix_sums(counts, [asc(value)], F.col("__cnt"), "__cum", group=group, buckets=buckets)
+    before = F.col("__cum") - F.col("__cnt")
+    return running.select(group, value, (before + (F.col("__cnt") + 1) / 2.0).alias(out))

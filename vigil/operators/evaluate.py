@@ -109,7 +109,7 @@ def score_summary(scored: DataFrame, score: str = "anomaly_score", **kwargs) ->
 
 def feature_association(features: DataFrame, score: str = "anomaly_score",
                         columns: Sequence[str] = NUMERIC_FEATURES,
-                        partitions: int | None = None) -> DataFrame:
+                        buckets: int | None = None) -> DataFrame:
     """Spearman correlation of each numeric feature with the score, strongest first.
 
     For each feature only its non-null rows count, and both the feature and
@@ -129,9 +129,9 @@ def feature_association(features: DataFrame, score: str = "anomaly_score",
                              for c in present])).alias("__kv"),
     ).select(F.col("__kv.feature").alias("feature"), F.col("__kv.value").alias("value"), "__score")
     long = long.where(F.col("value").isNotNull() & ~F.isnan("value") & F.col("__score").isNotNull())
-    rx = average_ranks(long, "feature", "value", "rank_x", partitions)
+    rx = average_ranks(long, "feature", "value", "rank_x", buckets)
     ry = average_ranks(long.select(F.col("feature").alias("__f"), F.col("__score").alias("__s")),
-                       "__f", "__s", "rank_y", partitions)
+                       "__f", "__s", "rank_y", buckets)
     joined = (long.join(rx, ["feature", "value"])
                   .join(ry, (F.col("feature") == F.col("__f")) & (F.col("__score") == F.col("__s")))
                   .select("feature", "value", "rank_x", "rank_y"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions.quantiles import exact_quantiles
-from vigil.functions.ranking import global_row_number, top_n_ranked
+from vigil.functions.ranking import asc, desc, global_row_number, top_n_ranked
 
 TIER_LEVELS = ("High", "Medium", "Low")
 
@@ -80,7 +80,7 @@ def filter_scored(scored: DataFrame, levels: Sequence[str] = TIER_LEVELS,
 
 def rank_records(scored: DataFrame, key: str = "record_id", score: str = "anomaly_score") -> DataFrame:
     """Every record with ``rank`` 1, 2, ... by score descending, then key ascending."""
-    return global_row_number(scored, [F.col(score).desc(), F.col(key).asc()], "rank")
+    return global_row_number(scored, [desc(score), asc(key)], "rank")
 
 
 def top_users(scored: DataFrame, top_n: int = 10) -> DataFrame:
@@ -125,7 +125,8 @@ def user_risk_table(records: DataFrame, top_n: int | None = None, high_only: boo
     if top_n is not None:
         ranked = top_n_ranked(per_user, order, top_n)
     else:
-        ranked = global_row_number(per_user, order, "rank").withColumn("rank", F.col("rank").cast("int"))
+        ranked = global_row_number(per_user, [desc("anomaly_score"), asc("user_id", nulls_first=False)],
+                                   "rank").withColumn("rank", F.col("rank").cast("int"))
     if high_only:
         ranked = ranked.where(F.col("risk_level") == "High")
     return ranked.select("rank", "user_id", "anomaly_score", "risk_level", "anomaly_events",

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions.columns import CANONICAL_COLUMNS, CANONICAL_TYPES, COLUMN_ALIASES, UNKNOWN_DEVICE
-from vigil.functions.ranking import global_row_number
+from vigil.functions.ranking import Key, global_row_number
 
 SURROGATE_START = "2025-01-01 00:00:00"
 
@@ -49,7 +49,7 @@ def resolve_aliases(df: DataFrame) -> DataFrame:
     return df.withColumnsRenamed(plan) if plan else df
 
 
-def assign_surrogate_keys(df: DataFrame, order: Sequence[Column], start: str = SURROGATE_START) -> DataFrame:
+def assign_surrogate_keys(df: DataFrame, order: Sequence[Key], start: str = SURROGATE_START) -> DataFrame:
     """Give rows without a user or date column a positional user and an hourly timestamp.
 
     Rows are numbered i = 0, 1, ... in ``order`` (a total order) with a
@@ -88,11 +88,11 @@ def fill_missing_columns(df: DataFrame) -> DataFrame:
     return df.withColumns(defaults) if defaults else df
 
 
-def standardize_columns(df: DataFrame, order: Sequence[Column] | None = None) -> DataFrame:
+def standardize_columns(df: DataFrame, order: Sequence[Key] | None = None) -> DataFrame:
     """Aliases, surrogate keys where the user or date is missing, then defaults."""
     out = resolve_aliases(df)
     if "user_id" not in out.columns or "activity_date" not in out.columns:
         if order is None:
-            raise ValueError("an explicit row order is needed to assign surrogate users or dates")
+            raise ValueError("an explicit row order (ranking keys) is needed to assign surrogate users or dates")
         out = assign_surrogate_keys(out, order)
     return fill_missing_columns(out)

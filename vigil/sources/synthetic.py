@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions.hashing import uniform
-from vigil.functions.ranking import global_row_number
+from vigil.functions.ranking import asc, global_row_number
 
 
 def inject_nulls(df: DataFrame, key: str, columns: Sequence[str], rate: float = 0.02,
@@ -100,7 +100,7 @@ def generate_activity(spark, n: int = 2500, anomaly_ratio: float = 0.08, seed: i
     # Exactly n_anomalies records are anomalous: those ranked first by a
     # seeded hash, found with a distributed running count.
     ranked = global_row_number(base.withColumn("__order", u("anomaly_rank")),
-                               [F.col("__order"), F.col("record_id")], "__pos")
+                               [asc("__order"), asc("record_id")], "__pos")
     labelled = ranked.withColumn("__a", F.when(F.col("__pos") <= F.lit(n_anomalies), F.lit(1)))
     anomalous = F.col("__a").isNotNull()
     noisy = ~anomalous & (u("noisy") < F.lit(NOISY_SHARE))
