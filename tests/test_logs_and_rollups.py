@@ -147,3 +147,17 @@ def test_stream_rollup_survives_restart(spark, tmp_path):
     expected = sorted(tuple(r) for r in rollup_user_day(logon_events(raw_logs.ingest_logon(raw))).collect())
     assert got == expected
     assert spark.read.parquet(os.path.join(out, "quarantine")).count() == 2
+
+
+def test_merging_rollups_of_split_batches_preserves_sums(spark):
+    from vigil.operators.rollup import merge_rollups
+    events = logon_events(raw_logs.ingest_logon(raw_logon(spark)))
+    first = rollup_user_day(events.where(F.col("source_file") == "f1"))
+    second = rollup_user_day(events.where(F.col("source_file") != "f1"))
+    merged = merge_rollups(first, second)
+    whole = rollup_user_day(events)
+    def total(df):
+        return tuple(df.agg(F.sum("failed_login_attempts"), F.count(F.lit(1))).first())
+
+    assert total(merged) == total(whole)
+    assert sorted(tuple(r) for r in merge_rollups(whole).collect()) == sorted(tuple(r) for r in whole.collect())
