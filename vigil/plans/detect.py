@@ -84,19 +84,21 @@ class DetectionResult:
 
 def training_split(feats: DataFrame, label: str = "anomaly_label") -> tuple[F.Column, bool]:
     """The training-row condition and whether labels chose it, from one small aggregate."""
-    condition, labelled, _ = training_split_counts(feats, label)
+    condition, labelled, _, _ = training_split_counts(feats, label)
     return condition, labelled
 
 
-def training_split_counts(feats: DataFrame, label: str = "anomaly_label") -> tuple[F.Column, bool, int]:
-    """The training-row condition, whether labels chose it, and the number of training rows."""
+def training_split_counts(feats: DataFrame, label: str = "anomaly_label") -> tuple[F.Column, bool, int, int]:
+    """The training-row condition, whether labels chose it, and the training and total row counts."""
     if label not in feats.columns:
-        return F.lit(True), False, feats.count()
+        rows = feats.count()
+        return F.lit(True), False, rows, rows
     row = feats.agg(F.count_if(F.col(label) == 0).alias("normal"),
                     F.count(F.lit(1)).alias("rows")).first()
     if row["normal"] == 0:
-        return F.lit(True), False, row["rows"]
-    return F.coalesce(F.col(label) == 0, F.lit(False)), row["normal"] < row["rows"], row["normal"]
+        return F.lit(True), False, row["rows"], row["rows"]
+    return (F.coalesce(F.col(label) == 0, F.lit(False)), row["normal"] < row["rows"],
+            row["normal"], row["rows"])
 
 
 def detect(activity: DataFrame, settings: DetectionSettings = DetectionSettings(),
@@ -118,7 +120,7 @@ def detect(activity: DataFrame, settings: DetectionSettings = DetectionSettings(
     feats = activity if features_ready else activity_features(activity, settings.device_cap)
     feats = spread(feats).persist(StorageLevel.MEMORY_AND_DISK)
     persisted = [feats]
-    is_train, labelled, n_train = training_split_counts(feats)
+    is_train, labelled, n_train, n_rows = training_split_counts(feats)
     flagged = feats.withColumn("__train", is_train)
     train = flagged.where(F.col("__train"))
     prep = fit_preprocessor(train, max_categories=settings.max_categories,
@@ -141,7 +143,9 @@ def detect(activity: DataFrame, settings: DetectionSettings = DetectionSettings(
         offset = approx["__s_train"][0]
         cutoffs = Cutoffs(c, approx["__s"][0] - offset, approx["__s"][1] - offset)
     else:
-        points = quantile_points(raw, {"__s_train": [1.0 - c], "__s": [1.0 - c, 0.75]})
+        # Forest scores are never null, so the counts are the known row counts.
+        points = quantile_points(raw, {"__s_train": [1.0 - c], "__s": [1.0 - c, 0.75]},
+                                 counts={"__s_train": n_train, "__s": n_rows})
         offset = points["__s_train"][0].value
         flag_point, quartile_point = points["__s"]
         cutoffs = Cutoffs(c, flag_point.shifted(offset), quartile_point.shifted(offset))

@@ -61,7 +61,8 @@ class UserDayUpsert:
             return {}
         partial = (batch_partials(events.where(F.col("source_file").isin(list(batches))))
                    .withColumn("activity_day", F.to_date("activity_date")))
-        partial.write.mode("overwrite").partitionBy("activity_day", "source_file").parquet(self.partials_path)
+        (partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy("activity_day", "source_file").parquet(self.partials_path))
         pairs = (self.spark.read.parquet(self.partials_path)
                      .where(F.col("source_file").isin(list(batches)))
                      .select("source_file", "activity_day").distinct().collect())
@@ -77,7 +78,8 @@ class UserDayUpsert:
             touched = (self.spark.read.option("basePath", self.partials_path).parquet(*paths)
                            .where(F.col("source_file") <= F.lit(batch)))
             merged = merge_partials(touched).withColumn("activity_day", F.to_date("activity_date"))
-            merged.write.mode("overwrite").partitionBy("activity_day").parquet(self.table_path)
+            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                   .partitionBy("activity_day").parquet(self.table_path))
         record = json.dumps({"batch": batch, "days": list(days)})
         storage.write_text(self.spark, f"{self.commits_path}/{_safe(batch)}.json", record)
 

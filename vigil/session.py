@@ -20,7 +20,6 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -47,9 +46,14 @@ def build_session(master: str | None = None, app_name: str = "vigil",
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings the jobs depend on to an existing session."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    """Apply the runtime setting the jobs depend on to an existing session.
+
+    Event times are zone-free; parsing and calendar days go through the
+    session time zone, which is pinned to UTC, where every wall-clock time
+    exists and no day is shifted.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
 
 
