@@ -171,3 +171,40 @@ def test_device_cap_keeps_top_values_and_ties_to_smaller(spark):
     assert "other_device" in kept and len(kept) == 26
     assert "unknown" not in kept  # one null is rarer than every named device
     assert {f"d{i:02d}" for i in range(25)} <= kept
+
+
+def _rank_bounds_hold(values, value, p, n, slack=0.001):
+    below = sum(v < value for v in values)
+    at_or_below = sum(v <= value for v in values)
+    return value in values and below <= (p + slack) * n and at_or_below >= (p - slack) * n
+
+
+def test_approx_thresholds_within_rank_error(spark):
+    values = [float((i * 37) % 1009) + (i % 7) / 10 for i in range(20000)]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "record_id long, anomaly_score double")
+    rows = reports.approx_risk_thresholds(df).orderBy("quantile_level").collect()
+    got = [r["value"] for r in rows]
+    assert got == sorted(got)
+    for r in rows:
+        assert _rank_bounds_hold(values, r["value"], r["quantile_level"], len(values))
+    assert rows[-1]["flagged"] == sum(v > rows[-1]["value"] for v in values)
+
+
+def test_approx_medians_within_rank_error(spark):
+    values = [float((i * 7919) % 5003) for i in range(10001)]
+    df = spark.createDataFrame([(v, None if i % 3 else v) for i, v in enumerate(values)], "a double, b double")
+    got = preprocess.fit_medians(df, ["a", "b"], approximate=True)
+    b_values = [v for i, v in enumerate(values) if i % 3 == 0]
+    assert _rank_bounds_hold(values, got["a"], 0.5, len(values))
+    assert _rank_bounds_hold(b_values, got["b"], 0.5, len(b_values))
+
+
+def test_scatter_sample_exact_size_and_stable(spark):
+    df = spark.range(5000).select(F.col("id").alias("record_id"), (F.col("id") % 24).cast("int").alias("login_hour"),
+                                  F.lit(1.0).alias("file_access_count"), F.lit(0).alias("predicted_anomaly"))
+    a = reports.scatter_sample(df, 700, 42)
+    ids = [r["record_id"] for r in a.collect()]
+    assert len(ids) == 700 and len(set(ids)) == 700
+    b = reports.scatter_sample(df.repartition(9), 700, 42)
+    assert sorted(ids) == sorted(r["record_id"] for r in b.collect())
+    assert reports.scatter_sample(df, 6000, 42).count() == 5000

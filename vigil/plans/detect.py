@@ -102,7 +102,8 @@ def training_split_counts(feats: DataFrame, label: str = "anomaly_label") -> tup
 
 
 def detect(activity: DataFrame, settings: DetectionSettings = DetectionSettings(),
-           keys: Sequence[str] = ("record_id",), features_ready: bool = False) -> DetectionResult:
+           keys: Sequence[str] = ("record_id",), features_ready: bool = False,
+           preprocessor: Preprocessor | None = None) -> DetectionResult:
     """Score every activity record for insider risk.
 
     Training rows are those labelled 0 (all rows if none are).  The forest
@@ -114,7 +115,9 @@ def detect(activity: DataFrame, settings: DetectionSettings = DetectionSettings(
     Quantiles are exact by default.  ``approximate_quantiles`` replaces
     every quantile (medians, offset, threshold, quartile) by a one-pass
     estimate with rank error about ``1 / quantile_accuracy``, for inputs
-    where even the bracketed exact computation costs too much.
+    where even the bracketed exact computation costs too much.  A
+    ``preprocessor`` fitted earlier on the same training rows may be passed
+    to skip refitting it (it does not depend on the forest's seed).
     """
     c = check_contamination(settings.contamination)
     feats = activity if features_ready else activity_features(activity, settings.device_cap)
@@ -123,9 +126,9 @@ def detect(activity: DataFrame, settings: DetectionSettings = DetectionSettings(
     is_train, labelled, n_train, n_rows = training_split_counts(feats)
     flagged = feats.withColumn("__train", is_train)
     train = flagged.where(F.col("__train"))
-    prep = fit_preprocessor(train, max_categories=settings.max_categories,
-                            approximate=settings.approximate_quantiles,
-                            **({"accuracy": settings.quantile_accuracy} if settings.approximate_quantiles else {}))
+    prep = preprocessor or fit_preprocessor(
+        train, max_categories=settings.max_categories, approximate=settings.approximate_quantiles,
+        **({"accuracy": settings.quantile_accuracy} if settings.approximate_quantiles else {}))
     vectors = flagged.withColumn("features", prep.vector())
     forest_settings = ForestSettings(settings.n_trees, settings.max_samples, settings.seed)
     nodes, psi = fit_isolation_forest(vectors.where(F.col("__train")).select(*keys, "features"),

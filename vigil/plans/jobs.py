@@ -207,13 +207,19 @@ def detection_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def seed_stability_job(spark: SparkSession, folder: str, seeds=(1, 2, 3, 4, 5)) -> DataFrame:
-    """Flags and label agreement of detection reruns under several forest seeds."""
+    """Flags and label agreement of detection reruns under several forest seeds.
+
+    Features and the preprocessor do not depend on the seed, so they are
+    computed once and shared by every run; only the forest is refitted.
+    """
     from vigil.operators.evaluate import binary_metrics
     activity = read_table(spark, folder, "activity_daily")
     feats = spread(feat.activity_features(activity)).persist()
+    is_train, _ = training_split(feats)
+    shared = prep.fit_preprocessor(feats.where(is_train))
     rows, first = [], None
     for seed in seeds:
-        r = detect(feats, DetectionSettings(seed=seed), features_ready=True)
+        r = detect(feats, DetectionSettings(seed=seed), features_ready=True, preprocessor=shared)
         flagged_ids = r.scored.where(F.col("predicted_anomaly") == 1).select("record_id").persist()
         m = binary_metrics(r.scored).first()
         n_flagged = flagged_ids.count()
@@ -221,8 +227,8 @@ def seed_stability_job(spark: SparkSession, folder: str, seeds=(1, 2, 3, 4, 5))
             first, first_n = flagged_ids, n_flagged
             overlap = 1.0 if n_flagged else 0.0
         else:
-            shared = flagged_ids.join(first, "record_id").count()
-            overlap = shared / first_n if first_n else 0.0
+            shared_flags = flagged_ids.join(first, "record_id").count()
+            overlap = shared_flags / first_n if first_n else 0.0
         rows.append((int(seed), int(n_flagged), float(m["precision"]), float(m["recall"]),
                      float(m["f1_score"]), float(overlap)))
     return spark.createDataFrame(rows, "seed int, flagged bigint, precision double, recall double, "
