@@ -161,3 +161,12 @@ def test_merging_rollups_of_split_batches_preserves_sums(spark):
 
     assert total(merged) == total(whole)
     assert sorted(tuple(r) for r in merge_rollups(whole).collect()) == sorted(tuple(r) for r in whole.collect())
+
+
+def test_clean_log_without_quarantine(spark, tmp_path):
+    clean = [row for row in EVENTS if row[0] in ("e1", "e2", "e3")]
+    parsed = raw_logs.parse_logon(raw_logon(spark, clean))
+    paths = raw_logs.write_ingested(parsed, raw_logs.LOGON_COLUMNS, str(tmp_path / "out"))
+    kept, bad = raw_logs.read_ingested(spark, paths, raw_logs.LOGON_COLUMNS, parsed)
+    assert kept.count() == 3 and bad.count() == 0
+    assert "quarantine_reason" in bad.columns

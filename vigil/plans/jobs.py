@@ -259,19 +259,17 @@ def _kept_email(spark: SparkSession, folder: str, columns=None) -> DataFrame:
 
 def ingest_logon_log_job(spark: SparkSession, folder: str) -> DataFrame:
     """Clean logon events (one pass writes clean rows and the quarantine); returns the clean rows."""
-    raw = _raw_logon(spark, folder)
-    paths = raw_logs.write_ingested(raw_logs.parse_logon(raw), raw_logs.LOGON_COLUMNS,
-                                    run_folder(spark, "logon_events"))
-    kept, _ = raw_logs.read_ingested(spark, paths, raw_logs.LOGON_COLUMNS)
+    parsed = raw_logs.parse_logon(_raw_logon(spark, folder))
+    paths = raw_logs.write_ingested(parsed, raw_logs.LOGON_COLUMNS, run_folder(spark, "logon_events"))
+    kept, _ = raw_logs.read_ingested(spark, paths, raw_logs.LOGON_COLUMNS, parsed)
     return kept
 
 
 def ingest_email_log_job(spark: SparkSession, folder: str) -> DataFrame:
     """Clean email events (one pass writes clean rows and the quarantine); returns the clean rows."""
-    raw = _raw_email(spark, folder)
-    paths = raw_logs.write_ingested(raw_logs.parse_email(raw), raw_logs.EMAIL_COLUMNS,
-                                    run_folder(spark, "email_events"))
-    kept, _ = raw_logs.read_ingested(spark, paths, raw_logs.EMAIL_COLUMNS)
+    parsed = raw_logs.parse_email(_raw_email(spark, folder))
+    paths = raw_logs.write_ingested(parsed, raw_logs.EMAIL_COLUMNS, run_folder(spark, "email_events"))
+    kept, _ = raw_logs.read_ingested(spark, paths, raw_logs.EMAIL_COLUMNS, parsed)
     return kept
 
 
