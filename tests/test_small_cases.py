@@ -208,3 +208,14 @@ def test_scatter_sample_exact_size_and_stable(spark):
     b = reports.scatter_sample(df.repartition(9), 700, 42)
     assert sorted(ids) == sorted(r["record_id"] for r in b.collect())
     assert reports.scatter_sample(df, 6000, 42).count() == 5000
+
+
+def test_vocabulary_caps_and_orders_slots(spark):
+    rows = [(f"d{i:02d}",) for i in range(30) for _ in range(30 - i)] + [(None,)] * 3
+    vocab = preprocess.fit_vocabulary(spark.createDataFrame(rows, "device_used string"), max_categories=25)
+    assert vocab.has_infrequent and len(vocab.categories) == 24
+    assert list(vocab.categories) == sorted(vocab.categories)
+    assert sum(vocab.slot_records) == len(rows)
+    assert vocab.slot_records[0] == 30 + 3
+    small = preprocess.fit_vocabulary(spark.createDataFrame([("b",), ("a",), ("a",)], "device_used string"))
+    assert small.categories == ("a", "b") and not small.has_infrequent

@@ -182,17 +182,10 @@ def fit_vocabulary(train: DataFrame, column: str = "device_used", max_categories
     With at most ``max_categories`` distinct values each is a category; else
     the ``max_categories - 1`` most frequent (ties to the smaller value) are,
     and the rest share a final infrequent slot.  Categories take slots in
-    ascending value order.
+    ascending value order.  Missing values are first filled with the most
+    frequent value.
     """
-    counts = train.groupBy(column).agg(F.count(F.lit(1)).alias("n")).where(F.col(column).isNotNull())
-    top = counts.orderBy(F.desc("n"), F.asc(column)).limit(max_categories + 1).collect()
-    if len(top) <= max_categories:
-        chosen = sorted(top, key=lambda r: r[column].encode("utf-8"))
-        return Vocabulary(tuple(r[column] for r in chosen), False, tuple(r["n"] for r in chosen))
-    keep = sorted(top[:max_categories - 1], key=lambda r: r[column].encode("utf-8"))
-    total = train.where(F.col(column).isNotNull()).count()
-    rest = total - sum(r["n"] for r in keep)
-    return Vocabulary(tuple(r[column] for r in keep), True, tuple(r["n"] for r in keep) + (rest,))
+    return vocabulary_from_counts(device_counts(train, column, max_categories + 1), max_categories)[1]
 
 
 def vocabulary_table(spark, vocab: Vocabulary) -> DataFrame:
