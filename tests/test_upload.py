@@ -83,3 +83,22 @@ def test_detect_uploaded_log(spark, tmp_path):
     top = result.top_users().first()
     assert top["user_id"] == "U007"
     result.unpersist()
+
+
+def test_command_line_detect(spark, tmp_path):
+    from vigil.__main__ import main
+    path = tmp_path / "activity.csv"
+    lines = ["record_id,user_id,activity_date,login_hour,file_access_count,email_sent_count,device_used,anomaly_label"]
+    # Made-up activity rows: twelve users over ten days, user U3 busy at night.
+    for i in range(120):
+        u, d = i % 12, i // 12
+        if u == 3:
+            hour, files, emails, label = 2, 90 + d, 40 + d % 3, 1
+        else:
+            hour, files, emails, label = 8 + (u * 7 + d * 3) % 4, 15 + (u * 5 + d * 11) % 12, 5 + (u * 3 + d * 7) % 9, 0
+        lines.append(f"{i},U{u},2025-01-{d + 1:02d} 00:00:00,{hour},{files},{emails},laptop,{label}")
+    path.write_text("\n".join(lines) + "\n")
+    out = tmp_path / "out"
+    assert main(["detect", "--input", str(path), "--output", str(out), "--trees", "30", "--master", "local[2]"]) == 0
+    top = spark.read.option("header", True).csv(str(out / "top_users")).first()
+    assert top["user_id"] == "U3"
