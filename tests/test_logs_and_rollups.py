@@ -170,3 +170,14 @@ def test_clean_log_without_quarantine(spark, tmp_path):
     kept, bad = raw_logs.read_ingested(spark, paths, raw_logs.LOGON_COLUMNS, parsed)
     assert kept.count() == 3 and bad.count() == 0
     assert "quarantine_reason" in bad.columns
+
+
+def test_bounded_stream_rollup_matches_when_nothing_is_late(spark, tmp_path):
+    source = str(tmp_path / "source")
+    raw = raw_logon(spark)
+    raw.write.mode("append").parquet(source)
+    out = str(tmp_path / "out")
+    run_to_completion(start_logon_rollup(read_logon_stream(spark, source), out, max_lateness="30 days"))
+    got = sorted(tuple(r) for r in current_rollup(spark, out).collect())
+    expected = sorted(tuple(r) for r in rollup_user_day(logon_events(raw_logs.ingest_logon(raw))).collect())
+    assert got == expected
