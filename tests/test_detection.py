@@ -85,3 +85,16 @@ def test_combined_upload_detection(spark, small_folder):
     assert out.select("user_id", "activity_date").distinct().count() == n
     assert out.where("predicted_anomaly = 1 AND risk_level <> 'High'").count() == 0
     assert out.where("predicted_anomaly = 1").count() <= math.ceil(0.08 * (n - 1))
+
+
+def test_written_run_holds_model_and_outputs(spark, run, tmp_path):
+    from vigil.plans.detect import write_detection
+    paths = write_detection(run, str(tmp_path / "run"))
+    nodes = spark.read.parquet(f"{paths['model']}/forest")
+    assert nodes.select("tree_id").distinct().count() == 60
+    stats = spark.read.parquet(f"{paths['model']}/numeric").collect()
+    assert {r["feature"] for r in stats} == set(run.preprocessor.medians)
+    metrics = spark.read.json(paths["metrics"]).first()
+    assert metrics["isolation_forest_threshold"] == pytest.approx(run.threshold)
+    scored = spark.read.option("header", True).csv(paths["scored"]).limit(1).first()
+    assert float(scored["anomaly_score"]) == pytest.approx(run.scored.agg(F.max("anomaly_score")).first()[0])

@@ -270,6 +270,21 @@ def vocabulary_from_counts(counts: DeviceCounts, max_categories: int = 25) -> tu
     return fill, Vocabulary(tuple(v for v, _ in keep), True, tuple(n for _, n in keep) + (rest,))
 
 
+def fitted_statistics(spark, medians: dict, means: dict | None = None, scales: dict | None = None) -> DataFrame:
+    """The fitted numeric statistics as a table: feature, fill value, mean and deviation."""
+    rows = [(c, float(v), None if means is None else float(means[c]), None if scales is None else float(scales[c]))
+            for c, v in medians.items()]
+    return spark.createDataFrame(rows, "feature string, fill_value double, mean double, deviation double")
+
+
+def write_preprocessor(spark, prep: "Preprocessor", folder: str) -> None:
+    """Record a fitted preprocessor: numeric statistics, device fill value and vocabulary."""
+    fitted_statistics(spark, prep.medians, prep.means, prep.scales).coalesce(1) \
+        .write.mode("overwrite").parquet(f"{folder}/numeric")
+    vocabulary_table(spark, prep.vocabulary).withColumn("device_fill", F.lit(prep.device_fill)) \
+        .coalesce(1).write.mode("overwrite").parquet(f"{folder}/devices")
+
+
 def fit_preprocessor(train_features: DataFrame, columns: Sequence[str] = NUMERIC_FEATURES,
                      device_column: str = "device_used", max_categories: int = 25,
                      approximate: bool = False, **quantile_kwargs) -> Preprocessor:

@@ -110,9 +110,11 @@ def training_rows_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def impute_medians_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Numeric features with nulls filled by training medians, for every record."""
+    """Numeric features with nulls filled by training medians, for every record; the fill values are recorded."""
     feats, train = _features_and_train(spark, folder)
     medians = prep.fit_medians(train)
+    prep.fitted_statistics(spark, medians).coalesce(1).write.mode("overwrite") \
+        .parquet(f"{run_folder(spark, 'median_fill')}/fitted")
     return prep.impute_medians(feats, medians, keep=["record_id"])
 
 
@@ -128,9 +130,11 @@ def approx_median_imputation_job(spark: SparkSession, folder: str, accuracy: int
 
 
 def standardize_features_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Imputed numeric features scaled by training mean and population deviation."""
+    """Imputed numeric features scaled by training mean and population deviation; the statistics are recorded."""
     feats, train = _features_and_train(spark, folder)
     medians, means, scales = prep.fit_numeric(train)
+    prep.fitted_statistics(spark, medians, means, scales).coalesce(1).write.mode("overwrite") \
+        .parquet(f"{run_folder(spark, 'standardize')}/fitted")
     imputed = prep.impute_medians(feats, medians, keep=["record_id"])
     return prep.standardize(imputed, means, scales, keep=["record_id"])
 
