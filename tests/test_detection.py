@@ -98,3 +98,16 @@ def test_written_run_holds_model_and_outputs(spark, run, tmp_path):
     assert metrics["isolation_forest_threshold"] == pytest.approx(run.threshold)
     scored = spark.read.option("header", True).csv(paths["scored"]).limit(1).first()
     assert float(scored["anomaly_score"]) == pytest.approx(run.scored.agg(F.max("anomaly_score")).first()[0])
+
+
+def test_loaded_model_reproduces_scores(spark, small_folder, run, tmp_path):
+    from vigil.plans.detect import write_detection
+    from vigil.streaming.scoring import load_model, score_with
+    paths = write_detection(run, str(tmp_path / "run"))
+    model = load_model(spark, paths["model"])
+    again = score_with(model, read_table(spark, small_folder, "activity_daily"))
+    a = dict(run.scored.select("record_id", "anomaly_score").collect())
+    b = dict(again.select("record_id", "anomaly_score").collect())
+    assert a == b
+    flags = dict(again.select("record_id", "predicted_anomaly").collect())
+    assert flags == dict(run.scored.select("record_id", "predicted_anomaly").collect())
