@@ -90,11 +90,13 @@ def test_combined_upload_detection(spark, small_folder):
 def test_written_run_holds_model_and_outputs(spark, run, tmp_path):
     from vigil.plans.detect import write_detection
     paths = write_detection(run, str(tmp_path / "run"))
+    import json
     nodes = spark.read.parquet(f"{paths['model']}/forest")
     assert nodes.select("tree_id").distinct().count() == 60
-    stats = spark.read.parquet(f"{paths['model']}/numeric").collect()
-    assert {r["feature"] for r in stats} == set(run.preprocessor.medians)
-    metrics = spark.read.json(paths["metrics"]).first()
+    model = json.loads((tmp_path / "run" / "model" / "model.json").read_text())
+    assert {r["feature"] for r in model["numeric"]} == set(run.preprocessor.medians)
+    assert len(model["kept_devices"]) <= 25
+    metrics = json.loads((tmp_path / "run" / "metrics.json").read_text())
     assert metrics["isolation_forest_threshold"] == pytest.approx(run.threshold)
     scored = spark.read.option("header", True).csv(paths["scored"]).limit(1).first()
     assert float(scored["anomaly_score"]) == pytest.approx(run.scored.agg(F.max("anomaly_score")).first()[0])

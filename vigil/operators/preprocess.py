@@ -277,14 +277,6 @@ def fitted_statistics(spark, medians: dict, means: dict | None = None, scales: d
     return spark.createDataFrame(rows, "feature string, fill_value double, mean double, deviation double")
 
 
-def write_preprocessor(spark, prep: "Preprocessor", folder: str) -> None:
-    """Record a fitted preprocessor: numeric statistics, device fill value and vocabulary."""
-    fitted_statistics(spark, prep.medians, prep.means, prep.scales).coalesce(1) \
-        .write.mode("overwrite").parquet(f"{folder}/numeric")
-    vocabulary_table(spark, prep.vocabulary).withColumn("device_fill", F.lit(prep.device_fill)) \
-        .coalesce(1).write.mode("overwrite").parquet(f"{folder}/devices")
-
-
 def fit_preprocessor(train_features: DataFrame, columns: Sequence[str] = NUMERIC_FEATURES,
                      device_column: str = "device_used", max_categories: int = 25,
                      approximate: bool = False, **quantile_kwargs) -> Preprocessor:

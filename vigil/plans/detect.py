@@ -16,6 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigil.functions import storage
 from vigil.functions.columns import OTHER_DEVICE
 from vigil.functions.partitioning import spread
 from vigil.functions.quantiles import approx_quantiles, quantile_points
@@ -24,7 +25,7 @@ from vigil.operators.features import activity_features
 from vigil.operators.forest import (
     FittedForest, ForestSettings, collect_forest, fit_isolation_forest, score_vectors,
 )
-from vigil.operators.preprocess import Preprocessor, fit_preprocessor, write_preprocessor
+from vigil.operators.preprocess import Preprocessor, fit_preprocessor
 from vigil.operators.risk import Cutoffs, assign_risk_tiers, check_contamination, top_users
 from vigil.sources.csv import write_csv, write_scored, write_top_users
 
@@ -159,39 +160,53 @@ def detect(activity: DataFrame, settings: DetectionSettings = DetectionSettings(
                            settings, tuple(keys), persisted)
 
 
+def model_description(result: DetectionResult) -> dict:
+    """The bounded parts of a fitted run as plain values: statistics, devices and cutoffs."""
+    prep = result.preprocessor
+    vocab = prep.vocabulary
+    kept = sorted(r["device_used"] for r in result.features.select("device_used").distinct()
+                  .where(F.col("device_used") != OTHER_DEVICE).collect())
+    return {
+        "numeric": [{"feature": c, "fill_value": prep.medians[c], "mean": prep.means[c],
+                     "deviation": prep.scales[c]} for c in prep.numeric],
+        "device_fill": prep.device_fill,
+        "categories": list(vocab.categories),
+        "has_infrequent": vocab.has_infrequent,
+        "slot_records": [int(n) for n in vocab.slot_records],
+        "kept_devices": kept,
+        "offset": result.offset,
+        "contamination": result.cutoffs.contamination,
+        "threshold": result.cutoffs.threshold,
+        "upper_quartile": result.cutoffs.upper_quartile,
+        "psi": result.forest.psi,
+        "settings": result.settings.__dict__,
+    }
+
+
 def write_detection(result: DetectionResult, folder: str) -> dict[str, str]:
-    """Write the scored records (highest first), the top users and the run metrics.
+    """Write the scored records (highest first), the top users, the run metrics and the model.
 
     Returns the paths written: ``scored`` and ``top_users`` as headed CSV,
-    ``metrics`` as one JSON line with the threshold, offset and settings,
-    and ``model`` with the fitted preprocessing statistics, the device
-    vocabulary and the forest's node table, so the run can be reused to
-    score new rows.
+    ``metrics`` as one JSON line with the threshold and label agreement,
+    and ``model``: ``model.json`` with the bounded fitted values (numeric
+    statistics, device vocabulary and kept names, offset and cutoffs),
+    ``forest`` (the node table) and ``baselines`` (one row per user), so
+    the run can be reused to score new rows.
     """
-    paths = {"scored": f"{folder}/scored", "top_users": f"{folder}/top_users", "metrics": f"{folder}/metrics",
-             "model": f"{folder}/model"}
+    spark = result.scored.sparkSession
+    paths = {"scored": f"{folder}/scored", "top_users": f"{folder}/top_users",
+             "metrics": f"{folder}/metrics.json", "model": f"{folder}/model"}
     key = result.keys[0] if len(result.keys) == 1 else None
     write_scored(result.scored, paths["scored"], key)
     write_top_users(result.top_users(), paths["top_users"])
-    metrics = result.metrics().withColumns({
-        "forest_offset": F.lit(result.offset).cast("double"),
-        "labelled_training": F.lit(result.labelled_training),
-        "settings": F.lit(json.dumps(result.settings.__dict__)),
-    })
-    metrics.coalesce(1).write.mode("overwrite").json(paths["metrics"])
-    spark = result.scored.sparkSession
-    write_preprocessor(spark, result.preprocessor, paths["model"])
+    metrics = result.metrics().first().asDict()
+    metrics.update({"forest_offset": result.offset, "labelled_training": result.labelled_training})
+    storage.write_text(spark, paths["metrics"], json.dumps(metrics))
+    storage.write_text(spark, f"{paths['model']}/model.json", json.dumps(model_description(result)))
     result.nodes.write.mode("overwrite").parquet(f"{paths['model']}/forest")
     baselines = result.features.select("user_id", "user_avg_file_access", "user_avg_email_sent",
                                        "user_avg_login_hour", "user_activity_days").dropDuplicates(["user_id"])
     baselines.write.mode("overwrite").parquet(f"{paths['model']}/baselines")
-    # The device names the cap kept: the capped values other than the shared one (at most 25).
-    result.features.select("device_used").distinct().where(F.col("device_used") != OTHER_DEVICE) \
-        .coalesce(1).write.mode("overwrite").parquet(f"{paths['model']}/kept_devices")
-    spark.createDataFrame([(result.offset, result.cutoffs.contamination, result.cutoffs.threshold,
-                            result.cutoffs.upper_quartile, result.forest.psi)],
-                          "offset double, contamination double, threshold double, upper_quartile double, psi int") \
-        .coalesce(1).write.mode("overwrite").parquet(f"{paths['model']}/cutoffs")
     return paths
 
 

@@ -10,14 +10,14 @@ fixed model (a join with the static baselines and a narrow map) and logged.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.functions.columns import (
-    CANONICAL_COLUMNS, DERIVED_FEATURES, DEVICE_CAP, NUMERIC_FEATURES, OTHER_DEVICE, UNKNOWN_DEVICE,
-)
+from vigil.functions import storage
+from vigil.functions.columns import CANONICAL_COLUMNS, DERIVED_FEATURES, DEVICE_CAP, OTHER_DEVICE, UNKNOWN_DEVICE
 from vigil.operators import features as feat
 from vigil.operators.forest import FittedForest, collect_forest, score_vectors
 from vigil.operators.preprocess import Preprocessor, Vocabulary
@@ -55,26 +55,19 @@ def freeze(result: DetectionResult, activity: DataFrame) -> FixedModel:
 def load_model(spark: SparkSession, model_folder: str) -> FixedModel:
     """Load a frozen model from the ``model`` folder a detection run wrote.
 
-    Everything read is bounded by the model's settings (statistics per
-    feature, at most 25 devices, the forest's nodes) except the baselines,
-    which stay a distributed table with one row per user.
+    The bounded fitted values come from ``model.json``; the forest's node
+    table is collected (bounded by the forest's settings); the baselines
+    stay a distributed table with one row per user.
     """
-    numeric = spark.read.parquet(f"{model_folder}/numeric").collect()
-    order = {c: i for i, c in enumerate(NUMERIC_FEATURES)}
-    numeric = sorted(numeric, key=lambda r: order.get(r["feature"], len(order)))
-    devices = spark.read.parquet(f"{model_folder}/devices").orderBy("slot").collect()
-    categories = tuple(r["category"] for r in devices if not r["is_infrequent"])
-    vocab = Vocabulary(categories, any(r["is_infrequent"] for r in devices),
-                       tuple(r["training_records"] for r in devices))
-    fill = devices[0]["device_fill"] if devices else None
+    desc = json.loads(storage.read_text(spark, f"{model_folder}/model.json"))
+    numeric = desc["numeric"]
+    vocab = Vocabulary(tuple(desc["categories"]), desc["has_infrequent"], tuple(desc["slot_records"]))
     prep = Preprocessor({r["feature"]: r["fill_value"] for r in numeric}, {r["feature"]: r["mean"] for r in numeric},
-                        {r["feature"]: r["deviation"] for r in numeric}, fill, vocab)
-    cut = spark.read.parquet(f"{model_folder}/cutoffs").first()
-    forest = collect_forest(spark.read.parquet(f"{model_folder}/forest"), cut["psi"])
-    kept = tuple(r["device_used"] for r in spark.read.parquet(f"{model_folder}/kept_devices").collect())
+                        {r["feature"]: r["deviation"] for r in numeric}, desc["device_fill"], vocab)
+    forest = collect_forest(spark.read.parquet(f"{model_folder}/forest"), desc["psi"])
     baselines = spark.read.parquet(f"{model_folder}/baselines")
-    return FixedModel(baselines, kept, prep, forest, cut["offset"],
-                      Cutoffs(cut["contamination"], cut["threshold"], cut["upper_quartile"]))
+    return FixedModel(baselines, tuple(desc["kept_devices"]), prep, forest, desc["offset"],
+                      Cutoffs(desc["contamination"], desc["threshold"], desc["upper_quartile"]))
 
 
 def score_with(model: FixedModel, rows: DataFrame) -> DataFrame:
