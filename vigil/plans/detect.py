@@ -27,7 +27,7 @@ from vigil.operators.forest import (
 )
 from vigil.operators.preprocess import Preprocessor, fit_preprocessor
 from vigil.operators.risk import Cutoffs, assign_risk_tiers, check_contamination, top_users
-from vigil.sources.csv import write_csv, write_scored, write_top_users
+from vigil.sources.csv import write_scored, write_top_users
 
 
 @dataclass(frozen=True)
@@ -210,4 +210,4 @@ def write_detection(result: DetectionResult, folder: str) -> dict[str, str]:
     return paths
 
 
-__all__ = ["DetectionSettings", "DetectionResult", "detect", "write_detection", "write_csv"]
+__all__ = ["DetectionSettings", "DetectionResult", "detect", "write_detection"]
