@@ -106,3 +106,14 @@ def test_resolve_aliases_keeps_values(spark):
     df = spark.createDataFrame([("x", "1")], "Employee string, Notes string")
     out = resolve_aliases(df)
     assert out.columns == ["user_id", "Notes"] and out.first()["user_id"] == "x"
+
+
+def test_prepare_pins_a_non_utc_session(spark):
+    from vigil.session import prepare
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        prepare(spark)
+        assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

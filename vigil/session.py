@@ -45,6 +45,10 @@ def build_session(master: str | None = None, app_name: str = "vigil",
     return builder.getOrCreate()
 
 
+# Zone names that already mean UTC, so a session using one needs no change.
+UTC_NAMES = ("UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00")
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the runtime setting the jobs depend on to an existing session.
 
@@ -52,7 +56,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     session time zone, which is pinned to UTC, where every wall-clock time
     exists and no day is shifted.
     """
-    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+    if spark.conf.get("spark.sql.session.timeZone") not in UTC_NAMES:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
 
