@@ -113,3 +113,15 @@ def test_loaded_model_reproduces_scores(spark, small_folder, run, tmp_path):
     assert a == b
     flags = dict(again.select("record_id", "predicted_anomaly").collect())
     assert flags == dict(run.scored.select("record_id", "predicted_anomaly").collect())
+
+
+def test_dashboard_session_over_both_sources(spark, small_folder):
+    out = jobs.dashboard_triage_job(spark, small_folder, contamination=0.1)
+    rows = out.collect()
+    assert {r["source"] for r in rows} == {"activity", "logon_upload"}
+    for source in ("activity", "logon_upload"):
+        mine = [r for r in rows if r["source"] == source]
+        assert 0 < len(mine) <= 20
+        assert [r["rank"] for r in mine] == sorted(r["rank"] for r in mine)
+        assert all(r["anomaly_events"] >= 1 for r in mine)
+        assert all(r["anomaly_pct"] == pytest.approx(100.0 * r["total_anomalies"] / r["total_records"]) for r in mine)
