@@ -102,3 +102,16 @@ def test_command_line_detect(spark, tmp_path):
     assert main(["detect", "--input", str(path), "--output", str(out), "--trees", "30", "--master", "local[2]"]) == 0
     top = spark.read.option("header", True).csv(str(out / "top_users")).first()
     assert top["user_id"] == "U3"
+
+
+def test_export_rollup_laws(spark, small_folder):
+    from pyspark.sql import functions as F
+    from vigil.plans import jobs
+    out = jobs.rollup_activity_export_job(spark, small_folder)
+    n = out.count()
+    assert out.select("user_id", "activity_date").distinct().count() == n
+    assert out.where(F.col("user_id").isNull()).count() == 0
+    export = jobs.ingest_activity_export_job(spark, small_folder)
+    usable = export.where(F.col("activity_date").isNotNull() & F.col("user_id").isNotNull())
+    want = usable.agg(F.sum(F.coalesce("email_sent_count", F.lit(1.0)))).first()[0]
+    assert out.agg(F.sum("email_sent_count")).first()[0] == pytest.approx(want)

@@ -386,6 +386,21 @@ def detect_combined_upload_job(spark: SparkSession, folder: str,
     return result.scored.select(*ROLLUP_COLUMNS, "anomaly_score", "predicted_anomaly", "risk_level")
 
 
+def rollup_activity_export_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The loosely named activity export rolled up to one row per user and day by the upload path.
+
+    Only the useful columns are scanned; rows without a usable date are
+    dropped, missing email counts count as one email, and the export's
+    records of one user-day are combined (median hour, summed counts, most
+    frequent machine, largest label).
+    """
+    from vigil.operators.upload import clean_upload_events, rollup_upload
+    from vigil.plans.tables import table_path
+    from vigil.sources.columns import scan_activity_log
+    raw = spread(scan_activity_log(spark, table_path(folder, "activity_export"), "parquet"))
+    return _write_rollup(spark, rollup_upload(clean_upload_events(raw)), "export_user_day")
+
+
 def detect_activity_export_job(spark: SparkSession, folder: str,
                                settings: DetectionSettings = DetectionSettings()) -> DataFrame:
     """Standardize the activity export and score each of its records."""
