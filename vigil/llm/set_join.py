@@ -12,6 +12,8 @@ ordered by set size.  Two relations between sets then save most of the work:
   finds most groups.  These are then compared by one representative each: with
   the overlap of two representatives and each member's distance to its own, most
   members need no comparison.  What remains is compared set by set.
+
+Before any comparison, short parity sketches of the two sets bound their overlap.
 """
 
 from __future__ import annotations
@@ -33,10 +35,21 @@ COMMON_SHINGLES = 1 << 18
 COUNTED, COMMON = 1 << 21, 4
 #: Entries of an inverted list that a task compares with each other or with as many others.
 BLOCK = 20_000
+#: Entries from which a list is walked by itself.
+LONG = 256
+
+#: Bits of a set's parity sketch.
+PARITY = 1024
 
 Batches = Iterator[pa.RecordBatch]
 
 
+def _parity(members: np.ndarray) -> np.ndarray:
+    """Whether an odd number of members falls on each bit. Two sets differ in at least as many members as their sketches in bits."""
+    odd = np.bincount((members & np.uint64(PARITY - 1)).astype(np.int64), minlength=PARITY) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
     values, ends = shingles(*words(batch.column("text")), size)
     for a, b in zip(ends[:-1], ends[1:]):
@@ -61,19 +74,20 @@ def _describe(size: int) -> Callable[[Batches], Batches]:
             values, counts = np.unique(np.concatenate(held), return_counts=True)
             keep = counts >= COMMON
             rows = int(keep.sum())
-            return pa.RecordBatch.from_arrays([pa.array(np.ones(rows, np.int32)), pa.nulls(rows, pa.int64()), pa.array(counts[keep]), pa.array(as_long(values[keep]))], ["kind", "doc_id", "n", "name"])
+            return pa.RecordBatch.from_arrays([pa.array(np.ones(rows, np.int32)), pa.nulls(rows, pa.int64()), pa.array(counts[keep]), pa.array(as_long(values[keep])), pa.nulls(rows, pa.list_(pa.int64()))], ["kind", "doc_id", "n", "name", "parity"])
 
         for batch in batches:
-            sizes, names = [], []
+            sizes, names, parity = [], [], []
             for members in _sets(batch, size):
                 sizes.append(len(members))
                 names.append(_long(_identity(members)) if len(members) else None)
+                parity.append(_parity(members))
                 held.append(members)
                 n += len(members)
                 if n >= COUNTED:
                     yield common()
                     held, n = [], 0
-            yield pa.RecordBatch.from_arrays([pa.array(np.zeros(len(sizes), np.int32)), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(names, pa.int64())], ["kind", "doc_id", "n", "name"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.zeros(len(sizes), np.int32)), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array(parity, pa.list_(pa.int64()))], ["kind", "doc_id", "n", "name", "parity"])
         if n:
             yield common()
     return run
@@ -199,61 +213,115 @@ def _overlaps(batches: Batches) -> Batches:
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), *(pa.array(x, pa.int64()) for x in (n1, n2, both))], ["a", "b", "n1", "n2", "both"])
 
 
-def _overlap(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The exact overlap of each pair of set names (a, b)."""
-    one = sets.select(F.col("name").alias("a"), F.col("members").alias("left"))
-    two = sets.select(F.col("name").alias("b"), F.col("members").alias("right"))
-    return pairs.join(one, "a").join(two, "b").select("a", "b", "left", "right").mapInArrow(_overlaps, "a long, b long, n1 long, n2 long, both long")
+class _Sets:
+    """The documents' distinct sets; members are read again from the texts for those that are compared."""
+
+    def __init__(self, docs: DataFrame, described: DataFrame, size: int, percent: int, work: Workspace):
+        self.docs, self.size, self.percent, self.work = docs, size, percent, work
+        self.sketches = described.where("name is not null").groupBy("name").agg(F.first("n").alias("n"), F.first("parity").alias("parity"))
+
+    def possible(self, pairs: DataFrame, slack: str = "0") -> DataFrame:
+        """The pairs (a, b) whose sketches allow an overlap that is enough, or too small by ``slack`` at most; adds most, its bound."""
+        one, two = (self.sketches.toDF(x, f"n{x}", f"p{x}") for x in "ab")
+        apart = "aggregate(zip_with(pa, pb, (x, y) -> bit_count(x ^ y)), 0, (x, y) -> x + y)"
+        joined = pairs.join(one, "a").join(two, "b").withColumn("most", F.expr(f"least(na, nb, floor((na + nb - {apart}) / 2))"))
+        return joined.where(f"(most + {slack}) * {100 + self.percent} >= {self.percent} * (na + nb)").select(*pairs.columns, "most")
+
+    def overlap(self, pairs: DataFrame) -> DataFrame:
+        """The exact overlap of each pair: a, b, the sizes n1 and n2, and both."""
+        pairs = self.work.store(pairs.select("a", "b"))
+        needed = pairs.select(F.col("a").alias("name")).union(pairs.select("b")).distinct()
+        wanted = self.work.spark.sparkContext.broadcast(membership_bits(needed, F.col("name")))
+        sets = self.docs.select("text").mapInArrow(_members(self.size, wanted), "name long, members binary").groupBy("name").agg(F.first("members").alias("members"))
+        sets = self.work.store(sets)
+        both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b").select("a", "b", "left", "right")
+        out = self.work.store(both.mapInArrow(_overlaps, "a long, b long, n1 long, n2 long, both long"))
+        self.work.drop(sets)
+        self.work.drop(pairs)
+        return out
+
+    def linked(self, pairs: DataFrame) -> DataFrame:
+        """Those of the pairs whose sets are similar."""
+        return self.overlap(self.possible(pairs)).where(f"both * {100 + self.percent} >= {self.percent} * (n1 + n2)").select("a", "b")
 
 
 def _across(percent: int, nearest: bool) -> Callable[[Batches], Batches]:
     """Pairs of a list's entries that belong to different groups and can be similar; holds one block of one list.
 
-    ``nearest`` gives each entry only the next such entry by size.
+    ``nearest`` gives each entry only one such entry, if there is any.
     """
-    names = ["name", "component", "own", "low", "high", "rest"]
-
-    def pairs(held: list[list[np.ndarray]], within: bool) -> np.ndarray:
-        name, group, own, low, high, rest = (np.concatenate(x) for x in zip(*held))
-        first, second = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for i in range(len(name) - 1):
-            later = slice(i + 1, i + 1 + int(np.searchsorted(low[i + 1:] * percent, high[i] * 100, "right")))
-            near = (group[later] != group[i]) & (low[i] * percent <= high[later] * 100)
-            near &= np.minimum(rest[i], rest[later]) * (100 + percent) >= percent * (low[i] + low[later])
-            if not within:
-                near &= own[later] != own[i]
-            found = np.flatnonzero(near)[:1 if nearest else None] + i + 1
-            first.append(np.full(len(found), i))
-            second.append(found)
-        a, b = np.concatenate(first), np.concatenate(second)
+    names = ["name", "component", "own", "low", "high", "rest", "token", "x", "y"]
+
+    def allowed(columns: list[np.ndarray], i, j) -> np.ndarray:
+        """Whether entries i and j (positions, or one and a slice) belong to different groups and can be similar."""
+        _, group, own, low, high, rest, _, x, y = columns
+        near = (group[i] != group[j]) & (low[j] * percent <= high[i] * 100) & (low[i] * percent <= high[j] * 100)
+        near &= np.minimum(rest[i], rest[j]) * (100 + percent) >= percent * (low[i] + low[j])
+        return near & ((own[i] != own[j]) | (x[i] == y[i]))
+
+    def short(columns: list[np.ndarray], length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs within many short lists, by their distance in the list."""
+        left = np.repeat(np.cumsum(length), length) - np.arange(length.sum())  # entries from this one to its list's end
+        i, step, found = np.flatnonzero(left > 1), 1, [np.zeros((2, 0), np.int64)]
+        while len(i):
+            hit = allowed(columns, i, i + step)
+            found.append(np.stack((i[hit], i[hit] + step)))
+            step += 1
+            i = i[(left[i] > step) & ~(hit & nearest)]
+        return tuple(np.concatenate(found, axis=1))
+
+    def long(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs within one long list; its largest group isn't compared with itself."""
+        group, low = columns[1], columns[3]
+        _, of, count = np.unique(group, return_inverse=True, return_counts=True)
+        order = np.lexsort((low, of, count[of]))
+        columns, of = [x[order] for x in columns], of[order]
+        after = np.flatnonzero(np.append(of[1:] != of[:-1], True)) + 1
+        after = after[np.searchsorted(after, np.arange(len(of)), "right")]
+        found = [np.zeros((2, 0), np.int64)]
+        for i in range(int(np.searchsorted(after, len(of)))):
+            hit = np.flatnonzero(allowed(columns, i, slice(after[i], None)))[:1 if nearest else None] + after[i]
+            found.append(np.stack((np.full(len(hit), i), hit)))
+        return tuple(order[np.concatenate(found, axis=1)])
+
+    def pairs(columns: list[np.ndarray]) -> pa.RecordBatch:
+        start = np.append(_starts(columns[6:]), len(columns[0]))
+        length = np.diff(start)
+        small = np.repeat(length <= LONG, length)
+        where = np.flatnonzero(small)
+        found = [where[x] for x in short([x[small] for x in columns], length[length <= LONG])]
+        for k in np.flatnonzero(length > LONG):
+            found = [np.concatenate((x, y + start[k])) for x, y in zip(found, long([x[start[k]:start[k + 1]] for x in columns]))]
+        name, group = columns[:2]
+        a, b = found
         swap = group[a] > group[b]
         a, b = np.where(swap, b, a), np.where(swap, a, b)
-        return np.stack((name[a], name[b], group[a], group[b]))
-
-    def gathered(parts: list[np.ndarray]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(np.concatenate(parts, axis=1), axis=1)], ["a", "b", "a_group", "b_group"])
+        met = np.unique(np.stack((name[a], name[b], group[a], group[b])), axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in met], ["a", "b", "a_group", "b_group"])
 
     def run(batches: Batches) -> Batches:
-        key, held, made = None, [], []
+        held = None
         for batch in batches:
-            keys = np.stack([batch.column(x).to_numpy().astype(np.int64) for x in ("token", "x", "y")])
             columns = [batch.column(x).to_numpy().astype(np.int64) for x in names]
-            cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1), keys.shape[1]]
-            for i, j in zip(cuts[:-1], cuts[1:]):
-                if i < j:
-                    if held and tuple(keys[:, i]) != key:
-                        made.append(pairs(held, key[1] == key[2]))
-                        held = []
-                        if sum(x.shape[1] for x in made) > 1 << 18:
-                            yield gathered(made)
-                            made = []
-                    key = tuple(keys[:, i])
-                    held.append([x[i:j] for x in columns])
-        if held:
-            yield gathered([*made, pairs(held, key[1] == key[2])])
+            held = columns if held is None else [np.concatenate(x) for x in zip(held, columns)]
+            last = int(_starts(held[6:])[-1]) if len(held[0]) else 0
+            if last:
+                yield pairs([x[:last] for x in held])
+                held = [x[last:] for x in held]
+        if held is not None and len(held[0]):
+            yield pairs(held)
     return run
 
 
+def _starts(keys: list[np.ndarray]) -> np.ndarray:
+    """Where a new key begins in sorted key columns."""
+    new = np.zeros(len(keys[0]), bool)
+    new[:1] = True
+    for x in keys:
+        new[1:] |= x[1:] != x[:-1]
+    return np.flatnonzero(new)
+
+
 def _meetings(entries: DataFrame, percent: int, nearest: bool = False) -> DataFrame:
     """Distinct pairs (a, b) of different groups that some list holds and whose sizes and positions allow enough overlap.
 
@@ -283,7 +351,7 @@ def similar_documents(docs: DataFrame, percent: int = 75, size: int = 5) -> Data
     spark = docs.sparkSession
     work = Workspace(spark, "set_join")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    described = work.store(docs.mapInArrow(_describe(size), "kind int, doc_id long, n long, name long"))
+    described = work.store(docs.mapInArrow(_describe(size), "kind int, doc_id long, n long, name long, parity array<long>"))
     documents = described.where("kind = 0")
     common = described.where("kind = 1").groupBy("name").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "name").limit(COMMON_SHINGLES).select("name").toPandas()["name"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(common)
@@ -296,12 +364,11 @@ def similar_documents(docs: DataFrame, percent: int = 75, size: int = 5) -> Data
     pairs = work.store(lists.where("pair").select(F.col("name").alias("a"), F.col("other").alias("b")).distinct())
     postings = lists.where("not pair").drop("pair", "other")
 
-    wanted = spark.sparkContext.broadcast(membership_bits(postings.select("name").distinct(), F.col("name")))
-    sets = work.store(docs.mapInArrow(_members(size, wanted), "name long, members binary").groupBy("name").agg(F.first("members").alias("members")))
-    links = work.store(_linked(pairs, sets, percent))
+    sets = _Sets(docs, documents, size, percent, work)
+    links = sets.linked(pairs)
     groups = connected_components(links, work)
     for search in (_nearest_links, _links_between):
-        more = search(_placed(postings, groups), groups, sets, percent, work)
+        more = search(_placed(postings, groups), groups, sets)
         if not more.isEmpty():
             links = links.union(more)
             groups = connected_components(links, work)
@@ -311,46 +378,42 @@ def similar_documents(docs: DataFrame, percent: int = 75, size: int = 5) -> Data
     return root.join(smallest, "name", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose sets are similar."""
-    return _overlap(pairs, sets).where(f"both * {100 + percent} >= {percent} * (n1 + n2)").select("a", "b")
-
-
 def _placed(postings: DataFrame, groups: DataFrame) -> DataFrame:
     """The list entries with their sets' groups."""
     placed = postings.join(groups.withColumnRenamed("node", "name"), "name", "left")
     return placed.select("token", "name", F.coalesce("component", "name").alias("component"), F.col("n").alias("low"), F.col("n").alias("high"), (F.col("n") - F.col("at")).alias("rest"))
 
 
-def _nearest_links(placed: DataFrame, groups: DataFrame, sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
-    """Links of each list entry with the next entry of another group: at most one comparison an entry joins most groups."""
-    return work.store(_linked(work.store(_meetings(placed, percent, nearest=True).select("a", "b")), sets, percent))
+def _nearest_links(placed: DataFrame, groups: DataFrame, sets: _Sets) -> DataFrame:
+    """Links of list entries with one entry of another group: at most one comparison an entry joins most groups."""
+    return sets.linked(_meetings(placed, sets.percent, nearest=True).select("a", "b").distinct())
 
 
-def _links_between(placed: DataFrame, groups: DataFrame, sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
+def _links_between(placed: DataFrame, groups: DataFrame, sets: _Sets) -> DataFrame:
     """All links between sets that are still in different groups.
 
     With r and s the groups' representatives, sets x and y share at most as many
     shingles as r and s do, plus those of x that r lacks and those of y that s lacks.
     """
+    work, percent = sets.work, sets.percent
     placed = work.store(placed)
     summary = placed.groupBy("token", "component").agg(F.first("component").alias("name"), F.min("low").alias("low"), F.max("high").alias("high"), F.max("rest").alias("rest"))
     met = work.store(_meetings(summary, percent).select("a", "b"))
-    between = _overlap(met, sets)
-
     involved = met.select(F.col("a").alias("component")).union(met.select("b")).distinct()
-    inside = groups.join(involved, "component").select(F.col("component").alias("a"), F.col("node").alias("b"))
-    member = work.store(_overlap(inside, sets).select(F.col("a").alias("component"), F.col("b").alias("name"), F.col("n2").alias("n"), (F.col("n2") - F.col("both")).alias("apart"))
-                        .union(sets.join(involved, sets["name"] == involved["component"]).select("component", "name", (F.length("members") / 8).cast("long"), F.lit(0).cast("long"))))
+    inside = sets.overlap(groups.join(involved, "component").select(F.col("component").alias("a"), F.col("node").alias("b")))
+    member = inside.select(F.col("a").alias("component"), F.col("b").alias("name"), (F.col("n2") - F.col("both")).alias("apart"), F.col("n2").alias("n"))
+    alone = sets.sketches.join(involved, F.col("name") == F.col("component")).select("component", "name", F.lit(0).cast("long"), "n")
+    member = work.store(member.union(alone))
     spread = member.groupBy("component").agg(F.max("apart").alias("apart"), F.min("n").alias("n"))
 
     def beside(side: str, table: DataFrame, key: str) -> DataFrame:
         return table.select(F.col(key).alias(side), F.col("n").alias(f"{side}_n"), F.col("apart").alias(f"{side}_apart"))
 
     reach = f"(both + a_apart + b_apart) * {100 + percent} >= {percent} * (a_n + b_n)"
-    near = work.store(between.join(beside("a", spread, "component"), "a").join(beside("b", spread, "component"), "b").where(reach)
-                      .select(F.col("a").alias("a_group"), F.col("b").alias("b_group"), "both"))
+    sized = met.join(beside("a", spread, "component"), "a").join(beside("b", spread, "component"), "b")
+    sized = sets.possible(sized, "na + nb").withColumn("both", F.col("most")).where(reach).drop("both", "most")
+    near = sets.overlap(sized).select("a", "b", "both").join(beside("a", spread, "component"), "a").join(beside("b", spread, "component"), "b").where(reach)
+    near = work.store(near.select(F.col("a").alias("a_group"), F.col("b").alias("b_group"), "both"))
     still = near.select(F.col("a_group").alias("component")).union(near.select("b_group")).distinct()
     pairs = _meetings(placed.join(still, "component"), percent).join(near, ["a_group", "b_group"])
-    pairs = work.store(pairs.join(beside("a", member, "name"), "a").join(beside("b", member, "name"), "b").where(reach).select("a", "b"))
-    return work.store(_linked(pairs, sets, percent))
+    return sets.linked(pairs.join(beside("a", member, "name"), "a").join(beside("b", member, "name"), "b").where(reach).select("a", "b"))
