@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.llm.bloom_lm import score_texts
 from vigil.llm.compression_quality import fit_quality, held_out, score_quality
 from vigil.llm.decontamination import find_leaks
+from vigil.llm.html_text import main_text
 from vigil.llm.line_dedup import drop_repeated_lines
 from vigil.llm.packing import pack_documents, with_byte_tokens
 from vigil.llm.set_join import similar_documents
+from vigil.llm.vector_search import nearest_vectors
+from vigil.llm.warc import archive_pages
 
 #: A text is kept if its quality score is at least this.
 GOOD = 0.3
@@ -50,3 +54,23 @@ def leaked_passages(spark: SparkSession, folder: str) -> DataFrame:
     """The benchmark items found in training documents: one row for each document and item."""
     found = find_leaks(_table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "benchmark"))
     return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text(_table(spark, folder, "pages"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability under a model of the corpus; a fifth of the documents is held out."""
+    return score_texts(_table(spark, folder, "documents"), held_out(F.col("doc_id"), 1))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every twentieth one."""
+    return nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's record, read back from the archives written for all pages."""
+    return archive_pages(_table(spark, folder, "pages"))
