@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from vigil.llm.hashing import as_long, mix, words
 from vigil.llm.tables import Workspace
 
-#: Words whose exact counts every worker holds (12 MB), and the filter's greatest size. A fuller filter errs more often; nothing is left out.
-COMMON_WORDS, FILTER_BYTES = 1 << 19, 1 << 27
+#: Words whose exact counts every worker holds (8 MB), and the filter's greatest size. A fuller filter errs more often; nothing is left out.
+COMMON_WORDS, FILTER_BYTES = 1 << 19, 1 << 26
 #: Bits for each entry, probes, and the factor from one count level to the next.
-BITS, PROBES, FACTOR = 12, 3, 1.5
+BITS, PROBES, FACTOR = 8, 3, 2.0
 #: Weight of the pair's share against the word's own.
 PAIR_WEIGHT = 0.2
 TOKENS = 1 << 21
@@ -109,10 +109,13 @@ def _filter(most: int):
 class PairCounts:
     """All shards' filters behind one lookup."""
 
-    def __init__(self, shards: list[bytes]):
-        self.size = np.array([max(1, len(x)) * 8 for x in shards], np.uint64)
-        self.start = np.concatenate((np.zeros(1, np.uint64), np.cumsum(self.size)))[:-1]
-        self.bits = np.frombuffer(b"".join(x or b"\0" for x in shards), np.uint8)
+    def __init__(self, filters: DataFrame, shards: int):
+        self.size, self.start = np.full(shards, 8, np.uint64), np.zeros(shards, np.uint64)
+        bits = bytearray(1)  # of shards without a filter
+        for row in filters.toLocalIterator():
+            self.start[row["shard"]], self.size[row["shard"]] = len(bits) * 8, len(row["bits"]) * 8
+            bits += row["bits"]
+        self.bits = np.frombuffer(bits, np.uint8)
 
     def __call__(self, pairs: np.ndarray) -> np.ndarray:
         """Estimated counts: 0 for pairs that occur once or never."""
@@ -146,16 +149,16 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     seen = work.store(counted.where("shard is null").groupBy("hash").agg(F.sum("n").alias("n")))
     total, distinct = seen.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     filters = counted.where("shard is not null").select("shard", "keys", "counts").groupBy("shard").applyInArrow(_filter(FILTER_BYTES // shards), "shard int, bits binary")
-    found = {x["shard"]: bytes(x["bits"]) for x in filters.toLocalIterator()}
+    pair_counts = PairCounts(work.store(filters), shards)
     work.drop(counted)
     common = seen.orderBy(F.desc("n"), "hash").limit(COMMON_WORDS).toPandas()
     table = common["hash"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(table)
-    model = spark.sparkContext.broadcast((table[order], common["n"].to_numpy(np.float64)[order], PairCounts([found.get(k, b"") for k in range(shards)])))
+    model = spark.sparkContext.broadcast((table[order], common["n"].to_numpy(np.float64)[order], pair_counts))
     size = total + 0.5 * (distinct + 1)
 
     def run(batches: Batches) -> Batches:
-        known, counts, pair_counts = model.value
+        known, counts, pairs_seen = model.value
         rarest = counts.min(initial=np.inf)
         key = TaskContext.get().partitionId() << 40
         for batch in batches:
@@ -167,7 +170,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                 at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
                 count = np.where(known[at] == tokens, counts[at], -1.0)
             first = np.concatenate((count[-1:], count[:-1]))  # the last token is an end, as is the one before each text
-            share = np.minimum(pair_counts(pairs) / np.where(first > 0, first, max(1.0, rarest if np.isfinite(rarest) else 1.0)), 1.0) * PAIR_WEIGHT
+            share = np.minimum(pairs_seen(pairs) / np.where(first > 0, first, max(1.0, rarest if np.isfinite(rarest) else 1.0)), 1.0) * PAIR_WEIGHT
             common = count >= 0
             alone = (np.maximum(count, 0) + 0.5) / size
             base = np.where(common, np.log10(alone), 0.0)
