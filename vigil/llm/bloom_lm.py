@@ -132,6 +132,18 @@ class PairCounts:
         return np.where(level > 0, FACTOR ** (level + 0.5), 0.0)
 
 
+def _commonest(seen: DataFrame) -> DataFrame:
+    """The words from some frequency on, at most ``COMMON_WORDS``; the bound comes from a histogram of about a thousand rows."""
+    step = F.floor(F.log2("n") * 16)
+    left, least = COMMON_WORDS, None
+    for row in seen.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        left -= row["count"]
+        if left < 0:
+            break
+        least = row["step"]
+    return seen.where(step >= least) if least is not None else seen.limit(0)
+
+
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """Log10 probabilities of whole texts under a model of those not held out.
 
@@ -151,7 +163,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     filters = counted.where("shard is not null").select("shard", "keys", "counts").groupBy("shard").applyInArrow(_filter(FILTER_BYTES // shards), "shard int, bits binary")
     pair_counts = PairCounts(work.store(filters), shards)
     work.drop(counted)
-    common = seen.orderBy(F.desc("n"), "hash").limit(COMMON_WORDS).toPandas()
+    common = _commonest(seen).toPandas()
     table = common["hash"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(table)
     model = spark.sparkContext.broadcast((table[order], common["n"].to_numpy(np.float64)[order], pair_counts))
