@@ -65,8 +65,8 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state.
 
     Reads ``spark.checkpoint.dir`` from the session.  When it is unset, a
-    private folder is created once and registered as the checkpoint folder,
-    which is only appropriate for a single-machine session.
+    private folder is created once and registered as the checkpoint folder;
+    only a local session may do so, any other raises an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -74,6 +74,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = getattr(spark.sparkContext, "_vigil_root", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="vigil-")
         spark.sparkContext._vigil_root = root
     if spark.sparkContext.getCheckpointDir() is None:
