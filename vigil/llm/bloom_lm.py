@@ -17,7 +17,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.hashing import as_long, mix, words
+from vigil.llm.hashing import as_long, mix, text_bytes, words
+from vigil.llm.packing import slices
 from vigil.llm.tables import Workspace
 
 #: Words whose exact counts every worker holds (8 MB), and the filter's greatest size. A fuller filter errs more often; nothing is left out.
@@ -27,11 +28,20 @@ BITS, PROBES, FACTOR = 8, 3, 2.0
 #: Weight of the pair's share against the word's own.
 PAIR_WEIGHT = 0.2
 TOKENS = 1 << 21
+#: Bytes of text that a task handles at a time, one text at least.
+TEXT_BYTES = 1 << 21
 END = np.uint64(0xE4D0F7E87A11B2C3)
 
 Batches = Iterator[pa.RecordBatch]
 
 
+def _parts(batches: Batches) -> Batches:
+    """The same rows in batches of about ``TEXT_BYTES``."""
+    for batch in batches:
+        for low, high in slices(np.diff(text_bytes(batch.column("text"))[1]), TEXT_BYTES):
+            yield batch.slice(low, high - low)
+
+
 def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All tokens with an end after each text, the pairs that end in them, and where each text starts."""
     hashes, starts = words(column)
@@ -74,7 +84,7 @@ def _counts(shards: int):
             none = pa.nulls(shards, pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(shards, dtype=np.int32)), none, none, pa.array([x for x, _ in cut], pa.binary()), pa.array([x for _, x in cut], pa.binary())], names)
 
-        for batch in batches:
+        for batch in _parts(batches):
             held.append(_tokens(batch.column("text"))[:2])
             if sum(len(x[0]) for x in held) >= TOKENS:
                 yield from counted()
@@ -173,9 +183,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         known, counts, pairs_seen = model.value
         rarest = counts.min(initial=np.inf)
         key = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            if not len(batch):
-                continue
+        for batch in _parts(batches):
             tokens, pairs, starts = _tokens(batch.column("text"))
             count = np.full(len(tokens), -1.0)
             if len(known):

@@ -85,7 +85,7 @@ def pack_documents(docs: DataFrame, lengths: Sequence[int] = LENGTHS) -> DataFra
         parts, held = [], 0
         for batch in batches:
             whole = batch.column("n_tokens").to_numpy()
-            for low, high in _slices(np.maximum(-(-whole // longest), 1), WINDOW):
+            for low, high in slices(np.maximum(-(-whole // longest), 1), WINDOW):
                 tokens = whole[low:high]
                 count = np.maximum(-(-tokens // longest), 1)
                 row = np.repeat(np.arange(high - low), count)
@@ -101,7 +101,7 @@ def pack_documents(docs: DataFrame, lengths: Sequence[int] = LENGTHS) -> DataFra
         run, "doc_id long, piece long, start long, size long, sequence_id long, offset long, sequence_length long")
 
 
-def _slices(counts: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+def slices(counts: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
     """Consecutive rows whose counts add up to about ``most``, one row at least."""
     total, low = np.cumsum(counts), 0
     while low < len(counts):
