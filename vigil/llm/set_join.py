@@ -13,7 +13,8 @@ ordered by set size.  Two relations between sets then save most of the work:
   the overlap of two representatives and each member's distance to its own, most
   members need no comparison.  What remains is compared set by set.
 
-Before any comparison, short parity sketches of the two sets bound their overlap.
+Before any comparison, parity sketches of the two sets, a 64th of their size, bound
+their overlap; a longer sketch is folded to the length of a shorter one.
 """
 
 from __future__ import annotations
@@ -38,15 +39,17 @@ BLOCK = 20_000
 #: Entries from which a list is walked by itself.
 LONG = 256
 
-#: Bits of a set's parity sketch.
-PARITY = 1024
-
 Batches = Iterator[pa.RecordBatch]
 
 
 def _parity(members: np.ndarray) -> np.ndarray:
-    """Whether an odd number of members falls on each bit. Two sets differ in at least as many members as their sketches in bits."""
-    odd = np.bincount((members & np.uint64(PARITY - 1)).astype(np.int64), minlength=PARITY) & 1
+    """Whether an odd number of members falls on each bit. Two sets differ in at least as many members as their sketches in bits.
+
+    There are at least as many bits as members, in a power of two, so that long
+    sets are told apart as well as short ones.
+    """
+    width = max(64, 1 << (len(members) - 1).bit_length())
+    odd = np.bincount((members & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -223,7 +226,9 @@ class _Sets:
     def possible(self, pairs: DataFrame, slack: str = "0") -> DataFrame:
         """The pairs (a, b) whose sketches allow an overlap that is enough, or too small by ``slack`` at most; adds most, its bound."""
         one, two = (self.sketches.toDF(x, f"n{x}", f"p{x}") for x in "ab")
-        apart = "aggregate(zip_with(pa, pb, (x, y) -> bit_count(x ^ y)), 0, (x, y) -> x + y)"
+        short = "least(size(pa), size(pb))"
+        folded = [f"transform(sequence(0, {short} - 1), i -> aggregate(sequence(i, size({p}) - 1, {short}), 0L, (x, j) -> x ^ {p}[j]))" for p in ("pa", "pb")]
+        apart = f"aggregate(zip_with({folded[0]}, {folded[1]}, (x, y) -> bit_count(x ^ y)), 0, (x, y) -> x + y)"
         joined = pairs.join(one, "a").join(two, "b").withColumn("most", F.expr(f"least(na, nb, floor((na + nb - {apart}) / 2))"))
         return joined.where(f"(most + {slack}) * {100 + self.percent} >= {self.percent} * (na + nb)").select(*pairs.columns, "most")
 
