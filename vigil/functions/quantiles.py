@@ -5,7 +5,7 @@ a single aggregation buffer, which does not survive a very large input.
 :func:`exact_quantiles` instead finds the needed order statistics with a
 bounded buffer: a counting pass, then, while the candidate range is larger
 than ``max_buffer`` rows, ``percentile_approx`` brackets the target rank and
-a validation pass counts the rows below the bracket.  Once a bracket is
+a counting pass finds the part that holds it.  Once a bracket is
 small enough, its values are sorted inside one aggregate and only the
 needed elements come back to the driver.
 
@@ -20,34 +20,33 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_BUFFER = 250_000
 DEFAULT_ACCURACY = 10_000
-_MAX_PASSES = 8
 
 
 @dataclass
 class _Target:
+    """The value of one rank, and the open interval that it is known to lie in."""
     column: str
-    low_rank: int
-    high_rank: int
-    lower: float | None = None     # bracket lower bound, None = unbounded
-    upper: float | None = None     # bracket upper bound, None = unbounded
-    below: int = 0                 # non-null rows strictly below ``lower``
-    inside: int = 0                # non-null rows inside the bracket
-    values: dict[int, float] = field(default_factory=dict)
+    rank: int
+    inside: int                    # non-null rows inside the interval
+    lower: float | None = None     # None = unbounded
+    upper: float | None = None
+    below: int = 0                 # non-null rows before the interval
+    value: float | None = None
 
     def in_bracket(self) -> Column:
         x = F.col(self.column)
         cond = x.isNotNull()
         if self.lower is not None:
-            cond = cond & (x >= F.lit(self.lower))
+            cond = cond & (x > F.lit(self.lower))
         if self.upper is not None:
-            cond = cond & (x <= F.lit(self.upper))
+            cond = cond & (x < F.lit(self.upper))
         return cond
 
 
@@ -64,59 +63,52 @@ def _collect_brackets(df: DataFrame, targets: list[_Target]) -> None:
     groups: dict[tuple, list[_Target]] = {}
     for t in targets:
         groups.setdefault((t.column, t.lower, t.upper), []).append(t)
-    exprs, wanted = [], []
-    for gi, (key, members) in enumerate(groups.items()):
+    exprs = []
+    for gi, members in enumerate(groups.values()):
         first = members[0]
-        sorted_vals = F.array_sort(F.collect_list(F.when(first.in_bracket(), F.col(first.column))))
-        ranks = sorted({r for t in members for r in (t.low_rank, t.high_rank)})
-        picks = F.array(*[F.element_at(sorted_vals, r - first.below + 1) for r in ranks])
-        exprs.append(picks.alias(f"g{gi}"))
-        wanted.append((members, ranks))
+        sorted_vals = F.sort_array(F.collect_list(F.when(first.in_bracket(), F.col(first.column))))
+        exprs.append(F.array(*[F.element_at(sorted_vals, t.rank - t.below + 1) for t in members]).alias(f"g{gi}"))
     row = df.agg(*exprs).first()
-    for gi, (members, ranks) in enumerate(wanted):
-        got = row[f"g{gi}"]
-        for t in members:
-            for r, v in zip(ranks, got):
-                t.values[r] = float(v)
+    for gi, members in enumerate(groups.values()):
+        for t, v in zip(members, row[f"g{gi}"]):
+            t.value = float(v)
 
 
 def _narrow(df: DataFrame, targets: list[_Target], max_buffer: int, accuracy: int) -> None:
-    """Shrink each target's bracket until it holds at most ``max_buffer`` rows.
+    """Shrink each target's interval until it holds at most ``max_buffer`` rows.
 
-    A proposed bracket is kept only if the counting pass proves that it
-    still contains the target ranks, so the approximation never decides a
-    result; it only limits how many values the final pass must sort.
+    Two approximate quantiles cut the interval, and exact counts tell which part
+    holds the rank.  A rank that falls on a cut is answered at once, however many
+    rows share that value; otherwise the cuts are left out, so every pass makes
+    the interval smaller.
     """
     margin = 2.0 / accuracy
-    for _ in range(_MAX_PASSES):
-        pending = [t for t in targets
-                   if t.inside > max_buffer and not (t.lower is not None and t.lower == t.upper)]
-        if not pending:
-            return
+    while pending := [t for t in targets if t.value is None and t.inside > max_buffer]:
         approx = []
         for i, t in enumerate(pending):
-            q_lo = max(0.0, (t.low_rank - t.below) / t.inside - margin)
-            q_hi = min(1.0, (t.high_rank - t.below + 1) / t.inside + margin)
-            approx.append(F.percentile_approx(F.when(t.in_bracket(), F.col(t.column)),
-                                              [q_lo, q_hi], accuracy).alias(f"a{i}"))
+            at = (t.rank - t.below) / t.inside
+            # Whole steps, so that neighbouring ranks get the same cuts.
+            q = [max(0.0, math.floor((at - margin) * accuracy) / accuracy),
+                 min(1.0, math.ceil((at + margin) * accuracy) / accuracy)]
+            approx.append(F.percentile_approx(F.when(t.in_bracket(), F.col(t.column)), q, accuracy).alias(f"a{i}"))
         bounds = df.agg(*approx).first()
-        proposals = [(t, float(bounds[f"a{i}"][0]), float(bounds[f"a{i}"][1]))
-                     for i, t in enumerate(pending)]
+        cuts = [tuple(map(float, bounds[f"a{i}"])) for i in range(len(pending))]
         checks = []
-        for i, (t, lo, hi) in enumerate(proposals):
-            x = F.col(t.column)
-            checks.append(F.count_if(x < F.lit(lo)).alias(f"b{i}"))
-            checks.append(F.count_if((x >= F.lit(lo)) & (x <= F.lit(hi))).alias(f"i{i}"))
+        for i, (t, (lo, hi)) in enumerate(zip(pending, cuts)):
+            x, inside = F.col(t.column), t.in_bracket()
+            parts = (x < lo, x == lo, (x > lo) & (x < hi), (x == hi) & F.lit(lo != hi))
+            checks += [F.count_if(inside & part).alias(f"c{i}_{k}") for k, part in enumerate(parts)]
         counted = df.agg(*checks).first()
-        widen = False
-        for i, (t, lo, hi) in enumerate(proposals):
-            below, inside = counted[f"b{i}"], counted[f"i{i}"]
-            if below <= t.low_rank and below + inside > t.high_rank:
-                t.lower, t.upper, t.below, t.inside = lo, hi, below, inside
-            else:
-                widen = True
-        if widen:
-            margin *= 2.0
+        for i, (t, (lo, hi)) in enumerate(zip(pending, cuts)):
+            sizes = [counted[f"c{i}_{k}"] for k in range(4)]
+            sizes.append(t.inside - sum(sizes))
+            parts = ((t.lower, lo), (lo, lo), (lo, hi), (hi, hi), (hi, t.upper))
+            for size, (lower, upper) in zip(sizes, parts):
+                if t.rank < t.below + size:
+                    t.lower, t.upper, t.inside = lower, upper, size
+                    t.value = lower if lower is not None and lower == upper else None
+                    break
+                t.below += size
 
 
 @dataclass(frozen=True)
@@ -154,32 +146,25 @@ def quantile_points(df: DataFrame, probs: Mapping[str, Sequence[float]],
     if counts is None:
         row = df.agg(*[F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(columns)]).first()
         counts = {c: row[f"n{i}"] for i, c in enumerate(columns)}
-    targets: list[tuple[str, float, _Target | None]] = []
-    live: list[_Target] = []
+    wanted: list[tuple[str, float, int, int]] = []
+    targets: dict[tuple[str, int], _Target] = {}
+    out: dict[str, list[QuantilePoint | None]] = {c: [] for c in columns}
     for c in columns:
         n = counts[c]
         for p in probs[c]:
             if not 0.0 <= p <= 1.0:
                 raise ValueError(f"quantile probability {p} is outside [0, 1]")
-            if n == 0:
-                targets.append((c, 0.0, None))
-                continue
             h, lo, hi = _positions(n, p)
-            t = _Target(c, lo, hi, inside=n)
-            targets.append((c, h - lo, t))
-            live.append(t)
-    big = [t for t in live if t.inside > max_buffer]
-    if big:
-        _narrow(df, big, max_buffer, accuracy)
-    for t in live:
-        if t.lower is not None and t.lower == t.upper:
-            t.values = {t.low_rank: t.lower, t.high_rank: t.lower}
-    rest = [t for t in live if not t.values]
+            wanted.append((c, h - lo, lo, hi))
+            if n:
+                for rank in (lo, hi):
+                    targets.setdefault((c, rank), _Target(c, rank, n))
+    _narrow(df, list(targets.values()), max_buffer, accuracy)
+    rest = [t for t in targets.values() if t.value is None]
     if rest:
         _collect_brackets(df, rest)
-    out: dict[str, list[QuantilePoint | None]] = {c: [] for c in columns}
-    for c, frac, t in targets:
-        out[c].append(None if t is None else QuantilePoint(t.values[t.low_rank], t.values[t.high_rank], frac))
+    for c, frac, lo, hi in wanted:
+        out[c].append(QuantilePoint(targets[c, lo].value, targets[c, hi].value, frac) if counts[c] else None)
     return out
 
 

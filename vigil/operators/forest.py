@@ -96,11 +96,25 @@ def max_depth_for(psi: int) -> int:
     return int(math.ceil(math.log2(max(psi, 2))))
 
 
+def _numbered_copies(train: DataFrame, block: int = 1 << 16) -> DataFrame:
+    """The vectors with a number for each equal one, so that identical rows without keys are drawn one by one.
+
+    Equal rows are counted first and spread again in blocks, so a vector that
+    many rows share never fills one task.
+    """
+    counted = train.groupBy("features").agg(F.count(F.lit(1)).alias("n"))
+    blocks = counted.withColumn("block", F.explode(F.expr(f"sequence(0L, (n - 1) div {block})"))).repartition("features", "block")
+    copies = F.expr(f"sequence(block * {block}, least(n, (block + 1) * {block}) - 1)")
+    return blocks.select("features", F.explode(copies).alias("copy"))
+
+
 def _pool(train: DataFrame, keys: Sequence[str], n_train: int, m: int, seed: int) -> DataFrame:
     """The ``m`` training rows with the smallest seeded hash, numbered 0..m-1 in hash order."""
-    key_cols = [F.col(k) for k in keys] if keys else [F.col("features")]
-    hashed = train.select(*keys, "features", uniform(seed, "pool", *key_cols).alias("__u"))
-    order = [F.col("__u"), *key_cols] if keys else [F.col("__u"), F.col("features")]
+    if not keys:
+        train, keys = _numbered_copies(train), ("features", "copy")
+    key_cols = [F.col(k) for k in keys]
+    hashed = train.select(*dict.fromkeys([*keys, "features"]), uniform(seed, "pool", *key_cols).alias("__u"))
+    order = [F.col("__u"), *key_cols]
     if m < n_train:
         # Keep a generous superset before the top-k so that only about m rows
         # reach the final merge; fall back to the full top-k if it falls short.

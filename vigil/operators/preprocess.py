@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from vigil.functions.columns import NUMERIC_FEATURES
 from vigil.functions.quantiles import approx_quantiles, exact_quantiles, quantile_points
 
-_EXACT = "decimal(38,14)"
+# Holds places between 0 and 1; their sum has room for 10^20 rows.
+_EXACT = "decimal(28,18)"
 
 
 def has_normal_label(df: DataFrame, label: str = "anomaly_label") -> bool:
@@ -69,7 +70,7 @@ def fit_standardizer(train_imputed: DataFrame, columns: Sequence[str]) -> tuple[
     """Training mean and population deviation per column (a deviation of 0 becomes 1).
 
     Expects columns without nulls (imputed).  See :func:`fit_numeric` for the
-    one-pass fit used by the pipeline.
+    fit used by the pipeline.
     """
     cols = list(columns)
     stats = _moment_sums(train_imputed, cols)
@@ -77,47 +78,49 @@ def fit_standardizer(train_imputed: DataFrame, columns: Sequence[str]) -> tuple[
 
 
 def _moment_sums(df: DataFrame, cols: Sequence[str]) -> dict:
-    exprs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
-        exprs += [F.count(x).alias(f"k{i}"), F.sum(x.cast(_EXACT)).alias(f"s{i}"),
-                  F.sum((x * x).cast(_EXACT)).alias(f"q{i}")]
-    row = df.agg(*exprs).first()
-    out = {"__rows": row["__rows"]}
-    for i, c in enumerate(cols):
-        out[c] = (row[f"k{i}"], row[f"s{i}"] or Decimal(0), row[f"q{i}"] or Decimal(0))
-    return out
+    """Rows, and per column its values' count, least, range and exact sums of their places in that range and of the squares."""
+    ends = [f(F.col(c).cast("double")).alias(f"{k}{i}") for i, c in enumerate(cols)
+            for k, f in (("k", F.count), ("a", F.min), ("b", F.max))]
+    row = df.agg(F.count(F.lit(1)).alias("__rows"), *ends).first()
+    spans = {c: (row[f"a{i}"], row[f"b{i}"] - row[f"a{i}"]) for i, c in enumerate(cols) if row[f"k{i}"]}
+    varied = [c for c, (_, span) in spans.items() if span > 0]
+    exprs = []
+    for i, c in enumerate(varied):
+        least, span = spans[c]
+        y = (F.col(c).cast("double") - F.lit(least)) / F.lit(span)
+        exprs += [F.sum(y.cast(_EXACT)).alias(f"s{i}"), F.sum((y * y).cast(_EXACT)).alias(f"q{i}")]
+    sums = df.agg(*exprs).first() if exprs else {}
+    places = {c: (sums[f"s{i}"], sums[f"q{i}"]) for i, c in enumerate(varied)}
+    return {"__rows": row["__rows"]} | {
+        c: (row[f"k{i}"], *spans.get(c, (0.0, 0.0)), *places.get(c, (Decimal(0), Decimal(0)))) for i, c in enumerate(cols)}
 
 
 def _moments(stats: dict, cols: Sequence[str], fills: dict) -> tuple[dict, dict]:
-    """Mean and population deviation of values with nulls replaced by ``fills``, exactly summed."""
+    """Mean and population deviation of values with nulls replaced by ``fills``, which lie within the values' range."""
     n = stats["__rows"]
     means, scales = {}, {}
     with localcontext() as ctx:
         ctx.prec = 60
         for c in cols:
-            k, sx, sq = stats[c]
-            fill = Decimal(repr(float(fills[c])))
-            missing = n - k
-            total = Decimal(sx) + missing * fill
-            total_sq = Decimal(sq) + missing * fill * fill
-            if n == 0:
-                means[c], scales[c] = 0.0, 1.0
+            k, least, span, sy, sq = stats[c]
+            if n == 0 or span == 0:
+                means[c], scales[c] = float(least), 1.0
                 continue
-            mean = total / n
-            var = max(total_sq / n - mean * mean, Decimal(0))
-            sd = float(var.sqrt())
-            means[c] = float(mean)
+            fill = (Decimal(fills[c]) - Decimal(least)) / Decimal(span) if n > k else Decimal(0)
+            mean = (sy + (n - k) * fill) / n
+            var = max((sq + (n - k) * fill * fill) / n - mean * mean, Decimal(0))
+            sd = float(var.sqrt() * Decimal(span))
+            means[c] = float(Decimal(least) + mean * Decimal(span))
             scales[c] = sd if sd > 0 else 1.0
     return means, scales
 
 
 def fit_numeric(train: DataFrame, columns: Sequence[str] = NUMERIC_FEATURES,
                 approximate: bool = False, **kwargs) -> tuple[dict, dict, dict]:
-    """Medians, means and deviations of the imputed numeric features in two passes.
+    """Medians, means and deviations of the imputed numeric features.
 
-    The first pass counts and sums each column exactly (decimal sums of x
-    and x squared); the second finds the medians.  Means and deviations of
+    One pass finds each column's range, a second sums the values' places in
+    it and their squares exactly; then the medians are found.  Means and deviations of
     the imputed values follow from the sums, since every filled value equals
     the median.
     """

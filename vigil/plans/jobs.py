@@ -23,10 +23,9 @@ from vigil.operators.rollup import (
     batch_partials, email_events, logon_events, merge_partials, rollup_user_day,
 )
 from vigil.operators.schema import resolve_aliases
-from vigil.functions.partitioning import spread
 from vigil.plans.detect import DetectionSettings, detect, training_split, write_detection
 from vigil.plans.tables import read_table
-from vigil.session import run_folder
+from vigil.session import prepare, run_folder
 from vigil.sources import raw_logs
 from vigil.sources.columns import useful_columns
 from vigil.sources.export import ingest_activity_export
@@ -91,7 +90,7 @@ def cap_device_categories_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def inject_missing_values_job(spark: SparkSession, folder: str) -> DataFrame:
     """Activity records with 2% of device, email and duration values blanked at random."""
-    act = activity_table(spark, folder)
+    act = read_table(spark, folder, "activity_daily")
     return inject_nulls(act, "record_id", ["device_used", "email_sent_count", "session_duration_minutes"],
                         rate=0.02, seed=42).select("record_id", *CANONICAL_COLUMNS)
 
@@ -99,7 +98,7 @@ def inject_missing_values_job(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- preprocessing
 
 def _features_and_train(spark: SparkSession, folder: str):
-    feats = spread(feat.activity_features(read_table(spark, folder, "activity_daily"))).persist()
+    feats = feat.activity_features(read_table(spark, folder, "activity_daily")).persist()
     is_train, _ = training_split(feats)
     return feats, feats.where(is_train)
 
@@ -218,7 +217,7 @@ def seed_stability_job(spark: SparkSession, folder: str, seeds=(1, 2, 3, 4, 5))
     """
     from vigil.operators.evaluate import binary_metrics
     activity = read_table(spark, folder, "activity_daily")
-    feats = spread(feat.activity_features(activity)).persist()
+    feats = feat.activity_features(activity).persist()
     is_train, _ = training_split(feats)
     shared = prep.fit_preprocessor(feats.where(is_train))
     rows, first = [], None
@@ -246,11 +245,11 @@ EMAIL_ROLLUP_READ = ["date", "user", "pc", "attachments", "source_file"]
 
 
 def _raw_logon(spark: SparkSession, folder: str, columns=None) -> DataFrame:
-    return spread(raw_logs.read_logon_log(spark, f"{folder.rstrip('/')}/logon_log.parquet", columns=columns))
+    return raw_logs.read_logon_log(prepare(spark), f"{folder.rstrip('/')}/logon_log.parquet", columns=columns)
 
 
 def _raw_email(spark: SparkSession, folder: str, columns=None) -> DataFrame:
-    return spread(raw_logs.read_email_log(spark, f"{folder.rstrip('/')}/email_log.parquet", columns=columns))
+    return raw_logs.read_email_log(prepare(spark), f"{folder.rstrip('/')}/email_log.parquet", columns=columns)
 
 
 def _kept_logon(spark: SparkSession, folder: str, columns=None) -> DataFrame:
@@ -397,7 +396,7 @@ def rollup_activity_export_job(spark: SparkSession, folder: str) -> DataFrame:
     from vigil.operators.upload import clean_upload_events, rollup_upload
     from vigil.plans.tables import table_path
     from vigil.sources.columns import scan_activity_log
-    raw = spread(scan_activity_log(spark, table_path(folder, "activity_export"), "parquet"))
+    raw = scan_activity_log(spark, table_path(folder, "activity_export"), "parquet")
     return _write_rollup(spark, rollup_upload(clean_upload_events(raw)), "export_user_day")
 
 
