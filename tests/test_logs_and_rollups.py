@@ -38,7 +38,7 @@ def raw_logon(spark, rows=EVENTS):
     ("2025-01-06 01:02:03", dt.datetime(2025, 1, 6, 1, 2, 3)),
     ("2025-01-06T01:02:03", dt.datetime(2025, 1, 6, 1, 2, 3)),
     ("2025-1-6", dt.datetime(2025, 1, 6)),
-    (" 2025-01-06 ", dt.datetime(2025, 1, 6)),
+    (" 2025-01-06 ", None),
     ("02/30/2025 10:00:00", None),
     ("13/01/2025", None),
     ("01/06/2025 24:00:00", None),

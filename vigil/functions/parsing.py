@@ -30,15 +30,14 @@ def parse_event_time(text: Column) -> Column:
     """Parse an event time written as M/d/yyyy[ H:mm[:ss]] or yyyy-M-d[( |T)H:mm:ss].
 
     Month, day and hour may have one or two digits.  Impossible dates, other
-    shapes, empty text and null give null.  A strict shape check comes
+    shapes (padded text too), empty text and null give null.  A strict shape check comes
     first, then the built-in parser; the result is a zone-free timestamp
     holding the written wall-clock time.  The conversion goes through the
     session time zone, which the jobs pin to UTC (see ``vigil.session``),
     where every wall-clock time exists.
     """
-    s = F.trim(text)
-    parsed = (F.when(s.rlike(US_DATE_PATTERN), _first_parse(s, US_DATE_FORMATS))
-               .when(s.rlike(ISO_DATE_PATTERN), _first_parse(s, ISO_DATE_FORMATS)))
+    parsed = (F.when(text.rlike(US_DATE_PATTERN), _first_parse(text, US_DATE_FORMATS))
+               .when(text.rlike(ISO_DATE_PATTERN), _first_parse(text, ISO_DATE_FORMATS)))
     return parsed.cast("timestamp_ntz")
 
 

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Sequence
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,11 +45,8 @@ class UserDayUpsert:
 
     def applied_batches(self) -> set[str]:
         """Names of the batches whose upsert has committed."""
-        done = set()
-        for name in storage.list_names(self.spark, self.commits_path):
-            if name.endswith(".json"):
-                done.add(json.loads(storage.read_text(self.spark, f"{self.commits_path}/{name}"))["batch"])
-        return done
+        names = storage.list_names(self.spark, self.commits_path)
+        return {unquote(n.removesuffix(".json")) for n in names if n.endswith(".json")}
 
     def stage_partials(self, events: DataFrame, batches: Sequence[str]) -> dict[str, list[str]]:
         """Write the partial rollups of ``batches`` in one pass; returns each batch's touched days.
@@ -63,7 +61,7 @@ class UserDayUpsert:
                    .withColumn("activity_day", F.to_date("activity_date")))
         (partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                 .partitionBy("activity_day", "source_file").parquet(self.partials_path))
-        pairs = (self.spark.read.parquet(self.partials_path)
+        pairs = (self.spark.read.schema(_STORED_PARTIALS).parquet(self.partials_path)
                      .where(F.col("source_file").isin(list(batches)))
                      .select("source_file", "activity_day").distinct().collect())
         touched: dict[str, list[str]] = {b: [] for b in batches}
@@ -75,7 +73,7 @@ class UserDayUpsert:
         """Upsert one staged batch: recompute the days it touched from partials of batches up to it."""
         if days:
             paths = [f"{self.partials_path}/activity_day={d}" for d in days]
-            touched = (self.spark.read.option("basePath", self.partials_path).parquet(*paths)
+            touched = (self.spark.read.schema(_STORED_PARTIALS).option("basePath", self.partials_path).parquet(*paths)
                            .where(F.col("source_file") <= F.lit(batch)))
             merged = merge_partials(touched).withColumn("activity_day", F.to_date("activity_date"))
             (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -115,18 +113,10 @@ class UserDayUpsert:
 _PARTIAL_SCHEMA = ("source_file string, user_id string, activity_date timestamp_ntz, batch_hour double, "
                    "batch_failed bigint, batch_device string, batch_label double, batch_files double, "
                    "batch_emails bigint")
-
-
-def _escape(value: str) -> str:
-    """A partition value as Spark spells it in a folder name."""
-    out = []
-    for ch in value:
-        if ch in '"#%\'*/:=?\\\x7f{[]^' or ord(ch) < 0x20:
-            out.append("%{:02X}".format(ord(ch)))
-        else:
-            out.append(ch)
-    return "".join(out)
+# Declared, so that batch names made of digits aren't read as numbers.
+_STORED_PARTIALS = _PARTIAL_SCHEMA + ", activity_day date"
 
 
 def _safe(name: str) -> str:
-    return "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in name)
+    """A batch name as a file name; different names stay different."""
+    return quote(name, safe="")
