@@ -11,9 +11,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vigil.functions.columns import CANONICAL_COLUMNS, CANONICAL_TYPES, COLUMN_ALIASES, UNKNOWN_DEVICE
-from vigil.functions.ranking import Key, global_row_number
+from vigil.functions.parsing import parse_decimal, parse_event_time, truncate_to_int
+from vigil.functions.ranking import Key, asc, global_row_number
 
 SURROGATE_START = "2025-01-01 00:00:00"
 
@@ -88,11 +90,37 @@ def fill_missing_columns(df: DataFrame) -> DataFrame:
     return df.withColumns(defaults) if defaults else df
 
 
+def read_text_columns(df: DataFrame) -> DataFrame:
+    """Canonical columns held as text (or dates as numbers) read into their types; unreadable text gives null."""
+    parsed: dict[str, Column] = {}
+    for name, want in CANONICAL_TYPES.items():
+        if name not in df.columns or isinstance(want, T.StringType):
+            continue
+        source, text = df.schema[name].dataType, F.col(name).cast("string")
+        if name == "activity_date":
+            if isinstance(source, (T.StringType, T.NumericType)):
+                text = F.trim(text)
+                parsed[name] = F.coalesce(parse_event_time(text), text.try_cast("timestamp_ntz"))
+        elif isinstance(source, T.StringType):
+            number = parse_decimal(text)
+            parsed[name] = truncate_to_int(number) if isinstance(want, T.IntegerType) else number
+    return df.withColumns(parsed) if parsed else df
+
+
 def standardize_columns(df: DataFrame, order: Sequence[Key] | None = None) -> DataFrame:
-    """Aliases, surrogate keys where the user or date is missing, then defaults."""
-    out = resolve_aliases(df)
+    """A loosely named or typed activity table in canonical columns.
+
+    Names map through the aliases, text is read into the canonical types,
+    rows without a user or date column get surrogate ones, and other absent
+    columns their defaults.  Surrogates are numbered in ``order`` (a total
+    order), by default in the order in which the table is scanned.  A table
+    that is canonical already is returned as it is.
+    """
+    out = read_text_columns(resolve_aliases(df))
     if "user_id" not in out.columns or "activity_date" not in out.columns:
         if order is None:
-            raise ValueError("an explicit row order (ranking keys) is needed to assign surrogate users or dates")
-        out = assign_surrogate_keys(out, order)
+            out = assign_surrogate_keys(out.withColumn("__position", F.monotonically_increasing_id()),
+                                        [asc("__position")]).drop("__position")
+        else:
+            out = assign_surrogate_keys(out, order)
     return fill_missing_columns(out)

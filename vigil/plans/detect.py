@@ -26,6 +26,7 @@ from vigil.operators.forest import (
 )
 from vigil.operators.preprocess import Preprocessor, fit_preprocessor
 from vigil.operators.risk import Cutoffs, assign_risk_tiers, check_contamination, top_users
+from vigil.operators.schema import standardize_columns
 from vigil.sources.csv import write_scored, write_top_users
 
 
@@ -73,6 +74,19 @@ class DetectionResult:
                         F.lit(self.threshold).cast("double").alias("isolation_forest_threshold"),
                         F.lit(users).cast("long").alias("top_suspicious_users_count"))
 
+    def report(self) -> dict:
+        """The run's figures as plain values: label agreement, or the scores' spread if nothing is labelled."""
+        figures = self.metrics().first().asDict()
+        scores = self.scored.agg(
+            F.count("anomaly_label").alias("labels"),
+            F.coalesce(F.sum("predicted_anomaly"), F.lit(0)).alias("detected_anomalies"),
+            F.avg("anomaly_score").alias("mean_anomaly_score"),
+            F.max("anomaly_score").alias("max_anomaly_score")).first().asDict()
+        if scores.pop("labels"):
+            return figures
+        agreement = ("accuracy", "precision", "recall", "f1_score")
+        return {k: v for k, v in figures.items() if k not in agreement} | scores
+
     def summary(self) -> DataFrame:
         """Score distribution, the report for runs without labels."""
         return score_summary(self.scored)
@@ -107,6 +121,9 @@ def detect(activity: DataFrame, settings: DetectionSettings = DetectionSettings(
            preprocessor: Preprocessor | None = None) -> DetectionResult:
     """Score every activity record for insider risk.
 
+    The table may be loosely named or typed: it is put into canonical
+    columns first (see :func:`standardize_columns`).
+
     Training rows are those labelled 0 (all rows if none are).  The forest
     score s(x) is shifted by its 1 - c quantile over training rows;
     records above the 1 - c quantile of all shifted scores are flagged, and
@@ -121,7 +138,12 @@ def detect(activity: DataFrame, settings: DetectionSettings = DetectionSettings(
     to skip refitting it (it does not depend on the forest's seed).
     """
     c = check_contamination(settings.contamination)
-    feats = activity if features_ready else activity_features(activity, settings.device_cap)
+    feats = activity
+    if not features_ready:
+        canonical = standardize_columns(activity)
+        if "anomaly_label" not in canonical.columns:
+            canonical = canonical.withColumn("anomaly_label", F.lit(None).cast("int"))
+        feats = activity_features(canonical, settings.device_cap)
     feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
     persisted = [feats]
     is_train, labelled, n_train, n_rows = training_split_counts(feats)
@@ -186,7 +208,8 @@ def write_detection(result: DetectionResult, folder: str) -> dict[str, str]:
     """Write the scored records (highest first), the top users, the run metrics and the model.
 
     Returns the paths written: ``scored`` and ``top_users`` as headed CSV,
-    ``metrics`` as one JSON line with the threshold and label agreement,
+    ``metrics`` as one JSON line with the threshold and label agreement
+    (without labels: the flagged count, mean and highest score instead),
     and ``model``: ``model.json`` with the bounded fitted values (numeric
     statistics, device vocabulary and kept names, offset and cutoffs),
     ``forest`` (the node table) and ``baselines`` (one row per user), so
@@ -195,10 +218,9 @@ def write_detection(result: DetectionResult, folder: str) -> dict[str, str]:
     spark = result.scored.sparkSession
     paths = {"scored": f"{folder}/scored", "top_users": f"{folder}/top_users",
              "metrics": f"{folder}/metrics.json", "model": f"{folder}/model"}
-    key = result.keys[0] if len(result.keys) == 1 else None
-    write_scored(result.scored, paths["scored"], key)
+    write_scored(result.scored, paths["scored"], result.keys)
     write_top_users(result.top_users(), paths["top_users"])
-    metrics = result.metrics().first().asDict()
+    metrics = result.report()
     metrics.update({"forest_offset": result.offset, "labelled_training": result.labelled_training})
     storage.write_text(spark, paths["metrics"], json.dumps(metrics))
     storage.write_text(spark, f"{paths['model']}/model.json", json.dumps(model_description(result)))

@@ -24,7 +24,7 @@ from vigil.operators.rollup import (
 )
 from vigil.operators.schema import resolve_aliases
 from vigil.plans.detect import DetectionSettings, detect, training_split, write_detection
-from vigil.plans.tables import read_table
+from vigil.plans.tables import read_table, table_path
 from vigil.session import prepare, run_folder
 from vigil.sources import raw_logs
 from vigil.sources.columns import useful_columns
@@ -360,7 +360,8 @@ def detect_logon_upload_job(spark: SparkSession, folder: str,
     written.
     """
     base = run_folder(spark, "logon_upload")
-    parsed = raw_logs.parse_logon(_raw_logon(spark, folder, LOGON_ROLLUP_READ))
+    needed = [c for c in LOGON_ROLLUP_READ if c != "source_file"]
+    parsed = raw_logs.parse_logon(_raw_logon(spark, folder, needed))
     paths = raw_logs.write_ingested(parsed, raw_logs.LOGON_COLUMNS, f"{base}/events")
     kept = spark.read.parquet(paths[raw_logs.KEPT])
     rollup_user_day(logon_events(kept)).write.mode("overwrite").parquet(f"{base}/user_day")
@@ -369,6 +370,32 @@ def detect_logon_upload_job(spark: SparkSession, folder: str,
     return result.scored.select(*ROLLUP_COLUMNS, "anomaly_score", "predicted_anomaly", "risk_level")
 
 
+def detect_uploaded_log_job(spark: SparkSession, folder: str,
+                            settings: DetectionSettings = DetectionSettings()) -> DataFrame:
+    """Score the user-days of an uploaded event log that has no counts or labels.
+
+    The email log goes through the upload path of any collector's log: each
+    event counts as one email and attachments stand in for files.  The
+    rollup, the scored user-days and the top users are written.
+    """
+    from vigil.plans.upload import detect_uploaded_log
+    base = run_folder(spark, "uploaded_log")
+    result = detect_uploaded_log(prepare(spark), table_path(folder, "email_log"), "parquet", infer_counts=True,
+                                 settings=settings, rollup_path=f"{base}/user_day")
+    write_detection(result, f"{base}/detection")
+    return result.scored.select(*ROLLUP_COLUMNS, "anomaly_score", "predicted_anomaly", "risk_level")
+
+
+def detection_findings_job(spark: SparkSession, folder: str,
+                           settings: DetectionSettings = DetectionSettings()) -> DataFrame:
+    """What a full detection run found, in one row; writes the run and its report tables."""
+    from vigil.plans.findings import write_findings
+    base = run_folder(spark, "findings")
+    result = detect(read_table(spark, folder, "activity_daily"), settings)
+    write_detection(result, f"{base}/detection")
+    return write_findings(result, f"{base}/reports")
+
+
 def detect_combined_upload_job(spark: SparkSession, folder: str,
                                settings: DetectionSettings = DetectionSettings()) -> DataFrame:
     """Score the user-days rolled up from logon and email logs together.
@@ -394,7 +421,6 @@ def rollup_activity_export_job(spark: SparkSession, folder: str) -> DataFrame:
     frequent machine, largest label).
     """
     from vigil.operators.upload import clean_upload_events, rollup_upload
-    from vigil.plans.tables import table_path
     from vigil.sources.columns import scan_activity_log
     raw = scan_activity_log(spark, table_path(folder, "activity_export"), "parquet")
     return _write_rollup(spark, rollup_upload(clean_upload_events(raw)), "export_user_day")
