@@ -34,7 +34,7 @@ def _norm(v, digits: int):
     if isinstance(v, (float, Decimal)):
         f = float(v)
         if math.isnan(f):
-            return None
+            return "NaN"
         if f == 0:
             return 0.0
         return float(f"{f:.{digits}g}")
