@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from vigil.llm import bloom_lm
 from vigil.llm.bloom_lm import score_texts
 from vigil.llm.html_text import main_text
 from vigil.llm.token_files import document_lengths
@@ -111,3 +112,27 @@ def test_text_probabilities(spark):
     held = [i for i in range(120) if i % 4 == 3]
     assert sum(got[i].score for i in held) > sum(got[i].base_score for i in held) + 10
     assert score_texts(rows.limit(0), F.lit(False)).collect() == []
+
+
+@pytest.mark.parametrize("filter_bytes, common_words", [(1 << 25, 1 << 19), (1, 1 << 19)])
+def test_pair_counts_are_kept_at_any_size(spark, monkeypatch, filter_bytes, common_words):
+    """Single pairs count, and filter blocks change no score."""
+    monkeypatch.setattr(bloom_lm, "FILTER_BYTES", filter_bytes)
+    monkeypatch.setattr(bloom_lm, "COMMON_WORDS", common_words)
+    texts = [f"the lead{i % 60} tail{i % 60} of" if i % 2 else f"the of one{i} two{i}" for i in range(1200)]
+    docs = [(i, t) for i, t in enumerate([*texts, "lead7 tail7", "one8 two8", "two8 one10"])] + [(3, texts[3])]
+    rows = score_texts(spark.createDataFrame(docs, "doc_id long, text string"), F.col("doc_id") >= 1200).collect()
+    got = {r.doc_id: r for r in rows}
+    assert len(rows) == len(docs)
+    tokens = [[None, *t.split(), None] for _, t in docs]
+    training = [x for (i, _), x in zip(docs, tokens) if i < 1200]
+    seen, pairs = Counter(w for x in training for w in x[1:]), Counter(p for x in training for p in zip(x, x[1:]))
+    size = sum(seen.values()) + 0.5 * (len(seen) + 1)
+
+    def score(x):
+        level = [2 ** (math.floor(math.log2(pairs[p])) + 0.5) if pairs[p] > 1 else pairs[p] for p in zip(x, x[1:])]
+        return sum(math.log10(0.2 * min(n / max(seen[a], 1), 1) + 0.8 * (seen[b] + 0.5) / size) for n, a, b in zip(level, x, x[1:]))
+    want = {i: score(x) for (i, _), x in zip(docs, tokens)}
+    # The filter errs upwards only, and seldom.
+    assert all(got[i].score > x - 1e-6 for i, x in want.items())
+    assert np.mean([got[i].score == pytest.approx(x) for i, x in want.items()]) > 0.9

@@ -3,17 +3,18 @@
 Word and word-pair counts come from all training texts.  A pair's count is
 rounded to a level on a logarithmic scale, and the pair is put into a Bloom filter
 once for each level up to its own.  Scoring asks for level 1, 2, ... until the
-filter says no; the last yes is the count.  Workers hold the filter and the counts
+filter says no; the last yes is the count.  The filter grows with the number of
+pairs and is cut into shards.  Texts are scored in rounds: in each, workers hold one
+block of shards and score the tokens whose pairs lie in it.  They also hold the counts
 of the commonest words; counts of rarer words are joined.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +22,10 @@ from vigil.llm.hashing import as_long, mix, text_bytes, words
 from vigil.llm.packing import slices
 from vigil.llm.tables import Workspace
 
-#: Words whose exact counts every worker holds (8 MB), and the filter's greatest size. A fuller filter errs more often; nothing is left out.
-COMMON_WORDS, FILTER_BYTES = 1 << 19, 1 << 26
+#: Words whose exact counts every worker holds (8 MB), and about how much of the filter it holds in a round.
+COMMON_WORDS, FILTER_BYTES = 1 << 19, 1 << 25
+#: Bytes of training text for each shard of the filter, at most.
+SHARD_BYTES = 1 << 25
 #: Bits for each entry, probes, and the factor from one count level to the next.
 BITS, PROBES, FACTOR = 8, 3, 2.0
 #: Weight of the pair's share against the word's own.
@@ -101,36 +104,40 @@ def _places(keys: np.ndarray, level, size) -> Iterator[np.ndarray]:
         yield (value >> np.uint64(20 * probe)) % size
 
 
-def _filter(most: int):
-    """The Bloom filter of a shard's pairs that occur more than once."""
-    def run(table: pa.Table) -> pa.Table:
-        keys, n = (np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table.column(c)]) for c in ("keys", "counts"))
-        keys, n = _summed(keys, n) if len(keys) else (keys, n)
-        keys, level = keys[n > 1], np.floor(np.log(np.maximum(n[n > 1], 1)) / np.log(FACTOR)).astype(np.int64)
-        size = int(min(most * 8, max(64, BITS * int(level.sum()))) // 8 * 8)
-        bits = np.zeros(size, bool)
-        for k in range(1, int(level.max(initial=0)) + 1):
-            for place in _places(keys[level >= k], k, np.uint64(size)):
-                bits[place] = True
-        return pa.table({"shard": table.column("shard")[:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
-    return run
+def _filter(table: pa.Table) -> pa.Table:
+    """The Bloom filter of a shard's pairs: level 1 for one occurrence, and one more for each ``FACTOR``."""
+    keys, n = (np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table.column(c)]) for c in ("keys", "counts"))
+    keys, n = _summed(keys, n) if len(keys) else (keys, n)
+    level = np.floor(np.log(n) / np.log(FACTOR) + 1e-9).astype(np.int64) + 1
+    size = max(64, BITS * int(level.sum()))
+    bits = np.zeros(size, bool)
+    for k in range(1, int(level.max(initial=0)) + 1):
+        for place in _places(keys[level >= k], k, np.uint64(size)):
+            bits[place] = True
+    return pa.table({"shard": table.column("shard")[:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
 
 
 class PairCounts:
-    """All shards' filters behind one lookup."""
+    """The filters of the shards from ``low`` up to ``high`` behind one lookup."""
 
-    def __init__(self, filters: DataFrame, shards: int):
-        self.size, self.start = np.full(shards, 8, np.uint64), np.zeros(shards, np.uint64)
+    def __init__(self, filters: DataFrame, low: int, high: int, shards: int):
+        self.low, self.high, self.shards = low, high, shards
+        self.size, self.start = np.full(high - low, 8, np.uint64), np.zeros(high - low, np.uint64)
         bits = bytearray(1)  # of shards without a filter
-        for row in filters.toLocalIterator():
-            self.start[row["shard"]], self.size[row["shard"]] = len(bits) * 8, len(row["bits"]) * 8
+        for row in filters.where(F.col("shard").between(low, high - 1)).toLocalIterator():
+            self.start[row["shard"] - low], self.size[row["shard"] - low] = len(bits) * 8, len(row["bits"]) * 8
             bits += row["bits"]
         self.bits = np.frombuffer(bits, np.uint8)
 
+    def held(self, pairs: np.ndarray) -> np.ndarray:
+        """Positions of the pairs that belong to these shards."""
+        shard = _shard(pairs, self.shards)
+        return np.flatnonzero((shard >= self.low) & (shard < self.high))
+
     def __call__(self, pairs: np.ndarray) -> np.ndarray:
-        """Estimated counts: 0 for pairs that occur once or never."""
+        """Estimated counts of pairs of these shards: 0 for pairs that never occur."""
         level, open_, k = np.zeros(len(pairs), np.int64), np.arange(len(pairs)), 0
-        shard, keys = _shard(pairs, len(self.size)).astype(np.int64), pairs.astype(np.uint32)
+        shard, keys = _shard(pairs, self.shards).astype(np.int64) - self.low, pairs.astype(np.uint32)
         while len(open_):
             k += 1
             held = np.ones(len(open_), bool)
@@ -139,7 +146,7 @@ class PairCounts:
                 held &= (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
             open_ = open_[held]
             level[open_] = k
-        return np.where(level > 0, FACTOR ** (level + 0.5), 0.0)
+        return np.where(level > 1, FACTOR ** (level - 0.5), level)
 
 
 def _commonest(seen: DataFrame) -> DataFrame:
@@ -154,6 +161,52 @@ def _commonest(seen: DataFrame) -> DataFrame:
     return seen.where(step >= least) if least is not None else seen.limit(0)
 
 
+def _terms(model) -> Callable[[Batches], Batches]:
+    """Each text's sums over the tokens whose pairs lie in the model's shards.
+
+    A token whose own count, or that of the word before it, isn't at hand goes to ``rest``.
+    """
+    def run(batches: Batches) -> Batches:
+        known, counts, size, pair_counts = model.value
+        for batch in _parts(batches):
+            tokens, pairs, starts = _tokens(batch.column("text"))
+            count = np.full(len(tokens), -1.0)
+            if len(known):
+                at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
+                count = np.where(known[at] == tokens, counts[at], -1.0)
+            # The last token is an end, as is the one before each text.
+            before = np.concatenate((tokens[-1:], tokens[:-1]))
+            first = np.concatenate((count[-1:], count[:-1]))
+            first = np.where(first > 0, first, counts.min(initial=len(tokens)))
+            here = pair_counts.held(pairs)
+            seen = pair_counts(pairs[here])
+            tokens, before, count, first = tokens[here], before[here], count[here], first[here]
+            ends = np.searchsorted(here, np.append(starts, len(pairs)))
+            rare, led = count < 0, (first < 0) & (seen > 0)
+            whole = ~rare & ~led
+            alone = (np.maximum(count, 0) + 0.5) / size
+            share = PAIR_WEIGHT * np.minimum(seen / np.maximum(first, 1), 1.0)
+            sums = [np.diff(np.concatenate(([0], np.cumsum(x)))[ends]) for x in (whole, np.where(whole, np.log10(alone), 0.0), np.where(whole, np.log10(share + (1 - PAIR_WEIGHT) * alone), 0.0))]
+            rest = np.flatnonzero(~whole)
+            items = [pa.array(as_long(tokens)[rest], mask=~rare[rest]), pa.array(count[rest], mask=rare[rest]), pa.array(as_long(before)[rest], mask=~led[rest]), pa.array(first[rest], mask=led[rest]), pa.array(seen[rest])]
+            cuts = np.searchsorted(rest, ends).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([*(batch.column(x) for x in ("row", "doc_id", "held_out")), pa.array(np.diff(ends)), *map(pa.array, sums),
+                                              pa.ListArray.from_arrays(pa.array(cuts), pa.StructArray.from_arrays(items, ["hash", "n", "before", "first", "pairs"]))],
+                                             ["row", "doc_id", "held_out", "n_tokens", "known", "base", "both", "rest"])
+    return run
+
+
+def _joined_terms(scored: DataFrame, seen: DataFrame, size: float) -> DataFrame:
+    """The sums' terms of the tokens in ``rest``, with the exact counts of their words and of those before them."""
+    rest = scored.select("row", F.explode("rest").alias("x")).select("row", "x.*")
+    led = rest.where("before is not null").join(seen.toDF("before", "m"), "before", "left").withColumn("first", F.coalesce("m", F.lit(0)).cast("double")).select("row", "hash", "n", "first", "pairs")
+    rare = rest.where("before is null").select(*led.columns).union(led.where("hash is not null")).drop("n").join(seen, "hash", "left").select("row", "n", "first", "pairs")
+    both = rare.union(led.where("hash is null").select("row", "n", "first", "pairs"))
+    alone = (F.coalesce("n", F.lit(0)) + 0.5) / F.lit(size)
+    share = F.when(F.col("first") > 0, F.least(F.col("pairs") / F.col("first"), F.lit(1.0))).otherwise(0.0) * PAIR_WEIGHT
+    return both.select("row", F.col("n").isNotNull().cast("long").alias("known"), F.log10(alone).alias("base"), F.log10(share + (1 - PAIR_WEIGHT) * alone).alias("both"))
+
+
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """Log10 probabilities of whole texts under a model of those not held out.
 
@@ -165,50 +218,32 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     spark = docs.sparkSession
     work = Workspace(spark, "bloom_lm")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counted = docs.where("not held_out").select("text").mapInArrow(_counts(shards), "shard int, hash long, n long, keys binary, counts binary")
-    counted = work.store(counted)
+    training = docs.where("not held_out").select("text")
+    length = training.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-length // SHARD_BYTES))
+    counted = work.store(training.mapInArrow(_counts(shards), "shard int, hash long, n long, keys binary, counts binary"))
     seen = work.store(counted.where("shard is null").groupBy("hash").agg(F.sum("n").alias("n")))
     total, distinct = seen.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    filters = counted.where("shard is not null").select("shard", "keys", "counts").groupBy("shard").applyInArrow(_filter(FILTER_BYTES // shards), "shard int, bits binary")
-    pair_counts = PairCounts(work.store(filters), shards)
+    filters = work.store(counted.where("shard is not null").select("shard", "keys", "counts").groupBy("shard").applyInArrow(_filter, "shard int, bits binary"))
     work.drop(counted)
     common = _commonest(seen).toPandas()
     table = common["hash"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(table)
-    model = spark.sparkContext.broadcast((table[order], common["n"].to_numpy(np.float64)[order], pair_counts))
-    size = total + 0.5 * (distinct + 1)
-
-    def run(batches: Batches) -> Batches:
-        known, counts, pairs_seen = model.value
-        rarest = counts.min(initial=np.inf)
-        key = TaskContext.get().partitionId() << 40
-        for batch in _parts(batches):
-            tokens, pairs, starts = _tokens(batch.column("text"))
-            count = np.full(len(tokens), -1.0)
-            if len(known):
-                at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
-                count = np.where(known[at] == tokens, counts[at], -1.0)
-            first = np.concatenate((count[-1:], count[:-1]))  # the last token is an end, as is the one before each text
-            share = np.minimum(pairs_seen(pairs) / np.where(first > 0, first, max(1.0, rarest if np.isfinite(rarest) else 1.0)), 1.0) * PAIR_WEIGHT
-            common = count >= 0
-            alone = (np.maximum(count, 0) + 0.5) / size
-            base = np.where(common, np.log10(alone), 0.0)
-            both = np.where(common, np.log10(share + (1 - PAIR_WEIGHT) * alone), 0.0)
-            rare = np.flatnonzero(~common)
-            ends = np.searchsorted(rare, np.append(starts, len(tokens))).astype(np.int32)
-            rest = pa.StructArray.from_arrays([pa.array(as_long(tokens)[rare]), pa.array(share[rare])], ["hash", "share"])
-            n = np.diff(np.append(starts, len(tokens)))
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(key, key + len(batch))), batch.column("doc_id"), batch.column("held_out"), pa.array(n), pa.array(np.add.reduceat(common.astype(np.int64), starts)),
-                                              pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(both, starts)), pa.ListArray.from_arrays(pa.array(ends), rest)],
-                                             ["key", "doc_id", "held_out", "n_tokens", "known", "base", "both", "rest"])
-            key += len(batch)
-
-    scored = work.store(docs.mapInArrow(run, "key long, doc_id long, held_out boolean, n_tokens long, known long, base double, both double, rest array<struct<hash: long, share: double>>"))
-    rare = scored.select("key", F.explode("rest").alias("x")).select("key", "x.*").join(seen, "hash", "left")
-    alone = (F.coalesce("n", F.lit(0)) + 0.5) / F.lit(float(size))
-    rare = rare.groupBy("key").agg(F.count("n").alias("more_known"), F.sum(F.log10(alone)).alias("more_base"), F.sum(F.log10(F.col("share") + (1 - PAIR_WEIGHT) * alone)).alias("more_both"))
-    zero = {"more_known": 0, "more_base": 0.0, "more_both": 0.0}
-    out = scored.drop("rest").join(rare, "key", "left").fillna(zero)
-    return out.select("doc_id", "held_out", "n_tokens", (F.col("known") + F.col("more_known")).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-                      (F.col("base") + F.col("more_base")).alias("base_score"), (F.col("both") + F.col("more_both")).alias("score"))
+    size = float(total + 0.5 * (distinct + 1))
+
+    taken = np.zeros(shards, np.int64)
+    for shard, n in filters.select("shard", F.octet_length("bits")).toLocalIterator():
+        taken[shard] = n
+    rows = docs.withColumn("row", F.xxhash64("doc_id", "text", "held_out"))
+    sums = None
+    for low, high in slices(taken, FILTER_BYTES):
+        model = spark.sparkContext.broadcast((table[order], common["n"].to_numpy(np.float64)[order], size, PairCounts(filters, low, high, shards)))
+        scored = work.store(rows.mapInArrow(_terms(model), "row long, doc_id long, held_out boolean, n_tokens long, known long, base double, both double, rest array<struct<hash: long, n: double, before: long, first: double, pairs: double>>"))
+        model.unpersist()
+        part = scored.drop("rest").withColumn("copies", F.lit(int(low == 0))).unionByName(_joined_terms(scored, seen, size), allowMissingColumns=True)
+        sums = part if sums is None else sums.union(part)
+    # Rows that repeat doc_id and text have equal scores; they are summed together and dealt out again.
+    whole = sums.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.sum("copies").alias("copies"), *(F.sum(x).alias(x) for x in ("n_tokens", "known", "base", "both")))
+    each = whole.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return each.select("doc_id", "held_out", (F.col("n_tokens") / F.col("copies")).cast("long").alias("n_tokens"), (F.col("known") / F.col("copies")).cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+                       (F.col("base") / F.col("copies")).alias("base_score"), (F.col("both") / F.col("copies")).alias("score"))
