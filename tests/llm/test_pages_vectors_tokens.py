@@ -114,9 +114,9 @@ def test_text_probabilities(spark):
     assert score_texts(rows.limit(0), F.lit(False)).collect() == []
 
 
-@pytest.mark.parametrize("filter_bytes, common_words", [(1 << 25, 1 << 19), (1, 1 << 19)])
+@pytest.mark.parametrize("filter_bytes, common_words", [(1 << 25, 1 << 19), (1, 20)])
 def test_pair_counts_are_kept_at_any_size(spark, monkeypatch, filter_bytes, common_words):
-    """Single pairs count, and filter blocks change no score."""
+    """Single pairs count, the word before a pair has its exact count, and neither filter blocks nor rare words change a score."""
     monkeypatch.setattr(bloom_lm, "FILTER_BYTES", filter_bytes)
     monkeypatch.setattr(bloom_lm, "COMMON_WORDS", common_words)
     texts = [f"the lead{i % 60} tail{i % 60} of" if i % 2 else f"the of one{i} two{i}" for i in range(1200)]

@@ -177,7 +177,6 @@ def _terms(model) -> Callable[[Batches], Batches]:
             # The last token is an end, as is the one before each text.
             before = np.concatenate((tokens[-1:], tokens[:-1]))
             first = np.concatenate((count[-1:], count[:-1]))
-            first = np.where(first > 0, first, counts.min(initial=len(tokens)))
             here = pair_counts.held(pairs)
             seen = pair_counts(pairs[here])
             tokens, before, count, first = tokens[here], before[here], count[here], first[here]
