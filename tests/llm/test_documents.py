@@ -95,6 +95,14 @@ def test_leaked_items_are_found_and_others_are_not(spark):
     assert all(r.leaks == [] for r in find_leaks(table(spark, texts), spark.createDataFrame([], "item_id long, text string")).collect())
 
 
+def test_leaks_with_one_changed_word_are_found(spark):
+    rng = random.Random(10)
+    item = prose(rng, 40).split()
+    texts = [" ".join([prose(rng, 50), *item[:i], "other", *item[i + 1:], prose(rng, 50)]) for i in range(40)]
+    found = find_leaks(table(spark, texts), spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert [r.doc_id for r in found if not r.leaks] == []
+
+
 def test_quality_of_held_out_texts(spark):
     rng = random.Random(1)
     good = [prose(rng, rng.randrange(20, 200)) for _ in range(150)]

@@ -5,8 +5,8 @@ carry the largest weight of each block.  Every passage of every document is a
 query.  Block-max WAND runs for many passages at once: the largest weights of a
 passage's terms bound the score of all items in a block, and only blocks that can
 reach the threshold, a share of the score an item gives itself, are evaluated.  A
-retrieved item counts as leaked if the passage also holds most of the word
-shingles of its question and of its answer.
+retrieved item counts as leaked if the passage also holds most of the item's word
+shingles and most of its answer's words.
 """
 
 from __future__ import annotations
@@ -55,10 +55,9 @@ class ItemIndex:
 
     @staticmethod
     def _parts(item: np.ndarray) -> list[tuple[int, np.ndarray]]:
-        """Shingles of the question and of the answer, which is the last quarter of the words; shorter parts are one shingle."""
-        cut = len(item) - max(1, len(item) // 4) if len(item) > 1 else 0
-        sizes = [max(1, min(SHINGLE, x)) for x in (cut, len(item) - cut)]
-        return [(size, distinct_sorted(shingles(x, np.array([0, len(x)]), size)[0])) for size, x in zip(sizes, (item[:cut], item[cut:]))]
+        """Shingles of the item, one if it is shorter, and the words of its answer, which is its last quarter. Single words bear a change that breaks all shingles of a short answer."""
+        answer = item[len(item) - max(1, len(item) // 4):] if len(item) else item
+        return [(size, distinct_sorted(shingles(x, np.array([0, len(x)]), size)[0])) for size, x in ((max(1, min(SHINGLE, len(item))), item), (1, answer))]
 
     def search(self, passage: np.ndarray, term: np.ndarray) -> list[tuple[int, int, float]]:
         """All (passage, item, score) with a score of at least ``SHARE``; takes distinct pairs in order of passage."""
@@ -75,10 +74,10 @@ class ItemIndex:
         return found
 
     def overlap(self, item: int, passage: np.ndarray) -> tuple[float, float]:
-        """Shares of the question's and of the answer's shingles that the passage's words hold."""
+        """Shares of the item's shingles and of its answer's words that the passage holds."""
         ends = np.array([0, len(passage)])
-        question, answer = (float(np.isin(part, shingles(passage, ends, size)[0]).mean()) if len(part) else 1.0 for size, part in self.parts[item])
-        return question, answer
+        whole, answer = (float(np.isin(part, shingles(passage, ends, size)[0]).mean()) if len(part) else 1.0 for size, part in self.parts[item])
+        return whole, answer
 
 
 def _leaks(index: ItemIndex, column: pa.Array, percent: int) -> list[list[dict]]:
@@ -118,7 +117,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, percent: int = 75) -> DataFram
     ``items`` has item_id and text; items without a word are ignored.  Texts are
     searched whole, in passages of twice the longest item that overlap by half, so
     no item lies across a cut.  ``percent`` is the least share, in hundredths, of
-    both the question's and the answer's five-word shingles.  White space,
+    the item's five-word shingles (``question`` in the result) and of its answer's
+    words (``answer``).  White space,
     punctuation and A-Z/a-z don't matter.  A text without leaks, also a null one,
     gets an empty array.  The corpus isn't shuffled; items beyond ``INDEX_BYTES``
     are indexed in further blocks.
