@@ -47,6 +47,11 @@ def test_template_parts_of_a_site_are_removed(spark):
     assert {t for t, _ in texts_of(spark, copies)} == {"Same article. On every page."}
 
 
+def test_copies_of_a_page_keep_its_lists(spark):
+    page = "<article><p>An article that a site stores under many addresses.</p><ul><li>its own list</ul></article>"
+    assert {t for t, _ in texts_of(spark, [page] * 12)} == {"An article that a site stores under many addresses. its own list"}
+
+
 def test_nearest_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(4)
     vectors = [(i, [float(x) for x in v]) for i, v in enumerate(rng.normal(size=(150, 6)).round(1))]
