@@ -78,6 +78,12 @@ def test_repeated_lines_stay_once(spark):
     assert drop_repeated_lines(table(spark, [])).collect() == []
 
 
+def test_short_lines_with_one_change_are_repeated(spark):
+    texts = ["Copyright 2019 by the Harbour Museum Society, all rights reserved.", "Copyright 2018 by the Harbour Museum Society, all rights reserved.",
+             "The reading room on the second floor is open from nine to five on all weekdays.", "The reading room on the second floor is open from nine to six on all weekdays."]
+    assert [r.removed_lines for r in drop_repeated_lines(table(spark, texts)).orderBy("doc_id").collect()] == [0, 1, 0, 1]
+
+
 def test_leaked_items_are_found_and_others_are_not(spark):
     rng = random.Random(9)
     items = [prose(rng, n) for n in (12, 25, 60, 40, 3)]

@@ -19,7 +19,8 @@ from vigil.llm.components import connected_components
 from vigil.llm.hashing import as_long, byte_shingles, distinct_sorted, lines_of, mix, text_bytes, words_of
 from vigil.llm.tables import Workspace, may_hold, membership_bits
 
-SHINGLE = 12
+#: Short, so that one changed character leaves a line of 50 similar.
+SHINGLE = 5
 #: With 8 bands of 4 values, two lines of similarity 0.8 meet with odds of 0.985, of 0.9 with odds of 0.9999.
 BANDS, ROWS = 8, 4
 LEAST_WORDS = 5
