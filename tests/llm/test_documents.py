@@ -84,6 +84,17 @@ def test_short_lines_with_one_change_are_repeated(spark):
     assert [r.removed_lines for r in drop_repeated_lines(table(spark, texts)).orderBy("doc_id").collect()] == [0, 1, 0, 1]
 
 
+def test_near_copies_meet_behind_long_boilerplate(spark):
+    """Lines of one long beginning share buckets, and their near copies are found among all others."""
+    rng = random.Random(6)
+    letters = "abcdefghijklmnopqrstuvwxyz "
+    shared = prose(rng, 60)[:300]
+    own = ["".join(rng.choice(letters) for _ in range(45)) for _ in range(300)]
+    texts = [f"{shared} {x}" for x in own] + [f"{shared} {x[:22]}#{x[23:]}" for x in own]
+    removed = [r.removed_lines for r in drop_repeated_lines(table(spark, texts), 90).orderBy("doc_id").collect()]
+    assert sum(removed[:300]) == 0 and sum(removed[300:]) >= 295
+
+
 def test_leaked_items_are_found_and_others_are_not(spark):
     rng = random.Random(9)
     items = [prose(rng, n) for n in (12, 25, 60, 40, 3)]

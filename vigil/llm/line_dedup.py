@@ -2,8 +2,10 @@
 
 A line's MinHash signature is taken over its character shingles (runs of UTF-8
 bytes, A-Z folded).  Lines that agree in a whole band of the signature are
-compared by the exact Jaccard similarity of their shingle sets.  Distributed
-union-find joins similar lines, and one line of each component stays.
+compared by the exact Jaccard similarity of their shingle sets: first with one or
+two others of the band, which joins most groups, then with all that are still in
+other groups.  Distributed union-find joins similar lines, and one line of each
+component stays.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 
 from vigil.llm.components import connected_components
 from vigil.llm.hashing import as_long, byte_shingles, distinct_sorted, lines_of, mix, text_bytes, words_of
+from vigil.llm.set_join import _meetings, _parity, _Sets
 from vigil.llm.tables import Workspace, may_hold, membership_bits
 
 #: Short, so that one changed character leaves a line of 50 similar.
@@ -99,7 +102,7 @@ def _candidates(batches: Batches) -> Batches:
 
 
 def _texts(wanted) -> Callable[[Batches], Batches]:
-    """The lines whose names may be wanted, once per task."""
+    """The lines whose names may be wanted, once per task, with the size and the parity sketch of their shingle sets."""
     def run(batches: Batches) -> Batches:
         seen: set[int] = set()
         for batch in batches:
@@ -109,22 +112,24 @@ def _texts(wanted) -> Callable[[Batches], Batches]:
                 continue
             names, _ = _names(content, cuts)
             found = [i for i in np.flatnonzero(may_hold(wanted.value, names)) if not (names[i] in seen or seen.add(names[i]))]
-            yield pa.RecordBatch.from_arrays([pa.array(as_long(names)[found]), pa.array([content[cuts[i]:cuts[i + 1]].tobytes() for i in found], pa.binary())], ["line", "content"])
+            texts = [content[cuts[i]:cuts[i + 1]] for i in found]
+            sets = [_members(x) for x in texts]
+            yield pa.RecordBatch.from_arrays([pa.array(as_long(names)[found]), pa.array([x.tobytes() for x in texts], pa.binary()), pa.array([len(x) for x in sets], pa.int64()), pa.array([_parity(x) for x in sets], pa.list_(pa.int64()))], ["line", "content", "n", "parity"])
     return run
 
 
+def _members(line: np.ndarray) -> np.ndarray:
+    """A line's distinct shingles, without its line feed."""
+    return distinct_sorted(byte_shingles(line[:-1] if len(line) and line[-1] == 10 else line, SHINGLE))
+
+
 def _similar(percent: int) -> Callable[[Batches], Batches]:
     """The pairs whose shingle sets overlap enough."""
-    def members(content: pa.Scalar) -> np.ndarray:
-        value = np.frombuffer(content.as_buffer(), np.uint8)
-        value = value[:-1] if len(value) and value[-1] == 10 else value
-        return distinct_sorted(byte_shingles(value, SHINGLE))
-
     def run(batches: Batches) -> Batches:
         for batch in batches:
             keep = []
             for left, right in zip(batch.column("left"), batch.column("right")):
-                a, b = members(left), members(right)
+                a, b = (_members(np.frombuffer(x.as_buffer(), np.uint8)) for x in (left, right))
                 both = len(np.intersect1d(a, b, assume_unique=True))
                 keep.append(both > 0 and 100 * both >= percent * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -143,9 +148,26 @@ def repeated_lines(docs: DataFrame, percent: int = 80, work: Workspace | None =
     pairs = work.store(buckets.mapInArrow(_candidates, "a long, b long").distinct())
     needed = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
     wanted = docs.sparkSession.sparkContext.broadcast(membership_bits(needed, F.col("line")))
-    texts = work.store(docs.select("text").mapInArrow(_texts(wanted), "line long, content binary").groupBy("line").agg(F.first("content").alias("content")))
-    compared = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b").select("a", "b", "left", "right")
-    groups = connected_components(compared.mapInArrow(_similar(percent), "a long, b long"), work)
+    texts = docs.select("text").mapInArrow(_texts(wanted), "line long, content binary, n long, parity array<long>")
+    texts = work.store(texts.groupBy("line").agg(*(F.first(x).alias(x) for x in ("content", "n", "parity"))))
+    contents = texts.select("line", "content")
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        compared = pairs.join(contents.toDF("a", "left"), "a").join(contents.toDF("b", "right"), "b").select("a", "b", "left", "right")
+        return work.store(compared.mapInArrow(_similar(percent), "a long, b long"))
+
+    links = similar(pairs)
+    groups = connected_components(links, work)
+    # Every line that shares a bucket was in a pair, so ``texts`` has all that the later searches need.
+    sketches = _Sets(docs, texts.withColumnRenamed("line", "name"), SHINGLE, percent, work)
+    members = lines.select("line", "bands").dropDuplicates(["line"]).join(texts.select("line", "n"), "line")
+    members = work.store(members.select(F.explode("bands").alias("token"), F.col("line").alias("name"), "n"))
+    for nearest in (True, False):
+        sized = members.join(groups.withColumnRenamed("node", "name"), "name", "left").select("token", "name", F.coalesce("component", "name").alias("component"), *(F.col("n").alias(x) for x in ("low", "high", "rest")))
+        more = similar(sketches.possible(_meetings(sized, percent, nearest).select("a", "b").distinct()))
+        if not more.isEmpty():
+            links = links.union(more)
+            groups = connected_components(links, work)
 
     placed = lines.select("doc_id", "row", "at", "line").join(groups.withColumnRenamed("node", "line"), "line", "left").withColumn("line", F.coalesce("component", "line"))
     first = placed.groupBy("line").agg(F.min(F.struct("doc_id", "row", "at")).alias("first"), F.count("*").alias("n")).where("n > 1").select("line", "first")
