@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from vigil.llm.passage_dedup import drop_repeated_passages
 from vigil.llm.periodic_runs import periodic_runs
 from vigil.llm.spelling_variants import spelling_variants
 
@@ -102,3 +103,47 @@ def test_spelling_variants_equal_all_pairs(spark):
 @pytest.mark.parametrize("texts", [[], [None, ""], ["unique letters"]])
 def test_spelling_variants_without_words(spark, texts):
     assert spelling_variants(table(spark, texts)).collect() == []
+
+
+def without_repeated_windows(rows, window=13):
+    """The words left of each (doc_id, text), from a table of every window's smallest document."""
+    words = [(d if d is not None else float("inf"), (t or "").split()) for d, t in rows]
+    first = {}
+    for doc, w in words:
+        for i in range(len(w) - window + 1):
+            key = tuple(w[i:i + window])
+            first[key] = min(first.get(key, doc), doc)
+    left = []
+    for doc, w in words:
+        drop = {j for i in range(len(w) - window + 1) if first[tuple(w[i:i + window])] < doc for j in range(i, i + window)}
+        left.append(([x for j, x in enumerate(w) if j not in drop], len(drop)))
+    return left
+
+
+def test_passages_equal_a_table_of_all_windows(spark):
+    rng = random.Random(6)
+    vocabulary = [a + b for a in "bcdfgklm" for b in ("a", "e", "io", "U")]
+    shared = [" ".join(rng.choice(vocabulary) for _ in range(rng.choice([13, 14, 20, 60]))) for _ in range(12)]
+    texts = [None, "", "a b", "same " * 400, "same " * 12, "same " * 13, "x y " * 300]
+    for _ in range(150):
+        parts = [rng.choice(shared) if rng.random() < 0.5 else " ".join(rng.choice(vocabulary) for _ in range(rng.randint(0, 25))) for _ in range(rng.randint(1, 6))]
+        text = " ".join(parts).split()
+        if text and rng.random() < 0.3:
+            text[rng.randrange(len(text))] = rng.choice(["changed", "BA"])
+        texts.append("\n".join([" ".join(text[:9]), "\t ".join(text[9:])]))
+    texts += texts[20:60] + [texts[30]] * 40
+    rng.shuffle(texts)
+    docs = table(spark, texts).repartition(5)
+    rows = drop_repeated_passages(docs).orderBy("doc_id").collect()
+    expected = without_repeated_windows(list(enumerate(texts)))
+    for text, row, (left, removed) in zip(texts, rows, expected, strict=True):
+        assert (row.text, row.n_words, row.n_removed) == (None if text is None else " ".join(left), len((text or "").split()), removed)
+
+
+def test_passages_of_empty_and_repeated_rows(spark):
+    assert drop_repeated_passages(table(spark, [])).collect() == []
+    text, other = " ".join(map(str, range(20))), " ".join(map(str, range(5, 30)))
+    rows = [(3, text), (3, text), (3, other), (None, text), (None, text + " end"), (4, other)]
+    found = drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = [(d, " ".join(left), removed) for (d, _), (left, removed) in zip(rows, without_repeated_windows(rows))]
+    assert sorted(((r.doc_id, r.text, r.n_removed) for r in found), key=str) == sorted(expected, key=str)

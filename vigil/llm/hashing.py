@@ -86,12 +86,13 @@ def _pieces(content: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int]
         at = end
 
 
-def words(column: pa.Array, punctuation: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def words(column: pa.Array, punctuation: bool = True, folded: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and where each text's words start among them.
 
     Without ``punctuation``, ASCII punctuation separates words as white space does.
+    Unless ``folded``, A-Z and a-z differ.
     """
-    return words_of(*text_bytes(column), _WHITE if punctuation else _APART)
+    return words_of(*text_bytes(column), _WHITE if punctuation else _APART, _FOLDED if folded else _BYTE)
 
 
 def lines_of(content: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,8 +102,8 @@ def lines_of(content: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.append(cuts, len(content)), np.searchsorted(cuts, starts)
 
 
-def words_of(content: np.ndarray, starts: np.ndarray, between: np.ndarray = _WHITE) -> tuple[np.ndarray, np.ndarray]:
-    """``words`` for bytes that are cut at ``starts``."""
+def words_of(content: np.ndarray, starts: np.ndarray, between: np.ndarray = _WHITE, values: np.ndarray = _FOLDED) -> tuple[np.ndarray, np.ndarray]:
+    """``words`` for bytes that are cut at ``starts``, with the value of each byte."""
     found, places = [], []
     for low, high in _pieces(content, starts):
         part = content[low:high]
@@ -115,7 +116,7 @@ def words_of(content: np.ndarray, starts: np.ndarray, between: np.ndarray = _WHI
         first[inner] = ~white[inner]
         last[inner - 1] = ~white[inner - 1]
         begin, end = np.flatnonzero(first), np.flatnonzero(last)
-        total = np.cumsum(_FOLDED[part] * power[:high - low], dtype=np.uint64)
+        total = np.cumsum(values[part] * power[:high - low], dtype=np.uint64)
         before = np.where(begin > 0, total[begin - 1], np.uint64(0))
         found.append(mix((total[end] - before) * back[begin]))
         places.append(begin + low)

@@ -11,6 +11,7 @@ from vigil.llm.decontamination import find_leaks
 from vigil.llm.html_text import main_text
 from vigil.llm.line_dedup import drop_repeated_lines
 from vigil.llm.packing import pack_documents, with_byte_tokens
+from vigil.llm.passage_dedup import drop_repeated_passages
 from vigil.llm.set_join import similar_documents
 from vigil.llm.vector_search import nearest_vectors
 from vigil.llm.warc import archive_pages
@@ -74,3 +75,9 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's record, read back from the archives written for all pages."""
     return archive_pages(_table(spark, folder, "pages"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document repeats from smaller ones in passages of 13 words or more, and a digest of the rest."""
+    left = drop_repeated_passages(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
