@@ -20,9 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigil.llm.hashing import as_long, mix, text_bytes, words
-from vigil.llm.packing import slices
-from vigil.llm.tables import Workspace
+from vigil.llm.hashing import as_long, mix, words
+from vigil.llm.tables import Workspace, in_parts
 
 #: Words of the sequences from which anchors are chosen.
 ANCHOR_WORDS = 4
@@ -40,13 +39,6 @@ PASSAGES = "shard long, doc long, row long, first long, last long, words binary"
 RANGES = "row long, first long, last long"
 
 
-def _parts(batches: Batches) -> Batches:
-    """The same rows in batches of about ``TEXT_BYTES``."""
-    for batch in batches:
-        for low, high in slices(np.diff(text_bytes(batch.column("text"))[1]), TEXT_BYTES):
-            yield batch.slice(low, high - low)
-
-
 class PassageIndex:
     """FM-index of word sequences for windows of a fixed length.
 
@@ -142,7 +134,7 @@ def _passages(column: pa.Array, window: int) -> tuple[np.ndarray, ...]:
 def _anchors(window: int) -> Callable[[Batches], Batches]:
     """Each row's anchors. Those that several rows of the batch have are known to be shared, and go on to other batches only once."""
     def run(batches: Batches) -> Batches:
-        for batch in _parts(batches):
+        for batch in in_parts(batches, TEXT_BYTES):
             _, _, text, _, _, anchor = _passages(batch.column("text"), window)
             row = batch.column("row").to_numpy()[text]
             order = np.lexsort((row, anchor))
@@ -167,7 +159,7 @@ def _shards(window: int, shards: int) -> Callable[[Batches], Batches]:
     The others are known to repeat it; they go without words to shards of their own.
     """
     def run(batches: Batches) -> Batches:
-        for batch in _parts(batches):
+        for batch in in_parts(batches, TEXT_BYTES):
             hashes, starts, text, at, count, anchor = _passages(batch.column("text"), window)
             bounds = np.searchsorted(text, np.arange(len(batch) + 1))
             shared = [np.isin(anchor[a:b], known.values.to_numpy().view(np.uint64)) for known, a, b in zip(batch.column("anchors"), bounds[:-1], bounds[1:])]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.llm.hashing import as_long, mix, text_bytes
-from vigil.llm.tables import Workspace, may_hold, membership_bits
+from vigil.llm.tables import Workspace, in_parts, may_hold, membership_bits
 
 SYMBOLS = 8
 #: Code points from which neighbours are generated at a time.
@@ -51,9 +51,9 @@ def letter_runs(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _counts(letters: int) -> Callable[[Batches], Batches]:
-    """Each batch's words of enough letters, with their counts."""
+    """Each part's words of enough letters, with their counts."""
     def run(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in in_parts(batches):
             found = pc.value_counts(letter_runs(batch.column("text"))[0])
             word, n = found.field("values"), found.field("counts")
             long = pc.greater_equal(pc.utf8_length(word), letters)

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.llm.hashing import text_bytes
+from vigil.llm.packing import slices
 from vigil.session import run_folder
 
 
@@ -57,3 +62,10 @@ def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Which of the unsigned 64-bit keys have their bit set in a bitmap of ``membership_bits``."""
     slot = keys & np.uint64(len(bits) * 8 - 1)
     return (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def in_parts(batches: Iterator[pa.RecordBatch], most: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``most`` bytes of text, one row at least, which bounds a task's memory."""
+    for batch in batches:
+        for low, high in slices(np.diff(text_bytes(batch.column("text"))[1]), most):
+            yield batch.slice(low, high - low)
