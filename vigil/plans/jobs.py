@@ -23,6 +23,7 @@ from vigil.operators.rollup import (
     batch_partials, email_events, logon_events, merge_partials, rollup_user_day,
 )
 from vigil.operators.schema import resolve_aliases
+from vigil.operators.sessions import logon_sessions, mean_session_durations
 from vigil.plans.detect import DetectionSettings, detect, training_split, write_detection
 from vigil.plans.tables import read_table, table_path
 from vigil.session import prepare, run_folder
@@ -345,6 +346,16 @@ def late_arrival_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return late_arrivals(raw_logs.parse_logon(raw))
 
 
+def logon_sessions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Logons paired with the logoffs that end them; sessions and mean durations per user-day are written."""
+    base = run_folder(spark, "logon_sessions")
+    found = logon_sessions(_kept_logon(spark, folder, ["date", "user", "pc", "activity"]))
+    found.write.parquet(f"{base}/sessions")
+    sessions = spark.read.schema(found.schema).parquet(f"{base}/sessions")
+    mean_session_durations(sessions).write.parquet(f"{base}/mean_durations")
+    return sessions
+
+
 def logon_user_day_features_job(spark: SparkSession, folder: str) -> DataFrame:
     """Behaviour features of the user-days rolled up from both raw logs."""
     return feat.activity_features(combined_rollup(spark, folder))

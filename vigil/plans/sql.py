@@ -22,6 +22,7 @@ _LOCATIONS = {
     "rollup_logon_user_day": "operators", "rollup_email_user_day": "operators",
     "combine_log_rollups": "operators", "merge_batch_rollups": "operators",
     "late_arrival_report": "operators", "rollup_activity_export": "operators",
+    "logon_sessions": "operators",
     "ingest_logon_log": "sources", "ingest_email_log": "sources", "ingest_activity_export": "sources",
     "select_useful_columns": "sources", "event_time": "sources",
 }
