@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from vigil.functions.columns import NUMERIC_FEATURES
@@ -20,9 +20,9 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
 
 
-def confusion_counts(scored: DataFrame, label: str = "anomaly_label",
+def confusion_counts(scored: DataFrame | GroupedData, label: str = "anomaly_label",
                      flag: str = "predicted_anomaly") -> DataFrame:
-    """One row: labelled records and tp, fp, fn, tn over records with a non-null label."""
+    """One row, or one per group: labelled records and tp, fp, fn, tn over records with a non-null label."""
     y, p = F.col(label), F.col(flag)
     return scored.agg(
         F.count_if(y.isNotNull()).alias("labelled_records"),

@@ -149,14 +149,16 @@ def user_deltas(df: DataFrame) -> DataFrame:
     })
 
 
-def activity_features(df: DataFrame, cap: int = DEVICE_CAP) -> DataFrame:
+def activity_features(df: DataFrame, cap: int = DEVICE_CAP, baselines: DataFrame | None = None) -> DataFrame:
     """All seventeen numeric features and the capped device for canonical activity rows.
 
+    The users' baselines are those of these rows unless others are given.
+
     Output columns: the input columns in their order (device capped), then
     the twelve derived features in model order.
     """
     activity = normalize_activity(df)
     capped = cap_categories(activity, "device_used", cap)
-    base = user_baselines(activity)
+    base = user_baselines(activity) if baselines is None else baselines
     out = user_deltas(attach_baselines(volume_features(time_features(capped)), base))
     return out.select(*activity.columns, *DERIVED_FEATURES)

@@ -250,17 +250,18 @@ def walk_trees(feature: np.ndarray, cut: np.ndarray, leaf_value: np.ndarray, dep
     n = x.shape[0]
     if n == 0:
         return np.zeros(0)
-    n_trees = feature.shape[0]
-    trees = np.arange(n_trees)[None, :]
-    rows = np.arange(n)[:, None]
-    node = np.ones((n, n_trees), dtype=np.int64)
+    n_trees, slots = feature.shape
+    first = np.arange(n_trees) * slots
+    # A leaf is its own next node: no value lies above its cut.
+    here = np.arange(feature.size).reshape(feature.shape)
+    inner = feature >= 0
+    following = np.where(inner, 2 * here - first[:, None], here).ravel()
+    feature, cut = np.where(inner, feature, 0).ravel(), np.where(inner, cut, np.inf).ravel()
+    values, rows = np.ascontiguousarray(x).ravel(), np.arange(n)[:, None] * x.shape[1]
+    node = np.tile(first + 1, (n, 1))
     for _ in range(depth):
-        f = feature[trees, node]
-        inner = f >= 0
-        value = x[rows, np.where(inner, f, 0)]
-        right = value > cut[trees, node]
-        node = np.where(inner, 2 * node + right, node)
-    mean_h = leaf_value[trees, node].mean(axis=1)
+        node = following.take(node) + (values.take(rows + feature.take(node)) > cut.take(node))
+    mean_h = leaf_value.ravel().take(node).mean(axis=1)
     c = float(average_path_length([psi])[0])
     if c == 0.0:
         return np.full(n, 0.5)

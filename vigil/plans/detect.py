@@ -91,6 +91,12 @@ class DetectionResult:
         """Score distribution, the report for runs without labels."""
         return score_summary(self.scored)
 
+    def finish(self, out: DataFrame, path: str) -> DataFrame:
+        """Write a result of this run, release what the run cached, and read the result back."""
+        out.write.mode("overwrite").parquet(path)
+        self.unpersist()
+        return out.sparkSession.read.schema(out.schema).parquet(path)
+
     def unpersist(self) -> None:
         for df in self._persisted:
             df.unpersist()

@@ -205,6 +205,25 @@ def detect_activity_anomalies_job(spark: SparkSession, folder: str,
                                 "predicted_anomaly", "risk_level")
 
 
+def explain_flagged_records_job(spark: SparkSession, folder: str,
+                                settings: DetectionSettings = DetectionSettings()) -> DataFrame:
+    """What every feature added to the score of each flagged record, over the run's training records."""
+    from vigil.operators.explain import background_vectors, explain_scores
+    result = detect(read_table(spark, folder, "activity_daily"), settings)
+    is_train, _ = training_split(result.features)
+    train = result.features.where(is_train).select(*result.keys, result.preprocessor.vector().alias("features"))
+    background = background_vectors(train, result.forest, result.keys, settings.seed)
+    flagged = result.scored.where("predicted_anomaly = 1")
+    explained = explain_scores(flagged, result.forest, background, result.preprocessor, result.offset, result.keys)
+    return result.finish(explained, f"{run_folder(spark, 'explained')}/contributions")
+
+
+def backtest_detection_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Detection quality per month with baselines and a forest of earlier months only; scored records are written."""
+    from vigil.plans.backtest import backtest
+    return backtest(read_table(spark, folder, "activity_daily"), run_folder(spark, "backtest"))
+
+
 def detection_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
     """Quality and settings of a detection run: label agreement, threshold, top-user count."""
     return detect(read_table(spark, folder, "activity_daily")).metrics()

@@ -44,12 +44,16 @@ class FixedModel:
     cutoffs: Cutoffs
 
 
+def kept_devices(activity: DataFrame, cap: int = DEVICE_CAP) -> tuple[str, ...]:
+    """The most common devices of the activity rows, which keep their own name."""
+    filled = activity.select(F.coalesce(F.col("device_used"), F.lit(UNKNOWN_DEVICE)).alias("d"))
+    return tuple(r["d"] for r in feat.top_values(filled, "d", cap).collect())
+
+
 def freeze(result: DetectionResult, activity: DataFrame) -> FixedModel:
     """Freeze a detection run fitted on ``activity`` (the rows it was fitted on)."""
     base = feat.user_baselines(feat.normalize_activity(activity)).persist()
-    filled = activity.select(F.coalesce(F.col("device_used"), F.lit(UNKNOWN_DEVICE)).alias("d"))
-    kept = tuple(r["d"] for r in feat.top_values(filled, "d", DEVICE_CAP).collect())
-    return FixedModel(base, kept, result.preprocessor, result.forest, result.offset, result.cutoffs)
+    return FixedModel(base, kept_devices(activity), result.preprocessor, result.forest, result.offset, result.cutoffs)
 
 
 def load_model(spark: SparkSession, model_folder: str) -> FixedModel:
