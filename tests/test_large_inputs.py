@@ -34,11 +34,11 @@ def test_constant_and_huge_features_are_scaled(spark):
     assert scales == {"same": 1.0, "large": pytest.approx((2 / 3) ** 0.5 * 1e12)}
 
 
-def test_merged_rollups_add_up_session_lengths(spark):
+def test_merged_rollups_average_session_lengths_and_round_hours_last(spark):
     day = datetime.datetime(2025, 3, 9)
-    schema = ("user_id string, activity_date timestamp_ntz, login_hour int, file_access_count double, email_sent_count double, "
+    schema = ("user_id string, activity_date timestamp_ntz, login_hour double, file_access_count double, email_sent_count double, "
               "device_used string, session_duration_minutes double, failed_login_attempts double, anomaly_label int")
-    one = spark.createDataFrame([("A", day, 9, 1.0, 2.0, "laptop", 120.0, 0.0, 0)], schema)
-    two = spark.createDataFrame([("A", day, 9, 1.0, 2.0, "laptop", 30.0, 0.0, 0), ("B", day, 9, 1.0, 2.0, "laptop", None, 0.0, 0)], schema)
-    got = {r["user_id"]: r["session_duration_minutes"] for r in merge_rollups(one, two).collect()}
-    assert got == {"A": 150.0, "B": None}
+    one = spark.createDataFrame([("A", day, 8.5, 1.0, 2.0, "laptop", 120.0, 0.0, 0)], schema)
+    two = spark.createDataFrame([("A", day, 9.0, 1.0, 2.0, "laptop", 30.0, 0.0, 0), ("B", day, 9.0, 1.0, 2.0, "laptop", None, 0.0, 0)], schema)
+    got = {r["user_id"]: (r["session_duration_minutes"], r["login_hour"]) for r in merge_rollups(one, two).collect()}
+    assert got == {"A": (75.0, 9), "B": (None, 9)}

@@ -1,17 +1,12 @@
 """Global positions and running sums without a single-partition window.
 
 A window with ``orderBy`` but no ``partitionBy`` moves the whole table into
-one task.  Here rows are put into buckets by their first ordering key,
-using bounds from ``percentile_approx`` that are collected once (at most
-``buckets`` values) and applied as a literal, so a row's bucket is a fixed
-function of the row: every pass over the data sees the same split, and
-nothing has to be written out to pin it.  A running sum is taken inside
-each bucket by a partitioned window, and the per-bucket totals (a row per
-bucket) become offsets that are broadcast back.
-
-Rows sharing a first-key value always share a bucket, so a value held by a
-large share of rows makes one large bucket; inputs are therefore counted
-per distinct value first where ties are common (see :func:`average_ranks`).
+one task.  Here rows are split into ranges of all ordering keys together and
+sorted within them, so a first key that half of the rows share is split by
+the next ones.  The sorted table is written once to the shared folder, which
+pins the ranges for later passes; a row's place in it holds its range and
+its position there.  Per-range totals (a row per range) become offsets that are
+broadcast back.
 """
 
 from __future__ import annotations
@@ -22,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigil.functions.storage import stored
+
 
 @dataclass(frozen=True)
 class Key:
@@ -49,66 +46,40 @@ def desc(name: str, nulls_first: bool | None = None) -> Key:
     return Key(name, False, nulls_first)
 
 
-def _buckets(df: DataFrame, buckets: int | None) -> int:
-    if buckets:
-        return buckets
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+_PLACE, _RANGE = "__place", "__range"
 
 
-def _bucket_of(value: Column, bounds: Column, key: Key) -> Column:
-    """Bucket index in sort order: nulls at their end, then values by the bounds."""
-    count = F.size(bounds)
-    below = F.size(F.filter(bounds, lambda b: b <= value))
-    idx = below if key.ascending else count - below
-    null_slot = F.lit(-1) if key.nulls_go_first else count + 1
-    return F.when(value.isNull(), null_slot).otherwise(idx)
+def _placed(df: DataFrame, order: Sequence[Key], ranges: int | None) -> DataFrame:
+    """The rows, written in ``order``, with the number of their range and their place in it from 0."""
+    ranges = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    sorts = [k.sort() for k in order]
+    placed = df.repartitionByRange(ranges, *sorts).sortWithinPartitions(*sorts).withColumn(_PLACE, F.monotonically_increasing_id())
+    return stored(placed, "ranked").withColumns({_RANGE: F.shiftright(_PLACE, 33), _PLACE: F.col(_PLACE).bitwiseAND((1 << 33) - 1)})
 
 
-def _literal_array(values: list, element_type: str) -> Column:
-    return F.lit(values) if values else F.array().cast(f"array<{element_type}>")
+def _offsets(placed: DataFrame, sums: dict[str, Column]) -> DataFrame:
+    """For each range the sum of each weight over all earlier ranges."""
+    totals = placed.groupBy(_RANGE).agg(*[F.sum(weight).alias(name) for name, weight in sums.items()])
+    before = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    return F.broadcast(totals.select(_RANGE, *[F.coalesce(F.sum(name).over(before), F.lit(0)).alias(name) for name in sums]))
 
 
-def prefix_sums(df: DataFrame, order: Sequence[Key], weight: Column, out: str,
-                group: str | None = None, buckets: int | None = None, accuracy: int = 1_000) -> DataFrame:
-    """Add ``out``: the running sum of ``weight`` in ``order``, current row included.
+def running_sums(df: DataFrame, order: Sequence[Key], sums: dict[str, Column], ranges: int | None = None) -> DataFrame:
+    """Add the running sum of each weight in ``order``, the row itself included, under the weight's name.
 
-    With ``group`` the sum restarts in each group (the number of groups must
-    be small, as one bound list per group is collected).  ``order`` should
-    be a total order (end it with a unique key) so that the result does not
-    depend on how rows are split.
+    ``order`` should be a total order (end it with a unique key) so that the
+    result does not depend on how rows are split.
     """
-    n = _buckets(df, buckets)
-    first = order[0]
-    element_type = df.schema[first.name].dataType.simpleString()
-    probs = [i / n for i in range(1, n)]
-    w = df.withColumn("__w", weight.cast("long"))
-    quantile = F.percentile_approx(F.col(first.name), probs or [0.5], accuracy)
-    if group is None:
-        found = (w.agg(quantile.alias("__b")).first()["__b"] or []) if probs else []
-        bounds = _literal_array(sorted(set(found)), element_type)
-    else:
-        rows = w.groupBy(group).agg(quantile.alias("__b")).collect() if probs else []
-        pairs = [x for r in rows if r[group] is not None
-                 for x in (F.lit(r[group]), _literal_array(sorted(set(r["__b"] or [])), element_type))]
-        empty = _literal_array([], element_type)
-        bounds = F.coalesce(F.try_element_at(F.create_map(*pairs), F.col(group)), empty) if pairs else empty
-    parts = [group, "__bucket"] if group else ["__bucket"]
-    sorts = [k.sort() for k in order]
-    bucketed = w.withColumn("__bucket", _bucket_of(F.col(first.name), bounds, first))
-    local = bucketed.withColumn("__run", F.sum("__w").over(
-        Window.partitionBy(*parts).orderBy(*sorts).rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    totals = bucketed.groupBy(*parts).agg(F.sum("__w").alias("__total"))
-    spec = Window.partitionBy(group) if group else Window
-    before = spec.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("__offset", F.coalesce(F.sum("__total").over(before), F.lit(0)))
-    return (local.join(F.broadcast(offsets.select(*parts, "__offset")), parts)
-                 .withColumn(out, F.col("__offset") + F.col("__run"))
-                 .drop("__w", "__bucket", "__run", "__offset"))
-
-
-def global_row_number(df: DataFrame, order: Sequence[Key], out: str, buckets: int | None = None) -> DataFrame:
+    placed = _placed(df, order, ranges)
+    within = Window.partitionBy(_RANGE).orderBy(_PLACE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = placed.withColumns({f"__{name}": F.sum(weight).over(within) for name, weight in sums.items()})
+    return local.join(_offsets(placed, sums), _RANGE).select(*df.columns, *[(F.col(name) + F.col(f"__{name}")).alias(name) for name in sums])
+
+
+def global_row_number(df: DataFrame, order: Sequence[Key], out: str, ranges: int | None = None) -> DataFrame:
     """Add ``out`` = 1, 2, ... in ``order`` over the whole table (a total order is required)."""
-    return prefix_sums(df, order, F.lit(1), out, buckets=buckets)
+    placed = _placed(df, order, ranges)
+    return placed.join(_offsets(placed, {out: F.lit(1)}), _RANGE).select(*df.columns, (F.col(out) + F.col(_PLACE) + 1).alias(out))
 
 
 def top_n_ranked(df: DataFrame, order: Sequence[Column], n: int, out: str = "rank") -> DataFrame:
@@ -119,17 +90,3 @@ def top_n_ranked(df: DataFrame, order: Sequence[Column], n: int, out: str = "ran
     """
     top = df.orderBy(*order).limit(n)
     return top.withColumn(out, F.row_number().over(Window.orderBy(*order)).cast("int"))
-
-
-def average_ranks(df: DataFrame, group: str, value: str, out: str, buckets: int | None = None) -> DataFrame:
-    """Average ranks (ties share the mean position) of ``value`` within each ``group``.
-
-    Returns one row per distinct ``(group, value)`` with ``out``.  Rows are
-    first counted per distinct value, so heavy ties cost nothing; running
-    counts are then taken per group in value buckets.  The number of groups
-    must be small.
-    """
-    counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("__cnt"))
-    running = prefix_sums(counts, [asc(value)], F.col("__cnt"), "__cum", group=group, buckets=buckets)
-    before = F.col("__cum") - F.col("__cnt")
-    return running.select(group, value, (before + (F.col("__cnt") + 1) / 2.0).alias(out))

@@ -7,7 +7,9 @@ scheme the cluster is configured for.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from vigil.session import run_folder
 
 
 def _fs(spark: SparkSession, path: str):
@@ -53,3 +55,10 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table that is read several times to a fresh run folder; nothing stays cached in the session."""
+    path = f"{run_folder(df.sparkSession, name)}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -7,13 +7,15 @@ zero count gives 0 rather than an error.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from vigil.functions.columns import NUMERIC_FEATURES
+from vigil.functions.parsing import nan_to_null
 from vigil.functions.quantiles import exact_quantiles
-from vigil.functions.ranking import average_ranks, top_n_ranked
+from vigil.functions.ranking import asc, running_sums, top_n_ranked
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -109,42 +111,45 @@ def score_summary(scored: DataFrame, score: str = "anomaly_score", **kwargs) ->
 
 def feature_association(features: DataFrame, score: str = "anomaly_score",
                         columns: Sequence[str] = NUMERIC_FEATURES,
-                        buckets: int | None = None) -> DataFrame:
+                        ranges: int | None = None) -> DataFrame:
     """Spearman correlation of each numeric feature with the score, strongest first.
 
     For each feature only its non-null rows count, and both the feature and
     the score are ranked over exactly those rows (average ranks for ties).
-    The table is unpivoted to (feature, value, score); ranks come from
-    distributed running counts, and the Pearson correlation of the ranks is
-    a grouped aggregate.  Features with fewer than two distinct values or an
-    undefined correlation are left out.
+    Running counts over the distinct scores rank the score for all features at
+    once; the ranks are then summed per distinct feature value, which is all
+    that the correlation needs.  Features with fewer than two distinct values
+    or an undefined correlation are left out.
     """
+    spark = features.sparkSession
     present = [c for c in columns if c in features.columns]
-    if not present:
-        return features.sparkSession.createDataFrame(
-            [], "rank int, feature string, abs_correlation double, correlation double, variance double")
-    long = features.select(
-        F.col(score).cast("double").alias("__score"),
-        F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
-                             for c in present])).alias("__kv"),
-    ).select(F.col("__kv.feature").alias("feature"), F.col("__kv.value").alias("value"), "__score")
-    long = long.where(F.col("value").isNotNull() & ~F.isnan("value") & F.col("__score").isNotNull())
-    rx = average_ranks(long, "feature", "value", "rank_x", buckets)
-    ry = average_ranks(long.select(F.col("feature").alias("__f"), F.col("__score").alias("__s")),
-                       "__f", "__s", "rank_y", buckets)
-    joined = (long.join(rx, ["feature", "value"])
-                  .join(ry, (F.col("feature") == F.col("__f")) & (F.col("__score") == F.col("__s")))
-                  .select("feature", "value", "rank_x", "rank_y"))
-    stats = joined.groupBy("feature").agg(
-        F.count_distinct("value").alias("distinct_values"),
-        F.covar_samp("rank_x", "rank_y").alias("cov"),
-        F.stddev_samp("rank_x").alias("sx"),
-        F.stddev_samp("rank_y").alias("sy"),
-        F.var_samp("value").alias("variance"),
-    )
-    corr = F.try_divide(F.col("cov"), F.col("sx") * F.col("sy"))
-    result = (stats.where(F.col("distinct_values") >= 2)
-                   .withColumn("correlation", corr)
+    rows = features.select(F.col(score).cast("double").alias("__score"), *[nan_to_null(F.col(c).cast("double")).alias(c) for c in present])
+    rows = rows.where("__score is not null")
+    spans = rows.agg(F.count(F.lit(1)), *[F.struct(F.count(c).alias("n"), F.min(c).alias("low"), F.max(c).alias("high"), F.var_samp(c).alias("variance")).alias(c) for c in present]).first()
+    varied = {c: spans[c] for c in present if spans[c]["n"] and spans[c]["low"] < spans[c]["high"]}
+    if not varied:
+        return spark.createDataFrame([], "rank int, feature string, abs_correlation double, correlation double, variance double")
+
+    def centred(before: Column, count: Column, rows: Column) -> Column:
+        """The average rank of ``count`` tied rows, less the mean rank of all."""
+        return before - count + (count + 1) / 2 - (rows + 1) / 2
+
+    counts = rows.groupBy("__score").agg(*[F.count(c).alias(f"n_{c}") for c in varied])
+    running = running_sums(counts, [asc("__score")], {f"upto_{c}": F.col(f"n_{c}") for c in varied}, ranges)
+    ranks = running.select("__score", *[centred(F.col(f"upto_{c}"), F.col(f"n_{c}"), F.lit(x["n"])).alias(f"y_{c}") for c, x in varied.items()])
+    each = F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value"), F.col(f"y_{c}").alias("y")) for c in varied]))
+    values = rows.join(ranks, "__score").select(each).where("value is not null").groupBy("feature", "value").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("y").alias("y"), F.sum(F.col("y") * F.col("y")).alias("yy"))
+
+    names = sorted(varied)
+    before = accumulate((varied[c]["n"] for c in names), initial=0)
+    totals = spark.createDataFrame([(c, start, varied[c]["n"], varied[c]["variance"]) for c, start in zip(names, before)],
+                                   "feature string, start long, rows long, variance double")
+    placed = running_sums(values, [asc("feature"), asc("value")], {"upto": F.col("n")}, ranges).join(F.broadcast(totals), "feature")
+    x = centred(F.col("upto") - F.col("start"), F.col("n"), F.col("rows"))
+    stats = placed.withColumn("x", x).groupBy("feature", "variance").agg(
+        F.sum(F.col("x") * F.col("y")).alias("xy"), F.sum(F.col("n") * F.col("x") * F.col("x")).alias("xx"), F.sum("yy").alias("yy"))
+    result = (stats.withColumn("correlation", F.try_divide(F.col("xy"), F.sqrt("xx") * F.sqrt("yy")))
                    .where(F.col("correlation").isNotNull() & ~F.isnan("correlation"))
                    .withColumn("abs_correlation", F.abs("correlation")))
     order = [F.col("abs_correlation").desc(), F.col("variance").desc(), F.col("feature").asc()]

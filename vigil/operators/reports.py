@@ -142,35 +142,36 @@ def contamination_sweep(scored: DataFrame, levels: Sequence[float] | None = None
                         label: str = "anomaly_label", score: str = "anomaly_score", **kwargs) -> DataFrame:
     """Flags, tiers and label agreement for each contamination level (default 0.01..0.30).
 
-    All thresholds come from one quantile computation; the counts for every
-    level are conditional sums in one pass over the scores.
+    All thresholds come from one quantile computation.  Records are then
+    counted once by the interval between cutoffs that their score lies in, and
+    the counts for every level are running sums over these few intervals.
     """
     levels = [round(0.01 * i, 2) for i in range(1, 31)] if levels is None else list(levels)
     for c in levels:
         check_contamination(c)
-    probs = [1.0 - c for c in levels] + [0.75]
-    qs = exact_quantiles(scored, {score: probs}, **kwargs)[score]
-    q75 = qs[-1]
+    qs = exact_quantiles(scored, {score: [1.0 - c for c in levels] + [0.75]}, **kwargs)[score]
+    cuts = sorted({q for q in qs if q is not None})
     s, y = F.col(score), F.col(label)
-    exprs = []
-    for i, (c, t) in enumerate(zip(levels, qs[:-1])):
-        flag = s > F.lit(t)
-        exprs += [
-            F.count_if(flag).alias(f"f{i}"),
-            F.count_if(s >= F.lit(t)).alias(f"h{i}"),
-            F.count_if((s < F.lit(t)) & (s >= F.lit(q75))).alias(f"m{i}"),
-            F.count_if(flag & (y == 1)).alias(f"tp{i}"),
-            F.count_if(flag & (y == 0)).alias(f"fp{i}"),
-            F.count_if(~flag & (y == 1)).alias(f"fn{i}"),
-        ]
-    row = scored.agg(*exprs).first()
+    # Interval 2i lies below cutoff i, interval 2i + 1 is the cutoff itself.  Most records leave at the first branch.
+    interval = F.when(s.isNull(), None)
+    for i, cut in enumerate(cuts):
+        interval = interval.when(s < F.lit(cut), 2 * i).when(s == F.lit(cut), 2 * i + 1)
+    counted = scored.groupBy(interval.otherwise(2 * len(cuts)).alias("interval")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(y == 1).alias("bad"), F.count_if(y == 0).alias("good")).where("interval is not null").collect()
+
+    def total(of: str, low: int, high: int = 2 * len(cuts)) -> int:
+        """Records of the intervals from ``low`` to ``high``."""
+        return sum(r[of] for r in counted if low <= r["interval"] <= high)
+
+    place = {cut: 2 * i + 1 for i, cut in enumerate(cuts)}
     rows = []
-    for i, (c, t) in enumerate(zip(levels, qs[:-1])):
-        tp, fp, fn = row[f"tp{i}"], row[f"fp{i}"], row[f"fn{i}"]
+    for c, t in zip(levels, qs[:-1]):
+        at, quartile = place.get(t, 0), place.get(qs[-1], 0)
+        tp, fp, fn = total("bad", at + 1), total("good", at + 1), total("bad", 0, at)
         prec = tp / (tp + fp) if tp + fp else 0.0
         rec = tp / (tp + fn) if tp + fn else 0.0
         f1 = 2 * tp / (2 * tp + fp + fn) if 2 * tp + fp + fn else 0.0
-        rows.append((float(c), t, row[f"f{i}"], row[f"h{i}"], row[f"m{i}"], float(prec), float(rec), float(f1)))
+        rows.append((float(c), t, total("n", at + 1), total("n", at), total("n", quartile, at - 1), float(prec), float(rec), float(f1)))
     return scored.sparkSession.createDataFrame(
         rows, "contamination double, threshold double, flagged bigint, high_records bigint, "
               "medium_records bigint, precision double, recall double, f1_score double")

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from vigil.functions.columns import CANONICAL_COLUMNS, DEVICE_CAP, NUMERIC_FEATURES
 from vigil.functions.quantiles import approx_quantiles
+from vigil.functions.storage import stored
 from vigil.operators import features as feat
 from vigil.operators import preprocess as prep
 from vigil.operators.forest import ForestSettings, collect_forest, fit_isolation_forest, score_vectors
-from vigil.operators.risk import filter_scored, top_users, user_risk_table
+from vigil.operators.risk import filter_scored, user_risk_table
 from vigil.operators.rollup import (
     batch_partials, email_events, logon_events, merge_partials, rollup_user_day,
 )
@@ -99,7 +100,7 @@ def inject_missing_values_job(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- preprocessing
 
 def _features_and_train(spark: SparkSession, folder: str):
-    feats = feat.activity_features(read_table(spark, folder, "activity_daily")).persist()
+    feats = stored(feat.activity_features(read_table(spark, folder, "activity_daily")), "features")
     is_train, _ = training_split(feats)
     return feats, feats.where(is_train)
 
@@ -187,9 +188,10 @@ def score_isolation_forest_job(spark: SparkSession, folder: str, contamination:
     """Forest score per record, shifted by the training 1 - c quantile."""
     from vigil.functions.quantiles import exact_quantile
     feats, _, vectors, nodes, psi = _fitted_forest(spark, folder)
-    forest = collect_forest(nodes.persist(), psi)
+    forest = collect_forest(nodes, psi)
     is_train, _ = training_split(feats)
-    scored = score_vectors(vectors.withColumn("__train", is_train), forest, out="__s").persist()
+    scored = score_vectors(vectors.withColumn("__train", is_train), forest, out="__s")
+    scored = stored(scored.select("record_id", "__train", "__s"), "scores")
     offset = exact_quantile(scored.where(F.col("__train")), "__s", 1.0 - contamination)
     return scored.select("record_id", (F.col("__s") - F.lit(offset)).alias("anomaly_score"))
 
@@ -199,10 +201,11 @@ def score_isolation_forest_job(spark: SparkSession, folder: str, contamination:
 def detect_activity_anomalies_job(spark: SparkSession, folder: str,
                                   settings: DetectionSettings = DetectionSettings()) -> DataFrame:
     """Score, flag and tier every activity record; writes scored records, top users and metrics."""
+    base = run_folder(spark, "detect_activity")
     result = detect(read_table(spark, folder, "activity_daily"), settings)
-    write_detection(result, run_folder(spark, "detect_activity"))
-    return result.scored.select("record_id", "user_id", "activity_date", "anomaly_score",
-                                "predicted_anomaly", "risk_level")
+    write_detection(result, base)
+    return result.finish(result.scored.select("record_id", "user_id", "activity_date", "anomaly_score",
+                                              "predicted_anomaly", "risk_level"), f"{base}/scores")
 
 
 def explain_flagged_records_job(spark: SparkSession, folder: str,
@@ -226,7 +229,8 @@ def backtest_detection_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def detection_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
     """Quality and settings of a detection run: label agreement, threshold, top-user count."""
-    return detect(read_table(spark, folder, "activity_daily")).metrics()
+    result = detect(read_table(spark, folder, "activity_daily"))
+    return result.finish(result.metrics(), f"{run_folder(spark, 'detection_metrics')}/metrics")
 
 
 def seed_stability_job(spark: SparkSession, folder: str, seeds=(1, 2, 3, 4, 5)) -> DataFrame:
@@ -237,14 +241,15 @@ def seed_stability_job(spark: SparkSession, folder: str, seeds=(1, 2, 3, 4, 5))
     """
     from vigil.operators.evaluate import binary_metrics
     activity = read_table(spark, folder, "activity_daily")
-    feats = feat.activity_features(activity).persist()
+    feats = stored(feat.activity_features(activity), "features")
     is_train, _ = training_split(feats)
     shared = prep.fit_preprocessor(feats.where(is_train))
-    rows, first = [], None
+    rows, first, base = [], None, run_folder(spark, "seed_stability")
     for seed in seeds:
         r = detect(feats, DetectionSettings(seed=seed), features_ready=True, preprocessor=shared)
-        flagged_ids = r.scored.where(F.col("predicted_anomaly") == 1).select("record_id").persist()
+        flagged_ids = r.scored.where(F.col("predicted_anomaly") == 1).select("record_id")
         m = binary_metrics(r.scored).first()
+        flagged_ids = r.finish(flagged_ids, f"{base}/flagged_{seed}")
         n_flagged = flagged_ids.count()
         if first is None:
             first, first_n = flagged_ids, n_flagged
@@ -397,7 +402,8 @@ def detect_logon_upload_job(spark: SparkSession, folder: str,
     rollup_user_day(logon_events(kept)).write.mode("overwrite").parquet(f"{base}/user_day")
     result = detect(spark.read.parquet(f"{base}/user_day"), settings, keys=("user_id", "activity_date"))
     write_detection(result, f"{base}/detection")
-    return result.scored.select(*ROLLUP_COLUMNS, "anomaly_score", "predicted_anomaly", "risk_level")
+    return result.finish(result.scored.select(*ROLLUP_COLUMNS, "anomaly_score", "predicted_anomaly", "risk_level"),
+                         f"{base}/scores")
 
 
 def detect_uploaded_log_job(spark: SparkSession, folder: str,
@@ -413,7 +419,8 @@ def detect_uploaded_log_job(spark: SparkSession, folder: str,
     result = detect_uploaded_log(prepare(spark), table_path(folder, "email_log"), "parquet", infer_counts=True,
                                  settings=settings, rollup_path=f"{base}/user_day")
     write_detection(result, f"{base}/detection")
-    return result.scored.select(*ROLLUP_COLUMNS, "anomaly_score", "predicted_anomaly", "risk_level")
+    return result.finish(result.scored.select(*ROLLUP_COLUMNS, "anomaly_score", "predicted_anomaly", "risk_level"),
+                         f"{base}/scores")
 
 
 def detection_findings_job(spark: SparkSession, folder: str,
@@ -423,7 +430,7 @@ def detection_findings_job(spark: SparkSession, folder: str,
     base = run_folder(spark, "findings")
     result = detect(read_table(spark, folder, "activity_daily"), settings)
     write_detection(result, f"{base}/detection")
-    return write_findings(result, f"{base}/reports")
+    return result.finish(write_findings(result, f"{base}/reports"), f"{base}/findings")
 
 
 def detect_combined_upload_job(spark: SparkSession, folder: str,
@@ -439,7 +446,8 @@ def detect_combined_upload_job(spark: SparkSession, folder: str,
     combined_rollup(spark, folder).write.mode("overwrite").parquet(f"{base}/user_day")
     result = detect(spark.read.parquet(f"{base}/user_day"), settings, keys=("user_id", "activity_date"))
     write_detection(result, f"{base}/detection")
-    return result.scored.select(*ROLLUP_COLUMNS, "anomaly_score", "predicted_anomaly", "risk_level")
+    return result.finish(result.scored.select(*ROLLUP_COLUMNS, "anomaly_score", "predicted_anomaly", "risk_level"),
+                         f"{base}/scores")
 
 
 def rollup_activity_export_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -464,7 +472,8 @@ def detect_activity_export_job(spark: SparkSession, folder: str,
     canonical.write.mode("overwrite").parquet(f"{base}/activity")
     result = detect(spark.read.parquet(f"{base}/activity"), settings, keys=())
     write_detection(result, f"{base}/detection")
-    return result.scored.select(*CANONICAL_COLUMNS, "Notes", "anomaly_score", "predicted_anomaly", "risk_level")
+    return result.finish(result.scored.select(*CANONICAL_COLUMNS, "Notes", "anomaly_score", "predicted_anomaly", "risk_level"),
+                         f"{base}/scores")
 
 
 def dashboard_triage_job(spark: SparkSession, folder: str, contamination: float = 0.08,
@@ -498,13 +507,15 @@ def dashboard_triage_job(spark: SparkSession, folder: str, contamination: float
                             F.lit(kpi["total_anomalies"]).alias("total_anomalies"),
                             F.lit(kpi["anomaly_pct"]).alias("anomaly_pct"),
                             F.lit(result.threshold).alias("threshold"))
+        rows = result.finish(rows, f"{run_folder(spark, 'dashboard')}/{source}")
         out = rows if out is None else out.unionByName(rows)
     return out
 
 
 def top_users_of_detection(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most suspicious users of a full detection run."""
-    return top_users(detect(read_table(spark, folder, "activity_daily")).scored)
+    result = detect(read_table(spark, folder, "activity_daily"))
+    return result.finish(result.top_users(), f"{run_folder(spark, 'top_users')}/top_users")
 
 
 def upsert_user_day_rollup_job(spark: SparkSession, folder: str, stop_after: int | None = None) -> DataFrame:
@@ -522,4 +533,5 @@ def upsert_user_day_rollup_job(spark: SparkSession, folder: str, stop_after: int
     UserDayUpsert(spark, root).run(events, batches, stop_after=first)
     resumed = UserDayUpsert(spark, root)
     resumed.run(events, batches)
+    events.unpersist()
     return resumed.table()
