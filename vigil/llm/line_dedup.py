@@ -1,9 +1,9 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in a corpus.
 
 A line's MinHash signature is taken over its character shingles (runs of UTF-8
-bytes, A-Z folded).  Lines that agree in a whole band of the signature are
-compared by the exact Jaccard similarity of their shingle sets: first with one or
-two others of the band, which joins most groups, then with all that are still in
+bytes, A-Z folded).  Lines that agree in a whole band of the signature and in most of
+its values are compared by the exact Jaccard similarity of their shingle sets: first
+with one other of the band, which joins most groups, then with all that are still in
 other groups.  Distributed union-find joins similar lines, and one line of each
 component stays.
 """
@@ -19,14 +19,18 @@ from pyspark.sql import functions as F
 
 from vigil.llm.components import connected_components
 from vigil.llm.hashing import as_long, byte_shingles, distinct_sorted, lines_of, mix, text_bytes, words_of
-from vigil.llm.set_join import _meetings, _parity, _Sets
-from vigil.llm.tables import Workspace, may_hold, membership_bits
+from vigil.llm.set_join import _meetings, _starts
+from vigil.llm.tables import Workspace, in_parts, may_hold, membership_bits
 
 #: Short, so that one changed character leaves a line of 50 similar.
 SHINGLE = 5
 #: With 8 bands of 4 values, two lines of similarity 0.8 meet with odds of 0.985, of 0.9 with odds of 0.9999.
 BANDS, ROWS = 8, 4
+#: Signature values that must agree before texts are compared. Of lines of similarity 0.8 that share a band, about 2 in 10,000 agree in fewer.
+AGREEING = 19
 LEAST_WORDS = 5
+#: Entries of a bucket up to which those without a partner are left out; of larger ones all stay.
+BUCKET = 2048
 _SEEDS = np.random.Generator(np.random.PCG64(7)).integers(0, 2**32, (2, BANDS * ROWS), dtype=np.uint32) | np.uint32(1)
 _PART = 1 << 17
 
@@ -42,9 +46,9 @@ def _names(content: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return mix(total[starts[1:]] - total[starts[:-1]] + count.astype(np.uint64)), count
 
 
-def _bands(content: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """The band values of each line; all of its shingles count, and a line shorter than one has its only one."""
-    out = np.zeros((len(cuts) - 1, BANDS), np.uint64)
+def _bands(content: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The band values of each line, and four bits of every signature value; all of its shingles count, and a line shorter than one has its only one."""
+    out, sketch = np.zeros((len(cuts) - 1, BANDS), np.uint64), np.zeros((len(cuts) - 1, 2), np.uint64)
     low = 0
     while low < len(cuts) - 1:
         high = max(low + 1, int(np.searchsorted(cuts, cuts[low] + _PART, "right")) - 1)
@@ -63,12 +67,26 @@ def _bands(content: np.ndarray, cuts: np.ndarray) -> np.ndarray:
             for row in range(ROWS):
                 value = mix(value * np.uint64(31) + least[band * ROWS + row])
             out[low:high, band] = value
+        for i in range(BANDS * ROWS):
+            sketch[low:high, i % 2] |= (mix(least[i]) & np.uint64(15)) << np.uint64(4 * (i // 2))
         low = high
-    return out
+    return out, sketch
+
+
+def _agree(a1: np.ndarray, a2: np.ndarray, b1: np.ndarray, b2: np.ndarray) -> np.ndarray:
+    """Whether enough signature values agree, by their four bits."""
+    apart = 0
+    for x in (a1 ^ b1, a2 ^ b2):
+        x = x.view(np.uint64)
+        x = x | (x >> np.uint64(2))
+        apart = apart + np.bitwise_count((x | (x >> np.uint64(1))) & np.uint64(0x1111111111111111)).astype(np.int64)
+    return BANDS * ROWS - apart >= AGREEING
 
 
 def _signatures(batches: Batches) -> Batches:
-    for batch in batches:
+    """Every line's document and name; a task gives each distinct line's bands and sketches once."""
+    seen: set[int] = set()
+    for batch in in_parts(batches):
         content, starts = text_bytes(batch.column("text"))
         cuts, first = lines_of(content, starts)
         if len(cuts) < 2:
@@ -76,33 +94,46 @@ def _signatures(batches: Batches) -> Batches:
         names, count = _names(content, cuts)
         keep = np.flatnonzero(count >= LEAST_WORDS)
         row = np.repeat(np.arange(len(starts) - 1), np.diff(first))
-        bands = as_long(_bands(content, cuts)[keep].ravel())
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row[keep])), batch.column("row").take(pa.array(row[keep])), pa.array((np.arange(len(row)) - first[row])[keep].astype(np.int32)),
-                                          pa.array(as_long(names)[keep]), pa.ListArray.from_arrays(pa.array(np.arange(len(keep) + 1, dtype=np.int32) * BANDS), pa.array(bands))], ["doc_id", "row", "at", "line", "bands"])
-
-
-def _candidates(batches: Batches) -> Batches:
-    """Pairs of each line with its bucket's first line and with its neighbour; rows come ordered by band value and line."""
-    last = None
+        bands, sketch = _bands(content, cuts)
+        new = np.array([not (x in seen or seen.add(x)) for x in names[keep].tolist()], bool)
+        ends = np.concatenate(([0], np.cumsum(new))).astype(np.int32) * BANDS
+        yield pa.RecordBatch.from_arrays([*(batch.column(x).take(pa.array(row[keep])) for x in ("doc_id", "row")), pa.array((np.arange(len(row)) - first[row])[keep].astype(np.int32)), pa.array(as_long(names)[keep]),
+                                          pa.ListArray.from_arrays(pa.array(ends), pa.array(as_long(bands[keep][new].ravel()))), *(pa.array(as_long(sketch[keep, k].copy()), mask=~new) for k in (0, 1))], ["doc_id", "row", "at", "line", "bands", "s1", "s2"])
+
+
+def _partnered(batches: Batches) -> Batches:
+    """The entries of each bucket that agree with another one; rows come ordered by band value and line."""
+    names = ["band", "line", "s1", "s2"]
+
+    def close(columns: list[np.ndarray]) -> pa.RecordBatch:
+        repeated = np.zeros(len(columns[0]), bool)
+        repeated[1:] = (columns[0][1:] == columns[0][:-1]) & (columns[1][1:] == columns[1][:-1])
+        columns = [x[~repeated] for x in columns]
+        size = np.diff(np.append(_starts(columns[:1]), len(columns[0])))
+        left = np.repeat(np.cumsum(size), size) - np.arange(size.sum())  # entries from this one to its bucket's end
+        keep = np.repeat(size > BUCKET, size)
+        i, step = np.flatnonzero((left > 1) & ~keep), 1
+        while len(i):
+            hit = i[_agree(columns[2][i], columns[3][i], columns[2][i + step], columns[3][i + step])]
+            keep[hit] = keep[hit + step] = True
+            step += 1
+            i = i[left[i] > step]
+        return pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in columns], names)
+
+    held = None
     for batch in batches:
-        band, line = batch.column("band").to_numpy(), batch.column("line").to_numpy()
-        if not len(band):
-            continue
-        first = np.maximum.accumulate(np.where(np.concatenate(([True], band[1:] != band[:-1])), np.arange(len(band)), 0))
-        lead, before = line[first], np.concatenate((line[:1], line[:-1]))
-        before[first == np.arange(len(band))] = line[first][first == np.arange(len(band))]
-        if last is not None and last[0] == band[0]:
-            lead = np.where(first == 0, last[2], lead)
-            before[0] = last[1]
-        last = band[-1], line[-1], lead[-1]
-        a, b = np.tile(line, 2), np.concatenate((lead, before))
-        keep = a != b
-        pairs = np.unique(np.stack((np.minimum(a, b)[keep], np.maximum(a, b)[keep])), axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+        columns = [batch.column(x).to_numpy() for x in names]
+        held = columns if held is None else [np.concatenate(x) for x in zip(held, columns)]
+        last = int(_starts(held[:1])[-1]) if len(held[0]) else 0
+        if last:
+            yield close([x[:last] for x in held])
+            held = [x[last:] for x in held]
+    if held is not None and len(held[0]):
+        yield close(held)
 
 
 def _texts(wanted) -> Callable[[Batches], Batches]:
-    """The lines whose names may be wanted, once per task, with the size and the parity sketch of their shingle sets."""
+    """The lines whose names may be wanted, once per task."""
     def run(batches: Batches) -> Batches:
         seen: set[int] = set()
         for batch in batches:
@@ -113,8 +144,7 @@ def _texts(wanted) -> Callable[[Batches], Batches]:
             names, _ = _names(content, cuts)
             found = [i for i in np.flatnonzero(may_hold(wanted.value, names)) if not (names[i] in seen or seen.add(names[i]))]
             texts = [content[cuts[i]:cuts[i + 1]] for i in found]
-            sets = [_members(x) for x in texts]
-            yield pa.RecordBatch.from_arrays([pa.array(as_long(names)[found]), pa.array([x.tobytes() for x in texts], pa.binary()), pa.array([len(x) for x in sets], pa.int64()), pa.array([_parity(x) for x in sets], pa.list_(pa.int64()))], ["line", "content", "n", "parity"])
+            yield pa.RecordBatch.from_arrays([pa.array(as_long(names)[found]), pa.array([x.tobytes() for x in texts], pa.binary())], ["line", "content"])
     return run
 
 
@@ -143,31 +173,24 @@ def repeated_lines(docs: DataFrame, percent: int = 80, work: Workspace | None =
     """
     work = work or Workspace(docs.sparkSession, "line_dedup")
     width = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lines = work.store(docs.select("doc_id", "row", "text").mapInArrow(_signatures, "doc_id long, row long, at int, line long, bands array<long>"))
-    buckets = lines.select(F.explode("bands").alias("band"), "line").repartition(width, "band").sortWithinPartitions("band", "line")
-    pairs = work.store(buckets.mapInArrow(_candidates, "a long, b long").distinct())
-    needed = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
-    wanted = docs.sparkSession.sparkContext.broadcast(membership_bits(needed, F.col("line")))
-    texts = docs.select("text").mapInArrow(_texts(wanted), "line long, content binary, n long, parity array<long>")
-    texts = work.store(texts.groupBy("line").agg(*(F.first(x).alias(x) for x in ("content", "n", "parity"))))
-    contents = texts.select("line", "content")
-
-    def similar(pairs: DataFrame) -> DataFrame:
-        compared = pairs.join(contents.toDF("a", "left"), "a").join(contents.toDF("b", "right"), "b").select("a", "b", "left", "right")
-        return work.store(compared.mapInArrow(_similar(percent), "a long, b long"))
-
-    links = similar(pairs)
-    groups = connected_components(links, work)
-    # Every line that shares a bucket was in a pair, so ``texts`` has all that the later searches need.
-    sketches = _Sets(docs, texts.withColumnRenamed("line", "name"), SHINGLE, percent, work)
-    members = lines.select("line", "bands").dropDuplicates(["line"]).join(texts.select("line", "n"), "line")
-    members = work.store(members.select(F.explode("bands").alias("token"), F.col("line").alias("name"), "n"))
-    for nearest in (True, False):
-        sized = members.join(groups.withColumnRenamed("node", "name"), "name", "left").select("token", "name", F.coalesce("component", "name").alias("component"), *(F.col("n").alias(x) for x in ("low", "high", "rest")))
-        more = similar(sketches.possible(_meetings(sized, percent, nearest).select("a", "b").distinct()))
-        if not more.isEmpty():
-            links = links.union(more)
+    lines = work.store(docs.select("doc_id", "row", "text").mapInArrow(_signatures, "doc_id long, row long, at int, line long, bands array<long>, s1 long, s2 long"))
+    buckets = lines.where("s1 is not null").select(F.explode("bands").alias("band"), "line", "s1", "s2").repartition(width, "band").sortWithinPartitions("band", "line")
+    entries = work.store(buckets.mapInArrow(_partnered, "band long, line long, s1 long, s2 long"))
+    wanted = docs.sparkSession.sparkContext.broadcast(membership_bits(entries.select("line").distinct(), F.col("line")))
+    texts = work.store(docs.select("text").mapInArrow(_texts(wanted), "line long, content binary").groupBy("line").agg(F.first("content").alias("content")))
+    members = entries.select(F.col("band").alias("token"), F.col("line").alias("name"), "s1", "s2", *(F.lit(1).cast("long").alias(x) for x in ("low", "high", "rest")))
+
+    links = groups = None
+    for nearest in (True, True, False):
+        placed = members.withColumn("component", F.col("name")) if groups is None else members.join(groups.withColumnRenamed("node", "name"), "name", "left").withColumn("component", F.coalesce("component", "name"))
+        pairs = _meetings(placed, percent, nearest, _agree).select("a", "b").distinct()
+        compared = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b").select("a", "b", "left", "right")
+        more = work.store(compared.mapInArrow(_similar(percent), "a long, b long"))
+        if groups is None or not more.isEmpty():
+            links = more if links is None else links.union(more)
             groups = connected_components(links, work)
+    work.drop(entries)
+    work.drop(texts)
 
     placed = lines.select("doc_id", "row", "at", "line").join(groups.withColumnRenamed("node", "line"), "line", "left").withColumn("line", F.coalesce("component", "line"))
     first = placed.groupBy("line").agg(F.min(F.struct("doc_id", "row", "at")).alias("first"), F.count("*").alias("n")).where("n > 1").select("line", "first")

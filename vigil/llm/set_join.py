@@ -40,6 +40,8 @@ BLOCK = 20_000
 LONG = 256
 
 Batches = Iterator[pa.RecordBatch]
+#: Whether the sketches of entries i and j agree: takes both sketches of i, then those of j.
+Alike = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
 def _parity(members: np.ndarray) -> np.ndarray:
@@ -250,19 +252,21 @@ class _Sets:
         return self.overlap(self.possible(pairs)).where(f"both * {100 + self.percent} >= {self.percent} * (n1 + n2)").select("a", "b")
 
 
-def _across(percent: int, nearest: bool) -> Callable[[Batches], Batches]:
+def _across(percent: int, nearest: bool, alike: Alike | None = None) -> Callable[[Batches], Batches]:
     """Pairs of a list's entries that belong to different groups and can be similar; holds one block of one list.
 
-    ``nearest`` gives each entry only one such entry, if there is any.
+    ``nearest`` gives each entry only one such entry, if there is any.  ``alike``
+    compares the entries' sketches, too.
     """
-    names = ["name", "component", "own", "low", "high", "rest", "token", "x", "y"]
+    names = ["name", "component", "own", "low", "high", "rest", "token", "x", "y", *(["s1", "s2"] if alike else [])]
 
     def allowed(columns: list[np.ndarray], i, j) -> np.ndarray:
         """Whether entries i and j (positions, or one and a slice) belong to different groups and can be similar."""
-        _, group, own, low, high, rest, _, x, y = columns
+        _, group, own, low, high, rest, _, x, y, *sketch = columns
         near = (group[i] != group[j]) & (low[j] * percent <= high[i] * 100) & (low[i] * percent <= high[j] * 100)
         near &= np.minimum(rest[i], rest[j]) * (100 + percent) >= percent * (low[i] + low[j])
-        return near & ((own[i] != own[j]) | (x[i] == y[i]))
+        near &= (own[i] != own[j]) | (x[i] == y[i])
+        return near & alike(*(s[k] for k in (i, j) for s in sketch)) if alike else near
 
     def short(columns: list[np.ndarray], length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs within many short lists, by their distance in the list."""
@@ -290,7 +294,7 @@ def _across(percent: int, nearest: bool) -> Callable[[Batches], Batches]:
         return tuple(order[np.concatenate(found, axis=1)])
 
     def pairs(columns: list[np.ndarray]) -> pa.RecordBatch:
-        start = np.append(_starts(columns[6:]), len(columns[0]))
+        start = np.append(_starts(columns[6:9]), len(columns[0]))
         length = np.diff(start)
         small = np.repeat(length <= LONG, length)
         where = np.flatnonzero(small)
@@ -309,7 +313,7 @@ def _across(percent: int, nearest: bool) -> Callable[[Batches], Batches]:
         for batch in batches:
             columns = [batch.column(x).to_numpy().astype(np.int64) for x in names]
             held = columns if held is None else [np.concatenate(x) for x in zip(held, columns)]
-            last = int(_starts(held[6:])[-1]) if len(held[0]) else 0
+            last = int(_starts(held[6:9])[-1]) if len(held[0]) else 0
             if last:
                 yield pairs([x[:last] for x in held])
                 held = [x[last:] for x in held]
@@ -327,18 +331,20 @@ def _starts(keys: list[np.ndarray]) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def _meetings(entries: DataFrame, percent: int, nearest: bool = False) -> DataFrame:
+def _meetings(entries: DataFrame, percent: int, nearest: bool = False, alike: Alike | None = None) -> DataFrame:
     """Distinct pairs (a, b) of different groups that some list holds and whose sizes and positions allow enough overlap.
 
+    With ``alike``, entries have sketches s1 and s2, which must agree by it.
+
     A list of more than ``BLOCK`` entries is dealt to several tasks, one for each two of its blocks.
     """
     width = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     mixed = entries.groupBy("token").agg(F.count("*").alias("blocks"), F.min("component").alias("c1"), F.max("component").alias("c2"))
     mixed = mixed.where("c1 != c2").select("token", F.ceil(F.col("blocks") / BLOCK).alias("blocks"))
     dealt = entries.join(mixed, "token").withColumn("own", F.expr("pmod(name, blocks)")).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-    dealt = dealt.select("token", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "name", "component", "own", "low", "high", "rest")
+    dealt = dealt.select("token", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "name", "component", "own", "low", "high", "rest", *(["s1", "s2"] if alike else []))
     return (dealt.repartition(width, "token", "x", "y").sortWithinPartitions("token", "x", "y", "low")
-            .mapInArrow(_across(percent, nearest), "a long, b long, a_group long, b_group long").distinct())
+            .mapInArrow(_across(percent, nearest, alike), "a long, b long, a_group long, b_group long").distinct())
 
 
 def similar_documents(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFrame:
