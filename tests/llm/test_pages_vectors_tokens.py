@@ -6,6 +6,7 @@ import base64
 import hashlib
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -17,7 +18,7 @@ from vigil.llm.bloom_lm import score_texts
 from vigil.llm.html_text import main_text
 from vigil.llm.token_files import document_lengths
 from vigil.llm.vector_search import nearest_vectors
-from vigil.llm.warc import archive_pages, read_record, write_archives
+from vigil.llm.warc import archive_pages, parse_record, read_record, write_archives
 
 
 def texts_of(spark, pages):
@@ -32,6 +33,8 @@ def test_main_text_of_single_pages(spark):
         "<div class='ad'>buy</div><div>text</div><div id=comments><article>me too</article></div>": "text",
         "<main><aside>x</aside>y<script>var t='</p>';</script><style>p{}</style><form>z</form>&eacute;&#x41;&nbsp;b</main>tail": "y éA b",
         "<article><p>cut <b>off": "cut off", "<!-- <p>no</p> --><p>yes</p><noscript>no</noscript>": "yes",
+        "<div class='content has-sidebar'><p>kept</p><section class=share-prices>prices</section><div class='x Cookie-Banner'>ok?</div></div>": "kept prices",
+        "<div id=no-comments>text</div><div id=site_footer>end</div>": "text",
         "<article><table><tr><td>a<td>b</table><ul><li>c<li>d</ul></article>": "a b c d",
         "<p>" + "long " * 50_000 + "</p>": ("long " * 50_000).strip(),
     }
@@ -79,6 +82,8 @@ def test_archives_round_trip(spark, tmp_path):
         want.append((i, len(data), base64.b32encode(hashlib.sha1(data).digest()).decode(), "response" if ref == i else "revisit", None if ref == i else ref))
     assert got == sorted(want)
     for r in write_archives(pages.where("page_id = 7"), str(tmp_path)).collect():
+        fields, _ = parse_record(read_record(str(tmp_path), r.archive, r.frame, r.offset, r.length))
+        assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", fields["WARC-Date"])
         assert read_record(str(tmp_path), r.archive, r.frame, r.offset, r.length).endswith(b"\r\n\r\nlast\r\n\r\n\r\n\r\n")
     assert archive_pages(pages.limit(0)).collect() == []
 
@@ -136,8 +141,17 @@ def test_pair_counts_are_kept_at_any_size(spark, monkeypatch, filter_bytes, comm
 
     def score(x):
         level = [2 ** (math.floor(math.log2(pairs[p])) + 0.5) if pairs[p] > 1 else pairs[p] for p in zip(x, x[1:])]
-        return sum(math.log10(0.2 * min(n / max(seen[a], 1), 1) + 0.8 * (seen[b] + 0.5) / size) for n, a, b in zip(level, x, x[1:]))
+        return sum(math.log10(0.2 * min(n, seen[a], seen[b]) / max(seen[a], 1) + 0.8 * (seen[b] + 0.5) / size) for n, a, b in zip(level, x, x[1:]))
     want = {i: score(x) for (i, _), x in zip(docs, tokens)}
     # The filter errs upwards only, and seldom.
     assert all(got[i].score > x - 1e-6 for i, x in want.items())
     assert np.mean([got[i].score == pytest.approx(x) for i, x in want.items()]) > 0.9
+
+
+def test_words_that_never_occurred_get_no_pair_counts(spark):
+    """A false positive of the filter can't lift a pair whose second word is new."""
+    texts = [f"often word{i} other{i * 7 % 900}" for i in range(3_000)]
+    docs = [*enumerate(texts), *((i, f"often new{i}") for i in range(3_000, 8_000))]
+    rows = score_texts(spark.createDataFrame(docs, "doc_id long, text string"), F.col("doc_id") >= 3_000)
+    scores = [r.score for r in rows.where("held_out").collect()]
+    assert len(scores) == 5_000 and max(scores) - min(scores) < 1e-9

@@ -181,6 +181,9 @@ def _terms(model) -> Callable[[Batches], Batches]:
             seen = pair_counts(pairs[here])
             tokens, before, count, first = tokens[here], before[here], count[here], first[here]
             ends = np.searchsorted(here, np.append(starts, len(pairs)))
+            # A pair can't occur more often than its words, whatever the filter says.
+            for n in (count, first):
+                seen = np.where(n < 0, seen, np.minimum(seen, n))
             rare, led = count < 0, (first < 0) & (seen > 0)
             whole = ~rare & ~led
             alone = (np.maximum(count, 0) + 0.5) / size
@@ -202,7 +205,8 @@ def _joined_terms(scored: DataFrame, seen: DataFrame, size: float) -> DataFrame:
     rare = rest.where("before is null").select(*led.columns).union(led.where("hash is not null")).drop("n").join(seen, "hash", "left").select("row", "n", "first", "pairs")
     both = rare.union(led.where("hash is null").select("row", "n", "first", "pairs"))
     alone = (F.coalesce("n", F.lit(0)) + 0.5) / F.lit(size)
-    share = F.when(F.col("first") > 0, F.least(F.col("pairs") / F.col("first"), F.lit(1.0))).otherwise(0.0) * PAIR_WEIGHT
+    pairs = F.least("pairs", F.coalesce("n", F.lit(0)).cast("double"), "first")
+    share = F.when(F.col("first") > 0, pairs / F.col("first")).otherwise(0.0) * PAIR_WEIGHT
     return both.select("row", F.col("n").isNotNull().cast("long").alias("known"), F.log10(alone).alias("base"), F.log10(share + (1 - PAIR_WEIGHT) * alone).alias("both"))
 
 

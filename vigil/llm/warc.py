@@ -12,6 +12,7 @@ import hashlib
 import struct
 import uuid
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 import zstandard
@@ -34,10 +35,10 @@ def _location(folder: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:/") else f"file://{folder}")
 
 
-def record_bytes(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
-    """One WARC 1.1 record; with ``refers_to``, a revisit that leaves the payload out."""
+def record_bytes(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+    """One WARC 1.1 record of a UTC time such as 2025-01-31T12:00:00Z; with ``refers_to``, a revisit that leaves the payload out."""
     revisit = refers_to is not None
-    head = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
+    head = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>", f"WARC-Date: {date}",
             "WARC-Target-URI: " + " ".join((url or "").split()), f"WARC-Payload-Digest: sha1:{_digest(payload)}", f"X-Payload-Length: {len(payload)}"]
     if revisit:
         head += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", f"WARC-Refers-To: <urn:page:{refers_to}>"]
@@ -112,11 +113,13 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
     The payload is the html in UTF-8 (null: empty).  Of equal payloads of at least
     ``least_bytes`` bytes the smallest page_id gets the response and the others
     refer to it; rows that repeat that page_id are responses too, as are rows
-    without a page_id whose payload no other page has.  ``folder`` must be reachable
+    without a page_id whose payload no other page has.  Pages carry no time of their
+    own, so all records have the time of this call.  ``folder`` must be reachable
     from all executors.  The index is lazy: store it before using it twice.
     """
     system, path = _location(folder)
     system.create_dir(path, recursive=True)
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
     rows = rows.withColumn("digest", F.sha1(F.encode("html", "utf-8")))
     first = rows.where(F.octet_length("html") >= least_bytes).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first")
@@ -131,7 +134,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
                     writer.close()
                     writer = None
                 writer = writer or _Writer(folder)
-                record = record_bytes(page_id, url, html.encode(), refers_to)
+                record = record_bytes(page_id, url, html.encode(), refers_to, date)
                 index.append((page_id, writer.name, *writer.add(record), len(record)))
             if index:
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*index), (pa.int64(), pa.string(), pa.int32(), pa.int64(), pa.int64()))], ["page_id", "archive", "frame", "offset", "length"])
