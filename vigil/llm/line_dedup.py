@@ -133,7 +133,7 @@ def _partnered(batches: Batches) -> Batches:
 
 
 def _texts(wanted) -> Callable[[Batches], Batches]:
-    """The lines whose names may be wanted, once per task."""
+    """The lines whose names may be wanted, once per task, with the size of their shingle sets."""
     def run(batches: Batches) -> Batches:
         seen: set[int] = set()
         for batch in batches:
@@ -144,7 +144,7 @@ def _texts(wanted) -> Callable[[Batches], Batches]:
             names, _ = _names(content, cuts)
             found = [i for i in np.flatnonzero(may_hold(wanted.value, names)) if not (names[i] in seen or seen.add(names[i]))]
             texts = [content[cuts[i]:cuts[i + 1]] for i in found]
-            yield pa.RecordBatch.from_arrays([pa.array(as_long(names)[found]), pa.array([x.tobytes() for x in texts], pa.binary())], ["line", "content"])
+            yield pa.RecordBatch.from_arrays([pa.array(as_long(names)[found]), pa.array([x.tobytes() for x in texts], pa.binary()), pa.array([len(_members(x)) for x in texts], pa.int64())], ["line", "content", "n"])
     return run
 
 
@@ -154,13 +154,16 @@ def _members(line: np.ndarray) -> np.ndarray:
 
 
 def _similar(percent: int) -> Callable[[Batches], Batches]:
-    """The pairs whose shingle sets overlap enough."""
+    """The pairs whose shingle sets overlap enough; rows with one ``b`` mostly follow each other."""
     def run(batches: Batches) -> Batches:
+        last, b = None, np.zeros(0, np.uint64)
         for batch in batches:
             keep = []
-            for left, right in zip(batch.column("left"), batch.column("right")):
-                a, b = (_members(np.frombuffer(x.as_buffer(), np.uint8)) for x in (left, right))
-                both = len(np.intersect1d(a, b, assume_unique=True))
+            for name, left, right in zip(batch.column("b").to_pylist(), batch.column("left"), batch.column("right")):
+                if name != last:
+                    last, b = name, _members(np.frombuffer(right.as_buffer(), np.uint8))
+                a = _members(np.frombuffer(left.as_buffer(), np.uint8))
+                both = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum()) if len(b) else 0
                 keep.append(both > 0 and 100 * both >= percent * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
     return run
@@ -177,18 +180,30 @@ def repeated_lines(docs: DataFrame, percent: int = 80, work: Workspace | None =
     buckets = lines.where("s1 is not null").select(F.explode("bands").alias("band"), "line", "s1", "s2").repartition(width, "band").sortWithinPartitions("band", "line")
     entries = work.store(buckets.mapInArrow(_partnered, "band long, line long, s1 long, s2 long"))
     wanted = docs.sparkSession.sparkContext.broadcast(membership_bits(entries.select("line").distinct(), F.col("line")))
-    texts = work.store(docs.select("text").mapInArrow(_texts(wanted), "line long, content binary").groupBy("line").agg(F.first("content").alias("content")))
+    texts = work.store(docs.select("text").mapInArrow(_texts(wanted), "line long, content binary, n long").groupBy("line").agg(F.first("content").alias("content"), F.first("n").alias("n")))
     members = entries.select(F.col("band").alias("token"), F.col("line").alias("name"), "s1", "s2", *(F.lit(1).cast("long").alias(x) for x in ("low", "high", "rest")))
 
-    links = groups = None
-    for nearest in (True, True, False):
+    def linked(groups: DataFrame | None, nearest: bool) -> DataFrame:
+        """Links between lines of different groups: for each entry one at most, or all."""
         placed = members.withColumn("component", F.col("name")) if groups is None else members.join(groups.withColumnRenamed("node", "name"), "name", "left").withColumn("component", F.coalesce("component", "name"))
         pairs = _meetings(placed, percent, nearest, _agree).select("a", "b").distinct()
-        compared = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b").select("a", "b", "left", "right")
-        more = work.store(compared.mapInArrow(_similar(percent), "a long, b long"))
-        if groups is None or not more.isEmpty():
-            links = more if links is None else links.union(more)
+        compared = pairs.join(texts.toDF("a", "left", "na"), "a").join(texts.toDF("b", "right", "nb"), "b")
+        compared = compared.where(f"100 * least(na, nb) >= {percent} * greatest(na, nb)").select("a", "b", "left", "right")
+        return work.store(compared.mapInArrow(_similar(percent), "a long, b long"))
+
+    links = linked(None, True)
+    groups, total = connected_components(links, work), links.count()
+    # One comparison an entry joins groups two by two.  Once that finds little, all that is left is compared.
+    nearest = total > 0
+    while True:
+        more = linked(groups, nearest)
+        found = more.count()
+        if found:
+            links, total = links.union(more), total + found
             groups = connected_components(links, work)
+        if not nearest:
+            break
+        nearest = found * 50 > total
     work.drop(entries)
     work.drop(texts)
 
