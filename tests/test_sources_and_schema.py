@@ -117,3 +117,10 @@ def test_prepare_pins_a_non_utc_session(spark):
         assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_csv_scan_keeps_line_breaks_in_quoted_cells(spark, tmp_path):
+    from vigil.sources.csv import scan_csv
+    (tmp_path / "notes.csv").write_text('user,note,files\na,"first\nsecond",3\nb,plain,4\n')
+    rows = scan_csv(spark, str(tmp_path / "notes.csv")).orderBy("user").collect()
+    assert [tuple(r) for r in rows] == [("a", "first\nsecond", 3), ("b", "plain", 4)]
