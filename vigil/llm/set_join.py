@@ -30,10 +30,10 @@ from vigil.llm.components import connected_components
 from vigil.llm.hashing import as_long, distinct_sorted, mix, shingles, words
 from vigil.llm.tables import Workspace, may_hold, membership_bits
 
-#: Entries of the table that puts common shingles last. It only orders work; results don't depend on it.
-COMMON_SHINGLES = 1 << 18
-#: Shingles that a task counts at a time to find common ones, and how often one must occur among them.
-COUNTED, COMMON = 1 << 21, 4
+#: Slots of the table of counts that puts common shingles last, and slots in one of its rows. It only orders work; results don't depend on it.
+SLOTS, PIECE = 1 << 24, 1 << 16
+#: Shingles that a task counts at a time.
+COUNTED = 1 << 21
 #: Entries of an inverted list that a task compares with each other or with as many others.
 BLOCK = 20_000
 #: Entries from which a list is walked by itself.
@@ -71,37 +71,56 @@ def _long(value: int) -> int:
 
 
 def _describe(size: int) -> Callable[[Batches], Batches]:
-    """Per document its set's size and name (kind 0); common shingles with their counts (kind 1)."""
+    """Per document its set's size, name and sketch (piece null); and how many different sets of the task have a shingle on each slot, in pieces."""
+    names = ["piece", "doc_id", "n", "name", "parity", "counts"]
+
     def run(batches: Batches) -> Batches:
-        held, n = [], 0
+        table, seen, held, n = np.zeros(SLOTS, np.uint8), set(), [], 0
 
-        def common() -> pa.RecordBatch:
-            values, counts = np.unique(np.concatenate(held), return_counts=True)
-            keep = counts >= COMMON
-            rows = int(keep.sum())
-            return pa.RecordBatch.from_arrays([pa.array(np.ones(rows, np.int32)), pa.nulls(rows, pa.int64()), pa.array(counts[keep]), pa.array(as_long(values[keep])), pa.nulls(rows, pa.list_(pa.int64()))], ["kind", "doc_id", "n", "name", "parity"])
+        def count() -> None:
+            slots, more = np.unique(np.concatenate(held) & np.uint64(SLOTS - 1), return_counts=True)
+            table[slots] = np.minimum(table[slots] + more, 255)
 
         for batch in batches:
-            sizes, names, parity = [], [], []
+            sizes, identities, parity = [], [], []
             for members in _sets(batch, size):
+                name = _long(_identity(members)) if len(members) else None
                 sizes.append(len(members))
-                names.append(_long(_identity(members)) if len(members) else None)
+                identities.append(name)
                 parity.append(_parity(members))
+                if name is None or name in seen:
+                    continue
+                seen.add(name)
                 held.append(members)
                 n += len(members)
                 if n >= COUNTED:
-                    yield common()
+                    count()
                     held, n = [], 0
-            yield pa.RecordBatch.from_arrays([pa.array(np.zeros(len(sizes), np.int32)), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array(parity, pa.list_(pa.int64()))], ["kind", "doc_id", "n", "name", "parity"])
+            rows = len(sizes)
+            yield pa.RecordBatch.from_arrays([pa.nulls(rows, pa.int32()), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(identities, pa.int64()), pa.array(parity, pa.list_(pa.int64())), pa.nulls(rows, pa.binary())], names)
         if n:
-            yield common()
+            count()
+        if seen:
+            rows = SLOTS // PIECE
+            pieces = [pa.compress(x.tobytes(), "zstd", asbytes=True) for x in table.reshape(rows, PIECE)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(rows, dtype=np.int32)), *(pa.nulls(rows, pa.int64()) for _ in range(3)), pa.nulls(rows, pa.list_(pa.int64())), pa.array(pieces, pa.binary())], names)
     return run
 
 
-def _postings(size: int, percent: int, common) -> Callable[[Batches], Batches]:
+def _levels(batches: Batches) -> Batches:
+    """Add up the tasks' counts of each piece; a byte a slot holds 12 times the binary logarithm."""
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for piece, counts in zip(batch.column("piece").to_pylist(), batch.column("counts")):
+            counts = np.frombuffer(pa.decompress(counts.as_buffer(), PIECE, "zstd"), np.uint8)
+            total[piece] = total.get(piece, 0) + counts.astype(np.int64)
+    levels = [np.minimum(12 * np.log2(1 + x), 255).astype(np.uint8).tobytes() for x in total.values()]
+    yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array(levels, pa.binary())], ["piece", "levels"])
+
+
+def _postings(size: int, percent: int, levels) -> Callable[[Batches], Batches]:
     """The prefix of each distinct set of a task: its members from the rarest on."""
     def run(batches: Batches) -> Batches:
-        table, rank = common.value
         seen: set[int] = set()
         for batch in batches:
             parts = []
@@ -111,11 +130,7 @@ def _postings(size: int, percent: int, common) -> Callable[[Batches], Batches]:
                 if name is None or name in seen:
                     continue
                 seen.add(name)
-                order = members >> np.uint64(1)
-                if len(table):
-                    at = np.minimum(np.searchsorted(table, members), len(table) - 1)
-                    known = table[at] == members
-                    order[known] = np.uint64(1 << 63) + rank[at[known]]
+                order = (levels.value[members & np.uint64(SLOTS - 1)].astype(np.uint64) << np.uint64(56)) | (members >> np.uint64(8))
                 length = n - (n * percent + 99) // 100 + 1
                 first = np.argsort(order, kind="stable")[:length]
                 parts.append((members[first], np.full(length, name, np.uint64), np.full(length, n, np.int32), np.arange(length, dtype=np.int32)))
@@ -135,8 +150,8 @@ def _lists(percent: int) -> Callable[[Batches], Batches]:
     """Walk the inverted lists in order of shingle and set size.
 
     Gives back the entries of lists with more than one set (pair false), and for
-    each set the pairs with the list's first set and with its neighbour (pair
-    true).  Holds one entry and one list head between batches.
+    each set how often (n) it meets a list's first set or its neighbour, other
+    (pair true).  Holds one entry and one list head between batches.
     """
     names = ["token", "name", "n", "at"]
 
@@ -173,9 +188,8 @@ def _lists(percent: int) -> Callable[[Batches], Batches]:
                 a = np.concatenate((name[later], name[later]))
                 b = np.concatenate((lead[0][later], name[later - 1]))
                 good = (a != b) & _possible(percent, np.tile(n[later], 2), np.tile(at[later], 2), np.concatenate((lead[1][later], n[later - 1])), np.concatenate((lead[2][later], at[later - 1])))
-                pairs = np.unique(np.stack((np.minimum(a, b)[good], np.maximum(a, b)[good])), axis=1)
-                zero = np.zeros(pairs.shape[1], np.int32)
-                yield rows(True, pairs[0], pairs[0], zero, zero, pairs[1])
+                pairs, met = np.unique(np.stack((a[good], b[good])), axis=1, return_counts=True)
+                yield rows(True, pairs[0], pairs[0], met.astype(np.int32), np.zeros(len(met), np.int32), pairs[1])
             held, shared, head = [x[-1:] for x in new], bool(same[-2]) if size > 1 else shared, [x[-1] for x in lead]
         if held is not None and shared:
             yield rows(False, *held, held[1])
@@ -362,27 +376,36 @@ def similar_documents(docs: DataFrame, percent: int = 75, size: int = 5) -> Data
     spark = docs.sparkSession
     work = Workspace(spark, "set_join")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    described = work.store(docs.mapInArrow(_describe(size), "kind int, doc_id long, n long, name long, parity array<long>"))
-    documents = described.where("kind = 0")
-    common = described.where("kind = 1").groupBy("name").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "name").limit(COMMON_SHINGLES).select("name").toPandas()["name"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(common)
-    ranked = spark.sparkContext.broadcast((common[order], (len(common) - order).astype(np.uint64)))
-
-    entries = docs.mapInArrow(_postings(size, percent, ranked), "token long, name long, n int, at int")
+    described = work.store(docs.mapInArrow(_describe(size), "piece int, doc_id long, n long, name long, parity array<long>, counts binary"))
+    documents = described.where("piece is null").drop("piece", "counts")
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counted = described.where("piece is not null").select("piece", "counts").repartition(min(width, SLOTS // PIECE), "piece").mapInArrow(_levels, "piece int, levels binary")
+    table = np.zeros(SLOTS, np.uint8)
+    for row in counted.toLocalIterator():
+        table[row["piece"] * PIECE:][:PIECE] = np.frombuffer(row["levels"], np.uint8)
+    levels = spark.sparkContext.broadcast(table)
+
+    entries = docs.mapInArrow(_postings(size, percent, levels), "token long, name long, n int, at int")
     lists = work.store(entries.repartition(width, "token").sortWithinPartitions("token", "n", "name")
                        .mapInArrow(_lists(percent), "pair boolean, token long, name long, n int, at int, other long"))
-    pairs = work.store(lists.where("pair").select(F.col("name").alias("a"), F.col("other").alias("b")).distinct())
+    met = lists.where("pair").groupBy("name", "other").agg(F.sum("n").alias("n"))
+    pairs = work.store(met.groupBy(F.col("name").alias("a")).agg(F.max_by("other", F.struct("n", "other")).alias("b")))
     postings = lists.where("not pair").drop("pair", "other")
 
     sets = _Sets(docs, documents, size, percent, work)
-    links = sets.linked(pairs)
-    groups = connected_components(links, work)
-    for search in (_nearest_links, _links_between):
-        more = search(_placed(postings, groups), groups, sets)
-        if not more.isEmpty():
-            links = links.union(more)
+    links = work.store(sets.linked(pairs))
+    groups, total = connected_components(links, work), links.count()
+    # One comparison a set joins groups two by two.  Once that finds little, all that is left is compared.
+    nearest = total > 0
+    while True:
+        more = work.store((_nearest_links if nearest else _links_between)(_placed(postings, groups), groups, sets))
+        found = more.count()
+        if found:
+            links, total = links.union(more), total + found
             groups = connected_components(links, work)
+        if not nearest:
+            break
+        nearest = found * 50 > total
 
     root = documents.join(groups.withColumnRenamed("node", "name"), "name", "left").withColumn("name", F.coalesce("component", "name"))
     smallest = root.where("name is not null").groupBy("name").agg(F.min("doc_id").alias("component_id"))
@@ -396,8 +419,10 @@ def _placed(postings: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _nearest_links(placed: DataFrame, groups: DataFrame, sets: _Sets) -> DataFrame:
-    """Links of list entries with one entry of another group: at most one comparison an entry joins most groups."""
-    return sets.linked(_meetings(placed, sets.percent, nearest=True).select("a", "b").distinct())
+    """Links of each set with one set of another group, that whose sketch allows the largest overlap."""
+    met = sets.possible(_meetings(placed, sets.percent, nearest=True).select("a", "b").distinct())
+    best = met.groupBy("a").agg(F.max_by("b", F.struct("most", "b")).alias("b"))
+    return sets.linked(best)
 
 
 def _links_between(placed: DataFrame, groups: DataFrame, sets: _Sets) -> DataFrame:
