@@ -7,9 +7,9 @@ ordered by set size.  Two relations between sets then save most of the work:
 * Index entries are skipped in blocks: sets whose size or position in the list
   rules out the required overlap are never paired, nor are sets already known to
   belong together.
-* A set's answers follow from those of a very similar set.  At first a
-  list's members are compared with its first member and a neighbour only, which
-  finds most groups.  These are then compared by one representative each: with
+* A set's answers follow from those of a very similar set.  At first each set
+  is compared with one other only, its likeliest partner, which finds most
+  groups.  These are then compared by one representative each: with
   the overlap of two representatives and each member's distance to its own, most
   members need no comparison.  What remains is compared set by set.
 
