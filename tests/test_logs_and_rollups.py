@@ -127,6 +127,24 @@ def test_upsert_with_restarts_equals_merge(spark, tmp_path):
     assert got == expected
 
 
+def test_upsert_of_many_batches_shows_each_committed_state(spark, tmp_path):
+    # Made-up logons: each batch brings a late event of the first day and one of its own.
+    rows = [(f"{b}{k}", f"01/{day:02} 0{b % 9}:00:00".replace(" ", "/2010 "), "AAA0001", f"PC-{b % 3}", "FAILED", None, f"f{b:02}")
+            for b in range(12) for k, day in enumerate((1, b + 2))]
+    events = logon_events(raw_logs.ingest_logon(raw_logon(spark, rows))).persist()
+    state, tracker = UserDayUpsert(spark, str(tmp_path / "state")), spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("upsert", "upsert")
+    assert len(state.run(events, stop_after=9)) == 9
+    spark.sparkContext.setJobGroup("other", "other")
+    assert len(tracker.getJobIdsForGroup("upsert")) < 15
+    state.write_changes(state.stage_partials(events, ["f09", "f10"]))  # stopped before the commit
+    for applied in (9, 12):
+        earlier = events.where(F.col("source_file") < f"f{applied:02}")
+        expected = sorted(tuple(r) for r in merge_partials(batch_partials(earlier)).collect())
+        assert sorted(tuple(r) for r in state.table().collect()) == expected
+        state.run(events)
+
+
 def test_upsert_refuses_out_of_order_batch(spark, tmp_path):
     events = logon_events(raw_logs.ingest_logon(raw_logon(spark)))
     root = str(tmp_path / "state")

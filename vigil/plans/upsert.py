@@ -5,17 +5,21 @@ Layout under one state folder:
 ``partials/``  per-batch partial rollups, partitioned by ``activity_day`` and
                ``source_file``; a batch always rewrites exactly its own
                partitions, so writing it again changes nothing.
-``user_day/``  the user-day table, partitioned by ``activity_day``.  Applying
-               a batch recomputes the days it touched from the partials of
-               that batch and all earlier ones, and overwrites only those
-               day partitions.
+``user_day/``  the user-day table, partitioned by ``batch``: for each batch the
+               new state of the user-days that it touched, from the partials
+               of that batch and all earlier ones.
 ``_commits/``  one small JSON file per applied batch (its name and touched days),
                written last.
 
+A user-day's current row is that of the latest committed batch with one, so
+committing a batch inserts or replaces just the user-days that it touched.  The
+rows of many waiting batches are therefore written in one job, however many
+batches there are, and become visible batch by batch.
+
 A stop at any point leaves either a committed batch or one whose writes can
-be repeated: a restart skips committed batches and re-applies the first
-uncommitted one, which reproduces the same partitions.  The table never
-needs to be read to be updated, so a crash mid-write cannot lose rows.
+be repeated: a restart skips committed batches and writes the others'
+partitions again.  Rows of uncommitted batches are never read, so a crash
+mid-write cannot lose or change rows.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ import json
 from collections.abc import Iterable, Sequence
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigil.functions import storage
@@ -59,7 +63,9 @@ class UserDayUpsert:
             return {}
         partial = (batch_partials(events.where(F.col("source_file").isin(list(batches))))
                    .withColumn("activity_day", F.to_date("activity_date")))
-        (partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Rows of one partition meet in few tasks, or every task would write a file to every partition.
+        (partial.hint("rebalance", "source_file", "activity_day")
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                 .partitionBy("activity_day", "source_file").parquet(self.partials_path))
         pairs = (self.spark.read.schema(_STORED_PARTIALS).parquet(self.partials_path)
                      .where(F.col("source_file").isin(list(batches)))
@@ -69,15 +75,23 @@ class UserDayUpsert:
             touched[r["source_file"]].append(r["activity_day"].isoformat())
         return {b: sorted(d) for b, d in touched.items()}
 
-    def apply_batch(self, batch: str, days: Sequence[str]) -> None:
-        """Upsert one staged batch: recompute the days it touched from partials of batches up to it."""
-        if days:
-            paths = [f"{self.partials_path}/activity_day={d}" for d in days]
-            touched = (self.spark.read.schema(_STORED_PARTIALS).option("basePath", self.partials_path).parquet(*paths)
-                           .where(F.col("source_file") <= F.lit(batch)))
-            merged = merge_partials(touched).withColumn("activity_day", F.to_date("activity_date"))
-            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                   .partitionBy("activity_day").parquet(self.table_path))
+    def write_changes(self, touched: dict[str, list[str]]) -> None:
+        """Write, for each staged batch, the user-days it touched as they are after it."""
+        days = sorted({day for some in touched.values() for day in some})
+        if not days:
+            return
+        paths = [f"{self.partials_path}/activity_day={d}" for d in days]
+        partials = self.spark.read.schema(_STORED_PARTIALS).option("basePath", self.partials_path).parquet(*paths)
+        # A partial counts in its own batch and in each later one that touches the same user-day.
+        touching = F.collect_set("source_file").over(Window.partitionBy("user_id", "activity_date"))
+        later = F.filter("__touching", lambda b: (b >= F.col("source_file")) & b.isin(list(touched)))
+        counted = partials.withColumn("__touching", touching).withColumn("batch", F.explode(later))
+        (merge_partials(counted, ["batch"]).hint("rebalance", "batch")
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch").parquet(self.table_path))
+
+    def commit(self, batch: str, days: Sequence[str]) -> None:
+        """Make a batch's changes part of the table."""
         record = json.dumps({"batch": batch, "days": list(days)})
         storage.write_text(self.spark, f"{self.commits_path}/{_safe(batch)}.json", record)
 
@@ -98,16 +112,21 @@ class UserDayUpsert:
         if stop_after is not None:
             pending = pending[:stop_after]
         touched = self.stage_partials(events, pending)
+        self.write_changes(touched)
         for batch in pending:
-            self.apply_batch(batch, touched[batch])
+            self.commit(batch, touched[batch])
         return pending
 
     def table(self) -> DataFrame:
         """The current user-day table in canonical columns."""
-        if not storage.exists(self.spark, self.table_path):
+        done = self.applied_batches()
+        if not done or not storage.exists(self.spark, self.table_path):
             empty = self.spark.createDataFrame([], _PARTIAL_SCHEMA)
             return merge_partials(empty)
-        return self.spark.read.parquet(self.table_path).select(*CANONICAL_COLUMNS)
+        changes = self.spark.read.schema(_STORED_CHANGES).parquet(self.table_path).where(F.col("batch").isin(sorted(done)))
+        values = [c for c in CANONICAL_COLUMNS if c not in ("user_id", "activity_date")]
+        latest = changes.groupBy("user_id", "activity_date").agg(F.max_by(F.struct(*values), "batch").alias("__row"))
+        return latest.select("user_id", "activity_date", "__row.*").select(*CANONICAL_COLUMNS)
 
 
 _PARTIAL_SCHEMA = ("source_file string, user_id string, activity_date timestamp_ntz, batch_hour double, "
@@ -115,6 +134,9 @@ _PARTIAL_SCHEMA = ("source_file string, user_id string, activity_date timestamp_
                    "batch_emails bigint")
 # Declared, so that batch names made of digits aren't read as numbers.
 _STORED_PARTIALS = _PARTIAL_SCHEMA + ", activity_day date"
+_STORED_CHANGES = ("user_id string, activity_date timestamp_ntz, login_hour int, file_access_count double, "
+                   "email_sent_count double, device_used string, session_duration_minutes double, "
+                   "failed_login_attempts double, anomaly_label int, batch string")
 
 
 def _safe(name: str) -> str:
