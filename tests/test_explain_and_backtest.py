@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vigil.operators.explain import shapley_values
+from vigil.functions.hashing import uniform
+from vigil.operators.explain import background_vectors, shapley_values
 from vigil.operators.features import normalize_activity, user_baselines
 from vigil.operators.forest import FittedForest, average_path_length, grow_tree, path_scores
 from vigil.plans import jobs
@@ -49,6 +50,20 @@ def test_contributions_are_near_the_average_over_all_orders():
     assert found.sum(axis=1) == pytest.approx(path_scores(forest, x) - path_scores(forest, rows).mean(), abs=1e-12)
 
 
+def test_background_is_merged_before_it_reaches_the_driver(spark, monkeypatch):
+    rows = np.random.default_rng(3).normal(size=(9000, 3))
+    train = spark.createDataFrame([(i, x) for i, x in enumerate(rows.tolist())], "record_id long, features array<double>").repartition(7)
+    kind, plans = type(train), []
+    collect = kind.toPandas
+    monkeypatch.setattr(kind, "toPandas", lambda df: plans.append(df._jdf.queryExecution().sparkPlan().toString()) or collect(df))
+    found = background_vectors(train, forest_of(rows[:32], 5), ["record_id"])
+    assert len(plans) == 1 and not plans[0].startswith("TakeOrdered")
+    drawn = train.orderBy(uniform(42, "background", F.col("record_id"))).limit(4096).collect()
+    x = np.array([r["features"] for r in drawn])
+    ordered = x[np.argsort(path_scores(forest_of(rows[:32], 5), x), kind="stable")]
+    assert (found == ordered[64::128]).all()
+
+
 def test_contributions_of_flagged_records_add_up_to_their_scores(spark, small_folder):
     rows = jobs.explain_flagged_records_job(spark, small_folder, FAST).toPandas()
     by_record = rows.groupby("record_id")
