@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from vigil.operators.forest import (
-    ForestSettings, collect_forest, fit_isolation_forest, grow_tree, max_depth_for, path_scores, score_vectors,
+    ForestSettings, average_path_length, collect_forest, fit_isolation_forest, grow_tree, max_depth_for, path_scores,
+    score_vectors, walk_trees,
 )
 
 
@@ -88,3 +91,16 @@ def test_small_training_set_uses_every_row(spark):
 @pytest.mark.parametrize("psi, depth", [(1, 1), (2, 1), (3, 2), (256, 8)])
 def test_depth_limit(psi, depth):
     assert max_depth_for(psi) == depth
+
+
+def test_scoring_many_rows_needs_memory_for_few_at_a_time():
+    rng = np.random.default_rng(4)
+    rows, feature, cut, leaf = rng.normal(size=(20_000, 3)), np.full((50, 4), -1, np.int32), np.zeros((50, 4)), np.ones((50, 4))
+    feature[:, 1], leaf[:, 3] = rng.integers(0, 3, 50), 2.0
+    tracemalloc.start()
+    found = walk_trees(feature, cut, leaf, 1, 3, rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4_000_000
+    mean = 1 + (rows[:, feature[:, 1]] > 0).mean(axis=1)
+    assert np.allclose(found, 2 ** (-mean / average_path_length([3])[0]))
