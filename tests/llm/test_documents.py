@@ -7,11 +7,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from vigil.llm.compression_quality import fit_quality, score_quality
 from vigil.llm.decontamination import find_leaks
-from vigil.llm.line_dedup import drop_repeated_lines
+from vigil.llm.line_dedup import _similar, drop_repeated_lines
 from vigil.llm.packing import best_fit, pack_documents
 from vigil.llm.set_join import similar_documents
 
@@ -84,6 +85,25 @@ def test_short_lines_with_one_change_are_repeated(spark):
     assert [r.removed_lines for r in drop_repeated_lines(table(spark, texts)).orderBy("doc_id").collect()] == [0, 1, 0, 1]
 
 
+def test_a_large_bucket_gives_one_link_a_line_at_most():
+    """Near copies are joined without a row for each pair, also if they are dealt to several blocks."""
+    rng = random.Random(8)
+    shared = [prose(rng, 40) for _ in range(3)]
+    lines = [f"{shared[i % 3]} {i:03}".encode() for i in range(300)]
+    for blocks in (1, 2):
+        rows = sorted((8, x, y, i, i // 3 % blocks, 0, 0, 0, 0, line) for i, line in enumerate(lines)
+                      for x in range(blocks) for y in range(x, blocks) if i // 3 % blocks in (x, y))
+        names = ["band", "x", "y", "line", "own", "s1", "s2", "s3", "s4", "content"]
+        batch = pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names)
+        links = [(a, b) for out in _similar(80)(iter([batch.slice(0, 70), batch.slice(70)])) for a, b in zip(*(x.to_pylist() for x in out.columns))]
+        assert len(links) <= len(rows)
+        root = {i: i for i in range(300)}
+        for _ in range(5):
+            for a, b in links:
+                root[a] = root[b] = min(root[a], root[b])
+        assert [root[i] for i in range(300)] == [i % 3 for i in range(300)]
+
+
 def test_near_copies_meet_behind_long_boilerplate(spark):
     """Lines of one long beginning share buckets, and their near copies are found among all others."""
     rng = random.Random(6)
