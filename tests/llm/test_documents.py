@@ -10,11 +10,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from vigil.llm.components import _forest, connected_components
 from vigil.llm.compression_quality import fit_quality, score_quality
 from vigil.llm.decontamination import find_leaks
 from vigil.llm.line_dedup import _similar, drop_repeated_lines
 from vigil.llm.packing import best_fit, pack_documents
-from vigil.llm.set_join import similar_documents
+from vigil.llm.set_join import _across, _parity, similar_documents
+from vigil.llm.tables import Workspace
 
 WORDS = [a + b for a in ("ba", "ce", "di", "fo", "gu", "ka", "lo", "mi") for b in ("nar", "tel", "sim", "ron", "pux", "vel", "dar", "zet")]
 SCHEMA = "doc_id long, text string, name string, token long, row int, score string, leaks int"
@@ -66,6 +68,36 @@ def test_similar_documents_of_empty_and_repeated_rows(spark):
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in similar_documents(rows).collect()) == [(0, 0), (0, 7), (7, 7), (7, 7)]
 
 
+def test_only_sets_that_can_be_similar_become_pairs():
+    rng = np.random.default_rng(5)
+    one, other = (rng.integers(0, 2**63, 400).astype(np.uint64) for _ in range(2))
+    near = np.append(one[:-9], other[:9])
+    sets = [one, near, other]  # all three are taken to meet in the same 50 lists
+    tokens = np.repeat(np.arange(50), 3)
+    who = np.tile(np.arange(3), 50)
+    fixed = {"own": 0, "low": 400, "high": 400, "rest": 400, "n": 400, "apart": 0, "x": 0, "y": 0}
+    columns = {"token": tokens, "name": who, "component": who} | {k: np.full(150, v) for k, v in fixed.items()}
+    batch = pa.RecordBatch.from_pydict({k: pa.array(v) for k, v in columns.items()} | {"parity": [_parity(sets[i]).tolist() for i in who]})
+    for nearest in (False, True):
+        found = [(r["a"], r["b"]) for out in _across(75, nearest)(iter([batch.slice(0, 70), batch.slice(70)])) for r in out.to_pylist()]
+        assert found == [(0, 1)]
+
+
+def test_links_are_joined_within_a_task():
+    hub = [(1000, i) for i in range(1, 400)]
+    path = [(i, i + 1) for i in range(2000, 2400)]
+    batch = pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*hub, *path)], ["a", "b"])
+    joined = {(r["u"], r["v"]) for out in _forest(iter([batch.slice(0, 300), batch.slice(300)])) for r in out.to_pylist()}
+    assert joined == {(i, 1) for i in (*range(2, 400), 1000)} | {(i, 2000) for i in range(2001, 2401)}
+
+
+def test_components_over_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr("vigil.llm.components.JOINED", 7)
+    links = spark.createDataFrame([(i, i + 3) for i in range(60)] + [(9, 9), (5, 2)], "a long, b long").repartition(8)
+    found = {tuple(r) for r in connected_components(links, Workspace(spark, "components")).collect()}
+    assert found == {(i, i % 3) for i in range(3, 63)}
+
+
 def test_repeated_lines_stay_once(spark):
     rng = random.Random(5)
     common, near = prose(rng, 30), prose(rng, 40)
