@@ -15,7 +15,7 @@ from vigil.llm.compression_quality import fit_quality, score_quality
 from vigil.llm.decontamination import find_leaks
 from vigil.llm.line_dedup import _similar, drop_repeated_lines
 from vigil.llm.packing import best_fit, pack_documents
-from vigil.llm.set_join import _across, _parity, similar_documents
+from vigil.llm.set_join import _across, _first_links, _lists, _parity, _partnered, similar_documents
 from vigil.llm.tables import Workspace
 
 WORDS = [a + b for a in ("ba", "ce", "di", "fo", "gu", "ka", "lo", "mi") for b in ("nar", "tel", "sim", "ron", "pux", "vel", "dar", "zet")]
@@ -83,6 +83,34 @@ def test_only_sets_that_can_be_similar_become_pairs():
         assert found == [(0, 1)]
 
 
+def test_lists_leave_out_sets_of_other_sizes():
+    rows = {"token": [1, 1, 2, 2, 2, 3, 9, 9], "name": [10, 11, 10, 12, 13, 14, 15, 16], "n": [100, 300, 100, 105, 900, 50, 10, 10], "at": [0] * 8}
+    batch = pa.RecordBatch.from_arrays([pa.array(rows["token"]), pa.array(rows["name"]), *(pa.array(rows[x], pa.int32()) for x in ("n", "at"))], list(rows))
+    found = [(r["token"], r["name"]) for out in _lists(75)(iter([batch])) for r in out.to_pylist() if not r["pair"]]
+    assert found == [(2, 10), (2, 12), (9, 15), (9, 16)]
+
+
+def test_entries_without_a_possible_partner_are_left_out():
+    rng = np.random.default_rng(6)
+    one, other = (rng.integers(0, 2**63, 400).astype(np.uint64) for _ in range(2))
+    sets = [one, other, np.append(one[:-9], other[:9])]
+    fixed = {"own": 0, "low": 400, "high": 400, "rest": 400, "n": 400, "apart": 0, "x": 0, "y": 0, "token": 1}
+    columns = {"name": [0, 1, 2], "component": [0, 1, 2]} | {k: [v] * 3 for k, v in fixed.items()}
+    batch = pa.RecordBatch.from_pydict({k: pa.array(v) for k, v in columns.items()} | {"parity": [_parity(x).tolist() for x in sets]})
+    assert [r["name"] for out in _partnered(75)(iter([batch])) for r in out.to_pylist()] == [0, 2]
+
+
+def test_two_large_groups_give_one_link():
+    rng = np.random.default_rng(7)
+    base = np.sort(rng.integers(0, 2**63, 100).astype(np.uint64))
+    far = np.sort(rng.integers(0, 2**63, 100).astype(np.uint64))
+    rows = [(None, i, base) for i in range(300)] + [(1000, 1000 + i, base) for i in range(300)] + [(2000, 2000 + i, far) for i in range(5)]
+    columns = {"center": [0] * len(rows), "block": [0] * len(rows), "other": [x for x, _, _ in rows], "name": [x for _, x, _ in rows], "members": [x.tobytes() for _, _, x in rows]}
+    batch = pa.RecordBatch.from_pydict(columns)
+    found = [(r["a"], r["b"]) for out in _first_links(75)(iter([batch.slice(0, 200), batch.slice(200)])) for r in out.to_pylist()]
+    assert found == [(1000, 0)]
+
+
 def test_links_are_joined_within_a_task():
     hub = [(1000, i) for i in range(1, 400)]
     path = [(i, i + 1) for i in range(2000, 2400)]
